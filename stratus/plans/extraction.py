@@ -119,3 +119,24 @@ def load_raw(spark: SparkSession, landing_root: str, warehouse: str, fmt: str =
     stations = landing.read_batches(spark, landing_root, landing.STATIONS, fmt)
     return (landing.replace_raw_table(weather, f"{warehouse}/raw_weather"),
             landing.replace_raw_table(stations, f"{warehouse}/raw_stations"))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the request builder.
+BUILD_EXTRACTION_REQUESTS_SQL = """
+WITH runs AS (
+    SELECT run_id,
+           CASE WHEN start_date IS NULL AND end_date IS NULL
+                THEN CAST(CAST(logical_date AT TIME ZONE 'UTC' AS DATE) - INTERVAL 3 DAY AS DATE)
+                ELSE start_date END AS start_date,
+           CASE WHEN start_date IS NULL AND end_date IS NULL
+                THEN CAST(CAST(logical_date AT TIME ZONE 'UTC' AS DATE) - INTERVAL 1 DAY AS DATE)
+                WHEN end_date IS NULL THEN start_date ELSE end_date END AS end_date
+    FROM extraction_runs),
+seeds AS (
+    SELECT city || ',' || state || ',' || country AS address FROM locations
+    WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL)
+SELECT r.run_id, s.address, r.start_date, r.end_date,
+       strftime(r.start_date, '%Y%m%d') || '_' || strftime(r.end_date, '%Y%m%d') AS batch_id,
+       'timeline/' || replace(url_encode(s.address), '%2F', '/') || '/' || strftime(r.start_date, '%Y-%m-%d')
+           || '/' || strftime(r.end_date, '%Y-%m-%d') AS request_path
+FROM runs r, seeds s"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import MOON_PHASES
 from stratus.operators import quality as q
+from stratus.plans.star import STAR_CTES_SQL
 
 DIM_CITIES = "dim_cities"
 DIM_STATIONS = "dim_stations"
@@ -193,3 +194,73 @@ def report_failed(report_rows: list) -> bool:
 def materialized_tables(spark: SparkSession, tables: dict[str, DataFrame], materialize) -> dict[str, DataFrame]:
     """Write each table once so the checks scan stored data instead of recomputing builds."""
     return {name: materialize(spark, df, name) for name, df in tables.items()}
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables registered as views) for the checks on the
+# full build; the star tables are restated by ``STAR_CTES_SQL``.
+
+CHECK_UNIQUE_KEYS_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT 'dim_cities' AS table_name, 'city' AS column_name, city AS value, count(*) AS occurrences
+FROM dim_cities WHERE city IS NOT NULL GROUP BY city HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_stations', 'station_id', station_id, count(*) FROM dim_stations
+WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_weather_measurement', 'fact_weather_measurement_id', fact_weather_measurement_id, count(*)
+FROM fact WHERE fact_weather_measurement_id IS NOT NULL GROUP BY 3 HAVING count(*) > 1"""
+
+CHECK_NOT_NULL_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT 'dim_cities' AS table_name, 'city' AS column_name, count(*) FILTER (WHERE city IS NULL) AS null_rows
+FROM dim_cities
+UNION ALL SELECT 'dim_stations', 'station_id', count(*) FILTER (WHERE station_id IS NULL) FROM dim_stations
+UNION ALL SELECT 'fact_weather_measurement', 'fact_weather_measurement_id',
+                 count(*) FILTER (WHERE fact_weather_measurement_id IS NULL) FROM fact
+UNION ALL SELECT 'fact_weather_measurement', 'measurement_date',
+                 count(*) FILTER (WHERE measurement_date IS NULL) FROM fact
+UNION ALL SELECT 'fact_weather_measurement', 'city_name', count(*) FILTER (WHERE city_name IS NULL) FROM fact"""
+
+
+def _range_sql(table: str, column: str, lo, hi) -> str:
+    source = {DIM_CITIES: "dim_cities", DIM_STATIONS: "dim_stations", FACT: "fact"}[table]
+    outside = f"{column} < {lo}" + (f" OR {column} > {hi}" if hi is not None else "")
+    hi_sql = "CAST(NULL AS DOUBLE)" if hi is None else f"CAST({hi} AS DOUBLE)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({lo} AS DOUBLE) AS min_value, "
+            f"{hi_sql} AS max_value, count(*) FILTER (WHERE {column} IS NOT NULL AND ({outside})) AS violations "
+            f"FROM {source}")
+
+
+CHECK_RANGES_SQL = "WITH " + STAR_CTES_SQL + "\nUNION ALL\n".join(_range_sql(*c) for c in RANGE_CHECKS)
+
+CHECK_MOON_PHASE_VALUES_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT moon_phase, count(*) AS rows FROM fact
+WHERE moon_phase IS NOT NULL AND moon_phase NOT IN ('New Moon', 'Waxing Crescent', 'First Quarter',
+      'Waxing Gibbous', 'Full Moon', 'Waning Gibbous', 'Last Quarter', 'Waning Crescent')
+GROUP BY moon_phase"""
+
+CHECK_CITY_RELATIONSHIP_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT city_name, count(*) AS rows FROM fact
+WHERE city_name IS NOT NULL AND city_name NOT IN (SELECT city FROM dim_cities WHERE city IS NOT NULL)
+GROUP BY city_name"""
+
+
+def _quantile_sql(column: str, q: float, lo, hi, severity: str) -> str:
+    value = f"quantile_cont({column}, {q})"
+    return (f"SELECT '{column}' AS column_name, CAST({q} AS DOUBLE) AS quantile, {value} AS quantile_value, "
+            f"CAST({lo} AS DOUBLE) AS min_value, CAST({hi} AS DOUBLE) AS max_value, '{severity}' AS severity, "
+            f"coalesce({value} BETWEEN {lo} AND {hi}, false) AS passed FROM fact")
+
+
+CHECK_QUANTILES_SQL = "WITH " + STAR_CTES_SQL + "\nUNION ALL\n".join(_quantile_sql(*c) for c in QUANTILE_CHECKS)
+
+CHECK_ROW_COUNT_MATCH_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT (SELECT count(*) FROM stg_weather) AS stg_rows, (SELECT count(*) FROM fact) AS fact_rows,
+       (SELECT count(*) FROM stg_weather) = (SELECT count(*) FROM fact) AS passed"""
+
+CHECK_STATION_REFERENCES_SQL = "WITH " + STAR_CTES_SQL + """,
+elements AS (
+    SELECT unnest(CASE WHEN stations IS NULL OR len(stations) = 0 THEN [NULL]
+                       ELSE list_distinct(stations) END) AS station_id FROM fact)
+SELECT station_id, count(*) AS rows FROM elements
+WHERE station_id IS NULL OR station_id NOT IN (SELECT station_id FROM dim_stations WHERE station_id IS NOT NULL)
+GROUP BY station_id"""

@@ -28,6 +28,7 @@ from stratus.functions import (
     whole_hour_offset,
 )
 from stratus.operators.latest import top_n_per_key
+from stratus.plans.star import STAR_CTES_SQL
 
 def _rows():
     return F.count(F.lit(1))
@@ -345,3 +346,186 @@ def seed_coverage(locations: DataFrame, raw: DataFrame) -> DataFrame:
                           F.lit("incomplete").alias("status"), "seed_rows",
                           F.lit(0).cast("bigint").alias("observed_rows")))
     return lists.unionByName(incomplete)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables registered as views) for the reports whose
+# result SQL states exactly. Reports over the star schema reuse the staging
+# rules restated in ``stratus.plans.star.STAR_CTES_SQL``.
+
+
+
+_LAG_DAYS_SQL = "CAST(floor((min(extraction_date) - epoch_ms(CAST(datetime AS TIMESTAMP))) / 86400000.0) AS BIGINT)"
+
+FIRST_ARRIVALS_CTE_SQL = f"""
+first_arrivals AS (
+    SELECT address, datetime, min(extraction_date) AS first_extraction, {_LAG_DAYS_SQL} AS lag_days,
+           count(DISTINCT extraction_date) AS versions
+    FROM raw_weather GROUP BY address, datetime
+)"""
+
+LATE_FIRST_ARRIVALS_SQL = "WITH " + FIRST_ARRIVALS_CTE_SQL + """
+SELECT address, datetime, first_extraction, lag_days, versions FROM first_arrivals WHERE lag_days > 30"""
+
+EXTRACTION_LAG_BY_CITY_SQL = "WITH " + FIRST_ARRIVALS_CTE_SQL + """
+SELECT address, count(*) AS days, min(lag_days) AS min_lag_days,
+       quantile_cont(lag_days, 0.5) AS median_lag_days, max(lag_days) AS max_lag_days,
+       count(*) FILTER (WHERE lag_days > 30) AS late_days
+FROM first_arrivals GROUP BY address"""
+
+MISSING_CITY_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT address, datetime FROM raw_weather),
+gaps AS (SELECT address, datetime,
+                datediff('day', lag(datetime) OVER (PARTITION BY address ORDER BY datetime), datetime) - 1 AS gap
+         FROM days)
+SELECT address, min(datetime) AS first_day, max(datetime) AS last_day, count(*) AS observed_days,
+       CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing_days,
+       CAST(coalesce(max(gap) FILTER (WHERE gap > 0), 0) AS BIGINT) AS longest_gap_days,
+       count(*) FILTER (WHERE gap > 0) AS gaps
+FROM gaps GROUP BY address"""
+
+STATION_CITY_COVERAGE_SQL = """
+SELECT city, count(DISTINCT id) AS stations, min(distance) AS min_distance, max(distance) AS max_distance,
+       count(DISTINCT datetime) AS snapshot_days, max(extraction_date) AS last_extraction
+FROM raw_stations GROUP BY city"""
+
+NEAREST_STATIONS_PER_CITY_SQL = """
+WITH per_station AS (
+    SELECT city, id, min(distance) AS distance FROM raw_stations
+    WHERE id IS NOT NULL AND distance IS NOT NULL GROUP BY city, id),
+ranked AS (
+    SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY distance, id) AS INTEGER) AS rank, id, distance
+    FROM per_station)
+SELECT city, rank, id, distance FROM ranked WHERE rank <= 2"""
+
+MOON_PHASE_LABELS_SQL = """
+WITH labels AS (
+    SELECT moonphase, count(*) AS rows FROM raw_weather GROUP BY moonphase)
+SELECT moonphase,
+       CASE WHEN moonphase = 0 THEN 'New Moon'
+            WHEN moonphase > 0 AND moonphase < 0.25 THEN 'Waxing Crescent'
+            WHEN moonphase = 0.25 THEN 'First Quarter'
+            WHEN moonphase > 0.25 AND moonphase < 0.5 THEN 'Waxing Gibbous'
+            WHEN moonphase = 0.5 THEN 'Full Moon'
+            WHEN moonphase > 0.5 AND moonphase < 0.75 THEN 'Waning Gibbous'
+            WHEN moonphase = 0.75 THEN 'Last Quarter'
+            WHEN moonphase > 0.75 AND moonphase <= 1 THEN 'Waning Crescent' END AS moon_phase,
+       rows
+FROM labels"""
+
+MEASUREMENT_IDS_SQL = """
+SELECT DISTINCT CAST(datetime AS TIMESTAMP) AS measurement_date, split_part(address, ',', 1) AS city_name,
+       md5(strftime(CAST(datetime AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') || '-' || split_part(address, ',', 1))
+           AS fact_weather_measurement_id
+FROM raw_weather"""
+
+SPLIT_CONDITIONS_SQL = """
+SELECT conditions, string_split(conditions, ', ') AS condition_list, count(*) AS rows
+FROM raw_weather GROUP BY conditions"""
+
+CITY_AND_OFFSET_FROM_ADDRESS_SQL = """
+SELECT address, tzoffset, split_part(address, ',', 1) AS city_name,
+       CAST(round(tzoffset) AS BIGINT) AS timezone_offset, count(*) AS rows
+FROM raw_weather GROUP BY address, tzoffset"""
+
+COLLIDING_CITY_NAMES_SQL = """
+WITH pairs AS (SELECT DISTINCT split_part(address, ',', 1) AS city_name, address, datetime FROM raw_weather),
+names AS (SELECT city_name, list(DISTINCT address ORDER BY address) AS addresses FROM pairs
+          GROUP BY city_name HAVING count(DISTINCT address) >= 2),
+days AS (SELECT city_name, count(*) AS colliding_days FROM (
+            SELECT city_name, datetime FROM pairs GROUP BY ALL HAVING count(*) >= 2) GROUP BY city_name)
+SELECT n.city_name, n.addresses, coalesce(d.colliding_days, 0) AS colliding_days
+FROM names n LEFT JOIN days d USING (city_name)"""
+
+STATION_ATTRIBUTE_CHANGES_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT station_id, count(*) AS versions, list(DISTINCT station_name ORDER BY station_name)
+           FILTER (WHERE station_name IS NOT NULL) AS names,
+       count(DISTINCT (latitude, longitude)) > 1 AS moved
+FROM dim_stations WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(*) > 1"""
+
+CITY_ATTRIBUTE_CHANGES_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT address,
+       coalesce(list(DISTINCT CAST(round(tzoffset) AS BIGINT) ORDER BY CAST(round(tzoffset) AS BIGINT))
+           FILTER (WHERE tzoffset IS NOT NULL), CAST([] AS BIGINT[])) AS offsets,
+       count(DISTINCT struct_pack(lat := latitude, lon := longitude)) AS coordinate_pairs,
+       min(datetime) AS first_day, max(datetime) AS last_day
+FROM latest GROUP BY address
+HAVING count(DISTINCT round(tzoffset)) > 1 OR count(DISTINCT struct_pack(lat := latitude, lon := longitude)) > 1"""
+
+MONTHLY_CITY_SUMMARY_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT full_city_name, CAST(date_trunc('month', measurement_date) AS DATE) AS month, count(*) AS days,
+       avg(mean_temperature) AS avg_mean_temperature, min(min_temperature) AS min_temperature,
+       max(max_temperature) AS max_temperature, sum(precipitation) AS total_precipitation,
+       count(*) FILTER (WHERE precipitation > 0) AS rainy_days, count(*) FILTER (WHERE snow > 0) AS snow_days
+FROM stg_weather GROUP BY ALL"""
+
+HOTTEST_DAYS_TOP_K_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT full_city_name, rank, measurement_date, max_temperature FROM (
+    SELECT full_city_name, measurement_date, max_temperature,
+           CAST(row_number() OVER (PARTITION BY full_city_name ORDER BY max_temperature DESC, measurement_date)
+                AS INTEGER) AS rank
+    FROM stg_weather WHERE max_temperature IS NOT NULL) WHERE rank <= 3"""
+
+LATEST_WEATHER_PER_CITY_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT full_city_name, city_name, measurement_date, max_temperature, min_temperature, precipitation,
+       conditions, stations
+FROM stg_weather QUALIFY row_number() OVER (PARTITION BY full_city_name ORDER BY measurement_date DESC) = 1"""
+
+CONDITION_FREQUENCIES_SQL = "WITH " + STAR_CTES_SQL + """,
+elements AS (SELECT full_city_name, city_name, measurement_date, unnest(conditions) AS condition
+             FROM stg_weather)
+SELECT condition, count(*) AS occurrences,
+       count(DISTINCT (full_city_name, measurement_date)) AS fact_rows,
+       count(DISTINCT city_name) AS cities
+FROM elements GROUP BY condition"""
+
+STATION_REFERENCE_COUNTS_SQL = "WITH " + STAR_CTES_SQL + """,
+elements AS (SELECT s.full_city_name, s.city_name, s.measurement_date, unnest(s.stations) AS station_id
+             FROM stg_weather s)
+SELECT station_id, count(*) AS references,
+       count(DISTINCT (full_city_name, measurement_date)) AS fact_rows,
+       count(DISTINCT city_name) AS cities, min(measurement_date) AS first_date, max(measurement_date) AS last_date
+FROM elements GROUP BY station_id"""
+
+PRECIPITATION_TYPE_COUNTS_SQL = "WITH " + STAR_CTES_SQL + """,
+per_row AS (
+    SELECT CAST(year(measurement_date) AS INTEGER) AS year, precipitation,
+           unnest(CASE WHEN len(precipitation_types) = 0 THEN [NULL]
+                       ELSE list_distinct(precipitation_types) END) AS precipitation_type
+    FROM fact)
+SELECT year, precipitation_type, count(*) AS fact_rows, sum(precipitation) AS total_precipitation
+FROM per_row GROUP BY ALL"""
+
+DAILY_CITY_COUNTS_SQL = "WITH " + STAR_CTES_SQL + """,
+raw_side AS (SELECT datetime, count(*) AS raw_rows, count(DISTINCT address) AS addresses
+             FROM raw_weather GROUP BY datetime),
+fact_side AS (SELECT CAST(measurement_date AS DATE) AS datetime, count(*) AS fact_rows,
+                     count(DISTINCT city_name) AS city_names FROM fact GROUP BY ALL)
+SELECT r.datetime, r.raw_rows, r.addresses, coalesce(f.fact_rows, 0) AS fact_rows,
+       coalesce(f.city_names, 0) AS city_names
+FROM raw_side r LEFT JOIN fact_side f USING (datetime)"""
+
+DUPLICATE_RAW_ROWS_SQL = """
+WITH w AS (SELECT *, count(*) AS n FROM raw_weather GROUP BY ALL),
+     s AS (SELECT *, count(*) AS n FROM raw_stations GROUP BY ALL)
+SELECT 'raw_weather' AS table_name, sum(n) AS rows, count(*) AS distinct_rows, sum(n - 1) AS duplicate_rows,
+       count(*) FILTER (WHERE n > 1) AS duplicated_groups FROM w
+UNION ALL
+SELECT 'raw_stations', sum(n), count(*), sum(n - 1), count(*) FILTER (WHERE n > 1) FROM s"""
+
+SEED_COVERAGE_SQL = """
+WITH seeded AS (
+    SELECT city, state, country,
+           CASE WHEN city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL
+                THEN city || ',' || state || ',' || country END AS address
+    FROM locations),
+seed_counts AS (SELECT address, count(*) AS seed_rows, any_value(city) AS city, any_value(state) AS state,
+                       any_value(country) AS country FROM seeded WHERE address IS NOT NULL GROUP BY address),
+observed AS (SELECT address, count(*) AS observed_rows FROM raw_weather GROUP BY address)
+SELECT s.address, s.city, s.state, s.country, 'unobserved' AS status, s.seed_rows, 0 AS observed_rows
+FROM seed_counts s WHERE s.address NOT IN (SELECT address FROM observed)
+UNION ALL
+SELECT o.address, NULL, NULL, NULL, 'unseeded', 0, o.observed_rows
+FROM observed o WHERE o.address NOT IN (SELECT address FROM seed_counts)
+UNION ALL
+SELECT NULL, city, state, country, 'incomplete', count(*), 0 FROM seeded WHERE address IS NULL GROUP BY ALL"""

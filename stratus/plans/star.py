@@ -126,3 +126,93 @@ def dim_cities(locations: DataFrame, stg: DataFrame) -> DataFrame:
                 .withColumnRenamed("city_name", "city"))
     return (locations.join(observed, on="city", how="left")
             .select("city", "state", "country", "latitude", "longitude", "timezone_offset"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views). The common
+# table expressions below restate the staging rules in plain SQL; the builders
+# above are tested against them.
+
+STAR_CTES_SQL = """
+latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY address, datetime ORDER BY extraction_date DESC) AS rn
+        FROM raw_weather) WHERE rn = 1
+),
+stg_stations AS (
+    SELECT id AS station_id, name AS station_name, distance AS distance_from_location, latitude, longitude,
+           CAST(datetime AS TIMESTAMP) AS snapshot_date
+    FROM (SELECT *, row_number() OVER (PARTITION BY id, datetime ORDER BY extraction_date DESC) AS rn
+          FROM raw_stations) WHERE rn = 1
+),
+dim_stations AS (
+    SELECT DISTINCT station_id, station_name, latitude, longitude FROM stg_stations
+),
+multiplicity AS (
+    SELECT station_id, count(*) AS m FROM dim_stations WHERE station_id IS NOT NULL GROUP BY station_id
+),
+kept AS (
+    SELECT address, datetime, list(station ORDER BY station) AS stations FROM (
+        SELECT r.address, r.datetime, r.station, unnest(range(mu.m)) AS copy
+        FROM (SELECT address, datetime, unnest(stations) AS station FROM latest) r
+        JOIN multiplicity mu ON r.station = mu.station_id)
+    GROUP BY address, datetime
+),
+stg_weather AS (
+    SELECT CAST(l.datetime AS TIMESTAMP) AS measurement_date,
+           tempmax AS max_temperature, tempmin AS min_temperature, temp AS mean_temperature,
+           feelslikemax AS max_apparent_temperature, feelslikemin AS min_apparent_temperature,
+           feelslike AS mean_apparent_temperature, humidity AS relative_humidity, precip AS precipitation,
+           precipprob AS precipitation_probability, precipcover AS precipitation_coverage,
+           coalesce(preciptype, CAST([] AS VARCHAR[])) AS precipitation_types,
+           snow, snowdepth AS snow_depth, windgust AS wind_gust, windspeed AS wind_speed,
+           winddir AS wind_direction, pressure AS sea_level_pressure, cloudcover AS cloud_coverage, visibility,
+           solarradiation AS solar_radiation, solarenergy AS solar_energy, uvindex AS uv_index,
+           sunrise AS sunrise_time, sunset AS sunset_time, moonphase,
+           coalesce(string_split(conditions, ', '), CAST([] AS VARCHAR[])) AS conditions,
+           latitude, longitude, l.address AS full_city_name, split_part(l.address, ',', 1) AS city_name,
+           CAST(round(tzoffset) AS BIGINT) AS timezone_offset,
+           coalesce(k.stations, CAST([] AS VARCHAR[])) AS stations
+    FROM latest l LEFT JOIN kept k ON l.address = k.address AND l.datetime = k.datetime
+),
+fact AS (
+    SELECT md5(strftime(measurement_date, '%Y-%m-%d %H:%M:%S') || '-' || city_name) AS fact_weather_measurement_id,
+           measurement_date, max_temperature, min_temperature, mean_temperature, max_apparent_temperature,
+           min_apparent_temperature, mean_apparent_temperature, relative_humidity, precipitation,
+           precipitation_probability, precipitation_coverage, precipitation_types, snow, snow_depth, wind_gust,
+           wind_speed, wind_direction, sea_level_pressure, cloud_coverage, visibility, solar_radiation,
+           solar_energy, uv_index, sunrise_time, sunset_time,
+           CASE WHEN moonphase = 0 THEN 'New Moon'
+                WHEN moonphase > 0 AND moonphase < 0.25 THEN 'Waxing Crescent'
+                WHEN moonphase = 0.25 THEN 'First Quarter'
+                WHEN moonphase > 0.25 AND moonphase < 0.5 THEN 'Waxing Gibbous'
+                WHEN moonphase = 0.5 THEN 'Full Moon'
+                WHEN moonphase > 0.5 AND moonphase < 0.75 THEN 'Waning Gibbous'
+                WHEN moonphase = 0.75 THEN 'Last Quarter'
+                WHEN moonphase > 0.75 AND moonphase <= 1 THEN 'Waning Crescent' END AS moon_phase,
+           conditions, stations, city_name
+    FROM stg_weather
+),
+dim_cities AS (
+    SELECT s.city, s.state, s.country, o.latitude, o.longitude, o.timezone_offset
+    FROM locations s LEFT JOIN (
+        SELECT DISTINCT city_name, latitude, longitude, timezone_offset FROM stg_weather) o
+    ON s.city = o.city_name
+)
+"""
+
+LATEST_OBSERVATION_SQL = "WITH " + STAR_CTES_SQL + "SELECT * FROM latest"
+STG_WEATHER_SQL = "WITH " + STAR_CTES_SQL + "SELECT * FROM stg_weather"
+FACT_WEATHER_MEASUREMENT_SQL = "WITH " + STAR_CTES_SQL + "SELECT * FROM fact"
+DIM_STATIONS_SQL = "WITH " + STAR_CTES_SQL + "SELECT * FROM dim_stations"
+DIM_CITIES_SQL = "WITH " + STAR_CTES_SQL + "SELECT * FROM dim_cities"
+DISTINCT_CITY_COORDINATES_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT city_name, latitude, longitude, timezone_offset, count(*) AS days
+FROM stg_weather GROUP BY ALL"""
+VALIDATED_STATION_LISTS_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT l.address, l.datetime, coalesce(k.stations, CAST([] AS VARCHAR[])) AS stations,
+       CAST(coalesce(len(l.stations), 0) - coalesce((
+           SELECT count(*) FROM unnest(l.stations) AS u(x) WHERE x IN (SELECT station_id FROM multiplicity)), 0)
+           AS BIGINT) AS dropped_references
+FROM latest l LEFT JOIN kept k ON l.address = k.address AND l.datetime = k.datetime"""
+STG_STATIONS_SQL = "WITH " + STAR_CTES_SQL + "SELECT * FROM stg_stations"
