@@ -6,11 +6,14 @@ station with two attribute versions appears twice), NULLs and unknown ids such
 as ``remote`` dropped, duplicates kept, sorted in binary order, ``[]`` when
 nothing is left.
 
-Plan: the lists are exploded next to their row key and equi-joined to the
-per-id row counts of the dimension. Adaptive execution broadcasts the counts
-when their measured size is small and shuffles otherwise. The regrouping and the
-join back use the key the rows are already partitioned on, so after a
-newest-per-key step no further exchange of the wide rows is needed.
+Plan: every row is packed into one struct next to its key, its list is
+exploded (``explode_outer`` keeps rows with NULL or empty lists), the elements
+are left-joined to the per-id row counts of the dimension, and the rows are
+regrouped by their key. The rows are computed once. When they come from a
+newest-per-key step on the same key, the regrouping needs no shuffle because
+the window's hash partitioning already satisfies it. Adaptive execution
+broadcasts the per-id counts when their measured size is small and shuffles
+them otherwise.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 _REF = "__stratus_ref"
 _MULT = "__stratus_mult"
+_ROW = "__stratus_row"
 _KEPT = "__stratus_kept"
 _MATCHED = "__stratus_matched"
 
@@ -40,17 +44,29 @@ def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: Da
     for a NULL list.
     """
     out_col = out_col or list_col
+    payload = [c for c in rows.columns if c not in keys]
     mult = dimension_multiplicity(dim, dim_key)
-    refs = rows.select(*keys, F.explode(F.col(list_col)).alias(_REF))
-    matched = refs.join(mult, on=_REF, how="inner")
-    kept = (matched.groupBy(*keys)
-            .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat(F.col(_REF), F.col(_MULT).cast("int")))))
-                 .alias(_KEPT),
-                 F.count(F.lit(1)).alias(_MATCHED)))
-    result = rows.join(kept, on=keys, how="left")
+    exploded = rows.select(*keys, F.struct(*[F.col(f"`{c}`") for c in payload]).alias(_ROW),
+                           F.explode_outer(F.col(list_col)).alias(_REF))
+    matched = exploded.join(mult, on=_REF, how="left")
+    hit = F.col(_MULT).isNotNull()
+    regrouped = (matched.groupBy(*keys)
+                 .agg(F.first(_ROW).alias(_ROW),
+                      F.sort_array(F.flatten(F.collect_list(
+                          F.when(hit, F.array_repeat(F.col(_REF), F.col(_MULT).cast("int")))))).alias(_KEPT),
+                      F.count_if(hit).alias(_MATCHED)))
+    out = []
+    for c in rows.columns:
+        if c in keys:
+            out.append(F.col(f"`{c}`"))
+        elif c == list_col and out_col == list_col:
+            out.append(F.col(_KEPT).alias(out_col))
+        else:
+            out.append(F.col(f"{_ROW}.`{c}`").alias(c))
+    if out_col != list_col:
+        out.append(F.col(_KEPT).alias(out_col))
     if dropped_col:
-        raw_size = F.when(F.col(list_col).isNull(), F.lit(0)).otherwise(F.size(F.col(list_col)))
-        result = result.withColumn(dropped_col, (raw_size - F.coalesce(F.col(_MATCHED), F.lit(0))).cast("bigint"))
-    empty = F.array().cast("array<string>")
-    result = result.withColumn(out_col, F.coalesce(F.col(_KEPT), empty))
-    return result.drop(_KEPT, _MATCHED)
+        raw = F.col(f"{_ROW}.`{list_col}`")
+        raw_size = F.when(raw.isNull(), F.lit(0)).otherwise(F.size(raw))
+        out.append((raw_size - F.col(_MATCHED)).cast("bigint").alias(dropped_col))
+    return regrouped.select(*out)
