@@ -5,9 +5,10 @@ DataFrame writes:
 
 * the target is partitioned by a column that the key determines (the month of
   the measurement date), so a key never moves between partitions;
-* for every partition the delta touches, the surviving target rows (those whose
-  key is not in the delta) are unioned with the delta and written with dynamic
-  partition overwrite; untouched partitions are not read or rewritten;
+* for every partition the delta touches, target rows whose key is not in the
+  delta stay, each matched target row is replaced by its delta row, and delta
+  rows with new keys are inserted; the partitions are written with dynamic
+  partition overwrite, and untouched partitions are neither read nor rewritten;
 * before anything is written the delta's schema is compared with the target's
   and the merge is refused when a target key matches two or more delta rows,
   so a failed run leaves the target unchanged.
@@ -91,22 +92,33 @@ class PreparedMerge:
     """A validated merge that has not been written yet; ``commit`` writes it."""
 
     def __init__(self, spark: SparkSession, path: str, delta: DataFrame, keys: list[str],
-                 partition_col: str, mode: str, touched: list | None, target: DataFrame | None):
+                 partition_col: str, mode: str, touched: list | None, target: DataFrame | None,
+                 stats: dict | None = None):
         self.spark, self.path, self.delta, self.keys = spark, path, delta, keys
         self.partition_col, self.mode, self.touched, self.target = partition_col, mode, touched, target
+        self.stats = stats or {}
 
     def merged_partitions(self) -> DataFrame | None:
-        """The rows the touched partitions will hold after the merge (lazy)."""
+        """The rows the touched partitions will hold after the merge (lazy).
+
+        Unmatched target rows stay; each matched target row is replaced by its
+        delta row (so a key held twice stays twice); delta rows with new keys
+        are inserted, repeats included.
+        """
         if self.mode == "create":
             return self.delta
         if self.mode == "noop":
             return None
+        columns = self.target.columns
         target_part = self.target.where(F.col(self.partition_col).isin(self.touched))
-        delta_keys = self.delta.select(*self.keys).distinct()
-        return (target_part.join(delta_keys, on=self.keys, how="left_anti")
-                .unionByName(self.delta.select(*self.target.columns)))
+        delta = self.delta.select(*columns)
+        kept = target_part.join(delta.select(*self.keys), on=self.keys, how="left_anti")
+        replaced = target_part.select(*self.keys).join(delta, on=self.keys, how="inner").select(*columns)
+        inserted = delta.join(target_part.select(*self.keys), on=self.keys, how="left_anti")
+        return kept.unionByName(replaced).unionByName(inserted)
 
     def commit(self) -> dict:
+        """Write the merge into the target."""
         if self.mode == "create":
             write_table(self.delta, self.path, self.partition_col)
         elif self.mode == "merge":
@@ -116,28 +128,43 @@ class PreparedMerge:
 
 
 def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[str],
-                  partition_col: str, partition_expr: Column, create: bool = False) -> PreparedMerge:
+                  partition_col: str, partition_expr: Column, create: bool = False,
+                  watermark_col: str | None = None) -> PreparedMerge:
     """Validate a merge of ``delta`` into the table at ``path`` by ``keys``.
 
-    Target rows whose key is in the delta are replaced, delta rows with new keys
-    are inserted (repeats included), nothing is deleted. A missing table, or
-    ``create=True``, means the delta becomes the whole table. Raises
-    ``SchemaDrift`` or ``MergeConflict`` before anything is written.
+    A missing table, or ``create=True``, means the delta becomes the whole
+    table. Raises ``SchemaDrift`` or ``MergeConflict`` (a target key matching
+    two or more delta rows) before anything is written.
+
+    The delta is computed once and written to the shared work folder, which
+    cuts its lineage: a delta derived from another target stays valid after
+    that target is rewritten, and it survives the loss of executors. One
+    aggregation over it yields the row count, the touched partitions, the
+    largest repeat of a key and, with ``watermark_col``, the greatest value
+    (``stats``); the conflict check against the target only runs when some key
+    repeats.
     """
     delta = materialize(spark, delta.withColumn(partition_col, partition_expr), "merge-delta")
+    per_key = delta.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.first(partition_col).alias("__p"),
+        *([F.max(watermark_col).alias("__w")] if watermark_col else []))
+    row = per_key.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"), F.max("__n").alias("repeat"),
+                      F.collect_set("__p").alias("touched"),
+                      *([F.max("__w").alias("watermark")] if watermark_col else [])).first()
+    stats = {"rows": row["rows"], "watermark": row["watermark"] if watermark_col else None}
+    touched = list(row["touched"])
     if create or not table_exists(spark, path):
-        return PreparedMerge(spark, path, delta, keys, partition_col, "create", None, None)
+        return PreparedMerge(spark, path, delta, keys, partition_col, "create", None, None, stats)
     target = spark.read.parquet(path)
     assert_same_schema(delta, target)
-    touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
     if not touched:
-        return PreparedMerge(spark, path, delta, keys, partition_col, "noop", [], target)
-    target_part = target.where(F.col(partition_col).isin(touched))
-    repeated = (delta.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") >= 2).drop("__n"))
-    if target_part.select(*keys).join(repeated, on=keys, how="left_semi").limit(1).count():
-        raise MergeConflict(f"a target key matches two or more delta rows; keys={keys}")
-    return PreparedMerge(spark, path, delta, keys, partition_col, "merge", touched, target)
+        return PreparedMerge(spark, path, delta, keys, partition_col, "noop", [], target, stats)
+    if (row["repeat"] or 0) >= 2:
+        target_part = target.where(F.col(partition_col).isin(touched))
+        repeated = per_key.where(F.col("__n") >= 2).select(*keys)
+        if target_part.select(*keys).join(repeated, on=keys, how="left_semi").limit(1).count():
+            raise MergeConflict(f"a target key matches two or more delta rows; keys={keys}")
+    return PreparedMerge(spark, path, delta, keys, partition_col, "merge", touched, target, stats)
 
 
 def keyed_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[str],

@@ -53,6 +53,7 @@ class StarTarget:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._marks: dict[str, tuple[object, int]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "StarTarget":
@@ -85,18 +86,42 @@ class StarTarget:
 
     def create_stg(self, stg: DataFrame) -> None:
         write_table(stg.withColumn(PARTITION, month_of("measurement_date")), self.path("stg_weather"), PARTITION)
+        self._marks.pop("stg_weather", None)
 
     def create_fact(self, fact: DataFrame) -> None:
         write_table(fact.withColumn(PARTITION, month_of("measurement_date")),
                     self.path("fact_weather_measurement"), PARTITION)
+        self._marks.pop("fact_weather_measurement", None)
+
+    def record_commit(self, name: str, merge) -> None:
+        """Advance the remembered mark of a target after ``merge`` was committed."""
+        mark, rows = self._marks.get(name, (None, 0))
+        new_mark, new_rows = merge.stats.get("watermark"), merge.stats.get("rows", 0)
+        if merge.mode == "create":
+            self._marks[name] = (new_mark, new_rows)
+        elif merge.mode == "merge":
+            marks = [m for m in (mark, new_mark) if m is not None]
+            self._marks[name] = (max(marks) if marks else None, rows + new_rows)
 
     def high_water_mark(self, name: str) -> tuple[object, int]:
-        """(latest measurement_date, row count) of a stored target; (None, 0) if absent."""
+        """(latest measurement_date, row count) of a stored target; (None, 0) if absent.
+
+        The row count comes from Parquet footers and the latest month from the
+        partition values, so only the newest month partition is read for the
+        date itself.
+        """
+        if name in self._marks:
+            return self._marks[name]
         if not self.exists(name):
             return None, 0
-        row = (self.spark.read.parquet(self.path(name))
-               .agg(F.max("measurement_date").alias("m"), F.count(F.lit(1)).alias("n")).first())
-        return row["m"], row["n"]
+        stored = self.spark.read.parquet(self.path(name))
+        rows = stored.count()
+        if rows == 0:
+            return None, 0
+        last_month = stored.agg(F.max(PARTITION)).first()[0]
+        mark = stored.where(F.col(PARTITION) == F.lit(last_month)).agg(F.max("measurement_date")).first()[0]
+        self._marks[name] = (mark, rows)
+        return mark, rows
 
 
 def high_water_mark(target: DataFrame) -> DataFrame:
@@ -105,15 +130,6 @@ def high_water_mark(target: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).alias("target_rows"))
 
 
-def window_filter(column: str, start, end, mark) -> object:
-    """Predicate selecting a run's rows: inclusive window, or strictly after ``mark``."""
-    if start is not None and end is not None:
-        return F.col(column).between(F.lit(start), F.lit(end))
-    if mark is None:
-        return F.lit(True)
-    return F.col(column) > F.lit(mark)
-
-
 def _as_date(value):
     if isinstance(value, dt.datetime):
         return value.date()
@@ -154,7 +170,8 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     mode = run_mode(start, end, rows)
     delta = stg_candidates(raw_weather, dim, mode, start, end, mark)
     stg_merge = prepare_merge(spark, target.path("stg_weather"), delta, star.STG_KEY, PARTITION,
-                              month_of("measurement_date"), create=(mode == "full"))
+                              month_of("measurement_date"), create=(mode == "full"),
+                              watermark_col="measurement_date")
 
     # Fact delta from the staging target as it will be after this run.
     fact_mark, fact_rows = target.high_water_mark("fact_weather_measurement")
@@ -167,17 +184,22 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
         untouched = (target.spark.read.parquet(target.path("stg_weather"))
                      .where(~F.col(PARTITION).isin(stg_merge.touched)))
         after = untouched.unionByName(stg_merge.merged_partitions())
-    after = after.select(*STG_COLUMNS)
+    # Filter on the partition column as well, so untouched months are pruned from the scan.
     if fact_mode == "window":
-        after = after.where(F.col("measurement_date").between(F.lit(start), F.lit(end)))
+        after = after.where(F.col(PARTITION).between(F.trunc(F.lit(start), "month"), F.lit(end))
+                            & F.col("measurement_date").between(F.lit(start), F.lit(end)))
     elif fact_mode == "high_water" and fact_mark is not None:
-        after = after.where(F.col("measurement_date") > F.lit(fact_mark))
+        after = after.where((F.col(PARTITION) >= F.trunc(F.lit(_as_date(fact_mark)), "month"))
+                            & (F.col("measurement_date") > F.lit(fact_mark)))
+    after = after.select(*STG_COLUMNS)
     fact_merge = prepare_merge(spark, target.path("fact_weather_measurement"), star.fact_weather(after),
                                star.FACT_KEY, PARTITION, month_of("measurement_date"),
-                               create=(fact_mode == "full"))
+                               create=(fact_mode == "full"), watermark_col="measurement_date")
     result = RunResult(mode=mode)
     result.stg = stg_merge.commit()
+    target.record_commit("stg_weather", stg_merge)
     result.fact = fact_merge.commit()
+    target.record_commit("fact_weather_measurement", fact_merge)
     return result
 
 
@@ -229,10 +251,12 @@ def replay(target: StarTarget, raw_weather: DataFrame, raw_stations: DataFrame,
     iterated on the driver; every run is a distributed job.
     """
     log = []
+    started = target.exists("stg_weather")
     for run in sorted(runs, key=lambda r: (r["logical_date"], r["run_id"])):
         cut = int(run["logical_date"].timestamp() * 1000)
         visible = raw_weather.where(F.col("extraction_date") <= F.lit(cut))
-        if not visible.limit(1).count():
+        started = started or bool(visible.limit(1).count())
+        if not started:
             log.append({"run": str(run["run_id"]), "start_date": run["start_date"], "end_date": run["end_date"],
                         "mode": "skipped", "status": "ok", "detail": "no raw rows visible"})
             continue

@@ -116,3 +116,15 @@ def test_partial_first_build_is_not_trusted(spark):
     assert not target.exists("stg_weather")
     apply_run(target, raw, dim)
     assert target.read_stg().count() == 5
+
+
+def test_key_held_twice_is_replaced_row_for_row(spark):
+    path = StarTarget.fresh(spark, "test-twice").path("t")
+    twice = [weather_row("A,X,Y", "2024-01-01", 1, tempmax=1.0), weather_row("A,X,Y", "2024-01-01", 1, tempmax=1.0)]
+    keyed_merge(spark, path, weather_df(spark, twice), star.OBSERVATION_KEY, "month", month_of("datetime"))
+    keyed_merge(spark, path, weather_df(spark, [weather_row("A,X,Y", "2024-01-01", 2, tempmax=5.0),
+                                                weather_row("B,X,Y", "2024-01-01", 2, tempmax=6.0),
+                                                weather_row("B,X,Y", "2024-01-01", 2, tempmax=6.0)]),
+                star.OBSERVATION_KEY, "month", month_of("datetime"))
+    got = sorted((r["address"], r["tempmax"]) for r in spark.read.parquet(path).collect())
+    assert got == [("A,X,Y", 5.0), ("A,X,Y", 5.0), ("B,X,Y", 6.0), ("B,X,Y", 6.0)]
