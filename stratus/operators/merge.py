@@ -68,9 +68,20 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage and lets several actions reuse one computation; the copy
     survives the loss of executors.
     """
+    return materialize_at(spark, df, purpose)[0]
+
+
+def materialize_at(spark: SparkSession, df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``materialize`` that also returns the folder it wrote."""
     path = new_work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a work folder this process wrote with ``materialize_at``; nothing may read it after."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def read_table(spark: SparkSession, path: str, partition_col: str | None = None) -> DataFrame:
@@ -97,6 +108,7 @@ class PreparedMerge:
         self.spark, self.path, self.delta, self.keys = spark, path, delta, keys
         self.partition_col, self.mode, self.touched, self.target = partition_col, mode, touched, target
         self.stats = stats or {}
+        self.delta_path: str | None = None
 
     def merged_partitions(self) -> DataFrame | None:
         """The rows the touched partitions will hold after the merge (lazy).
@@ -126,6 +138,12 @@ class PreparedMerge:
              .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(self.path))
         return {"mode": self.mode, "partitions": None if self.touched is None else sorted(map(str, self.touched))}
 
+    def discard_delta(self) -> None:
+        """Delete the stored delta once nothing derived from it will be read again."""
+        if self.delta_path:
+            discard(self.spark, self.delta_path)
+            self.delta_path = None
+
 
 def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[str],
                   partition_col: str, partition_expr: Column, create: bool = False,
@@ -144,7 +162,7 @@ def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[s
     (``stats``); the conflict check against the target only runs when some key
     repeats.
     """
-    delta = materialize(spark, delta.withColumn(partition_col, partition_expr), "merge-delta")
+    delta, delta_path = materialize_at(spark, delta.withColumn(partition_col, partition_expr), "merge-delta")
     per_key = delta.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"), F.first(partition_col).alias("__p"),
         *([F.max(watermark_col).alias("__w")] if watermark_col else []))
@@ -154,17 +172,25 @@ def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[s
     stats = {"rows": row["rows"], "watermark": row["watermark"] if watermark_col else None}
     touched = list(row["touched"])
     if create or not table_exists(spark, path):
-        return PreparedMerge(spark, path, delta, keys, partition_col, "create", None, None, stats)
+        return _with_path(PreparedMerge(spark, path, delta, keys, partition_col, "create", None, None, stats),
+                          delta_path)
     target = spark.read.parquet(path)
     assert_same_schema(delta, target)
     if not touched:
-        return PreparedMerge(spark, path, delta, keys, partition_col, "noop", [], target, stats)
+        return _with_path(PreparedMerge(spark, path, delta, keys, partition_col, "noop", [], target, stats),
+                          delta_path)
     if (row["repeat"] or 0) >= 2:
         target_part = target.where(F.col(partition_col).isin(touched))
         repeated = per_key.where(F.col("__n") >= 2).select(*keys)
         if target_part.select(*keys).join(repeated, on=keys, how="left_semi").limit(1).count():
             raise MergeConflict(f"a target key matches two or more delta rows; keys={keys}")
-    return PreparedMerge(spark, path, delta, keys, partition_col, "merge", touched, target, stats)
+    return _with_path(PreparedMerge(spark, path, delta, keys, partition_col, "merge", touched, target, stats),
+                      delta_path)
+
+
+def _with_path(merge: PreparedMerge, delta_path: str) -> PreparedMerge:
+    merge.delta_path = delta_path
+    return merge
 
 
 def keyed_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[str],

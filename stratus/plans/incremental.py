@@ -200,6 +200,8 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     target.record_commit("stg_weather", stg_merge)
     result.fact = fact_merge.commit()
     target.record_commit("fact_weather_measurement", fact_merge)
+    fact_merge.discard_delta()
+    stg_merge.discard_delta()
     return result
 
 

@@ -61,7 +61,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return (parsed.withColumn("outcome", outcome)
             .withColumn("day_count", F.when(is_ok, F.size(days).cast("bigint")))
             .withColumn("station_count",
-                        F.when(is_ok, F.coalesce(F.size(stations), F.lit(0)).cast("bigint")))
+                        F.when(is_ok, F.when(stations.isNull(), F.lit(0)).otherwise(F.size(stations))
+                               .cast("bigint")))
             .withColumn(_DOC, F.when(is_ok, F.col(_DOC))))
 
 
