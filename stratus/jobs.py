@@ -450,3 +450,13 @@ def fetch_weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   spark.sparkContext.defaultParallelism)
     status = api.run_status(fetched).select("run_id", "batch_ok")
     return fetched.join(status, on="run_id", how="left")
+
+
+def station_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: reported days, missing days and the longest silence in its snapshot history."""
+    return reports.station_history_gaps(_raw(spark, tables_dir, "raw_stations"))
+
+
+def city_day_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and city names shared by several addresses, which collide in the staging merge key."""
+    return reports.city_day_conflicts(star.latest_observations(_raw(spark, tables_dir)))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import batch_id, request_path, resolve_window, seed_address
-from stratus.sources import landing
+from stratus.plans.refresh import refresh_star_schema
+from stratus.sources import api, landing
 from stratus.sources.responses import OK, classify_responses, flatten_days, flatten_stations, run_stamps
 
 RAW_WEATHER_COLUMNS = schemas.names(schemas.RAW_WEATHER_FIELDS)
@@ -140,3 +141,29 @@ SELECT r.run_id, s.address, r.start_date, r.end_date,
        'timeline/' || replace(url_encode(s.address), '%2F', '/') || '/' || strftime(r.start_date, '%Y-%m-%d')
            || '/' || strftime(r.end_date, '%Y-%m-%d') AS request_path
 FROM runs r, seeds s"""
+
+
+def extract_and_land(spark: SparkSession, locations: DataFrame, runs: DataFrame, transport, landing_root: str,
+                     partitions: int) -> DataFrame:
+    """Build every run's requests, fetch them in parallel, store the bodies, land complete runs.
+
+    The fetched responses are written once before anything reads them, so the
+    weather and station datasets come from the same bodies and no request is
+    sent twice. A run with any non-200 response lands nothing; the summary
+    says which runs landed.
+    """
+    requests = build_requests(locations, runs)
+    fetched = api.fetch_responses(requests, transport, partitions)
+    stored_path = f"{landing_root}/_responses"
+    (fetched.withColumn("response_id", F.xxhash64("run_id", "address", "request_path", "requested_at"))
+     .write.mode("append").parquet(stored_path))
+    responses = spark.read.parquet(stored_path).select(*schemas.names(schemas.WEATHER_RESPONSES_FIELDS))
+    return land_runs(spark, responses, runs, landing_root, "json")
+
+
+def refresh_from_landing(spark: SparkSession, target, landing_root: str, locations: DataFrame,
+                         start_date=None, end_date=None, fmt: str = "json", **options):
+    """Reload both raw tables from every landed batch, then run the scheduled refresh."""
+    raw_weather, raw_stations = load_raw(spark, landing_root, target.path("raw"), fmt)
+    return refresh_star_schema(spark, target, raw_weather, raw_stations, locations, start_date, end_date,
+                               **options)

@@ -529,3 +529,51 @@ SELECT o.address, NULL, NULL, NULL, 'unseeded', 0, o.observed_rows
 FROM observed o WHERE o.address NOT IN (SELECT address FROM seed_counts)
 UNION ALL
 SELECT NULL, city, state, country, 'incomplete', count(*), 0 FROM seeded WHERE address IS NULL GROUP BY ALL"""
+
+
+def station_history_gaps(raw_stations: DataFrame) -> DataFrame:
+    """Per station: first and last snapshot day, days reported, days missing and the longest silence.
+
+    Reduced first to distinct (station, day) rows, so the per-station window
+    sees at most one row per calendar day.
+    """
+    days = raw_stations.where(F.col("id").isNotNull()).select("id", "datetime").distinct()
+    w = Window.partitionBy("id").orderBy("datetime")
+    gaps = days.withColumn("__gap", F.datediff(F.col("datetime"), F.lag("datetime").over(w)) - 1)
+    return (gaps.groupBy(F.col("id").alias("station_id"))
+            .agg(F.min("datetime").alias("first_day"), F.max("datetime").alias("last_day"),
+                 _rows().alias("snapshot_days"),
+                 F.coalesce(F.sum("__gap"), F.lit(0)).cast("bigint").alias("missing_days"),
+                 F.coalesce(F.max(F.when(F.col("__gap") > 0, F.col("__gap"))), F.lit(0))
+                 .cast("bigint").alias("longest_gap_days")))
+
+
+def city_day_conflicts(latest: DataFrame) -> DataFrame:
+    """Days on which several addresses share a city name: the rows that make a staging merge fail.
+
+    The staging merge key is (day, city name); two addresses of one name on one
+    day give two delta rows for one key, which a run refuses when the target
+    already holds the key.
+    """
+    keyed = latest.select(city_from_address("address").alias("city_name"), "address", "datetime")
+    return (keyed.groupBy("datetime", "city_name")
+            .agg(F.sort_array(F.collect_set("address")).alias("addresses"), _rows().alias("rows"))
+            .where(F.size("addresses") >= 2)
+            .select(F.col("datetime").cast("timestamp_ntz").alias("measurement_date"), "city_name", "addresses",
+                    "rows"))
+
+
+STATION_HISTORY_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT id, datetime FROM raw_stations WHERE id IS NOT NULL),
+gaps AS (SELECT id, datetime,
+                datediff('day', lag(datetime) OVER (PARTITION BY id ORDER BY datetime), datetime) - 1 AS gap
+         FROM days)
+SELECT id AS station_id, min(datetime) AS first_day, max(datetime) AS last_day, count(*) AS snapshot_days,
+       CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing_days,
+       CAST(coalesce(max(gap) FILTER (WHERE gap > 0), 0) AS BIGINT) AS longest_gap_days
+FROM gaps GROUP BY id"""
+
+CITY_DAY_CONFLICTS_SQL = "WITH " + STAR_CTES_SQL + """
+SELECT CAST(datetime AS TIMESTAMP) AS measurement_date, split_part(address, ',', 1) AS city_name,
+       list(DISTINCT address ORDER BY address) AS addresses, count(*) AS rows
+FROM latest GROUP BY datetime, split_part(address, ',', 1) HAVING count(DISTINCT address) >= 2"""

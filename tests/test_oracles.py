@@ -55,6 +55,8 @@ CASES = [
     ("check_row_count_match", jobs.check_row_count_match, quality_suite.CHECK_ROW_COUNT_MATCH_SQL, None),
     ("check_station_references", jobs.check_station_references, quality_suite.CHECK_STATION_REFERENCES_SQL, None),
     ("build_extraction_requests", jobs.build_extraction_requests, extraction.BUILD_EXTRACTION_REQUESTS_SQL, None),
+    ("station_history_gaps", jobs.station_history_gaps, reports.STATION_HISTORY_GAPS_SQL, None),
+    ("city_day_conflicts", jobs.city_day_conflicts, reports.CITY_DAY_CONFLICTS_SQL, None),
 ]
 
 
