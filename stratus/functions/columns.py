@@ -86,8 +86,8 @@ def seed_address(city, state, country) -> Column:
 
 
 def batch_id(start, end) -> Column:
-    """Batch name ``yyyyMMdd_yyyyMMdd`` of a date window."""
-    return F.concat_ws("_", F.date_format(_col(start), "yyyyMMdd"), F.date_format(_col(end), "yyyyMMdd"))
+    """Batch name ``yyyyMMdd_yyyyMMdd`` of a date window; NULL when a bound is NULL."""
+    return F.concat(F.date_format(_col(start), "yyyyMMdd"), F.lit("_"), F.date_format(_col(end), "yyyyMMdd"))
 
 
 def percent_encode(text) -> Column:

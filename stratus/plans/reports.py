@@ -44,9 +44,11 @@ def _content_columns(df: DataFrame, exclude: tuple[str, ...]) -> list:
 def city_day_versions(raw: DataFrame) -> DataFrame:
     """Per address and day: raw rows, distinct extractions, first/last, whether values disagree."""
     content = F.struct(*_content_columns(raw, ("extraction_date", "queryCost")))
+    # The distinct extraction times of one key are few (one per run at most), so
+    # a set keeps this to a single shuffle where a distinct count would add one.
     return (raw.groupBy("address", "datetime")
             .agg(_rows().alias("raw_rows"),
-                 F.count_distinct("extraction_date").alias("versions"),
+                 F.size(F.collect_set("extraction_date")).cast("bigint").alias("versions"),
                  F.min("extraction_date").alias("first_extraction"),
                  F.max("extraction_date").alias("last_extraction"),
                  F.min(content).alias("__lo"), F.max(content).alias("__hi"))
@@ -88,7 +90,7 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
     """Per address and day: first extraction, its lag in days, number of extractions."""
     return (raw.groupBy("address", "datetime")
             .agg(F.min("extraction_date").alias("first_extraction"),
-                 F.count_distinct("extraction_date").alias("versions"))
+                 F.size(F.collect_set("extraction_date")).cast("bigint").alias("versions"))
             .withColumn("lag_days", lag_days("first_extraction", "datetime")))
 
 
@@ -133,10 +135,12 @@ def missing_city_days(raw: DataFrame) -> DataFrame:
 
 def station_city_coverage(raw_stations: DataFrame) -> DataFrame:
     """Per requesting address: distinct stations, distance range, snapshot days, last extraction."""
+    # Stations near one address and its snapshot days are bounded (tens and the
+    # calendar), so sets replace distinct counts and keep one shuffle.
     return (raw_stations.groupBy("city")
-            .agg(F.count_distinct("id").alias("stations"),
+            .agg(F.size(F.collect_set("id")).cast("bigint").alias("stations"),
                  F.min("distance").alias("min_distance"), F.max("distance").alias("max_distance"),
-                 F.count_distinct("datetime").alias("snapshot_days"),
+                 F.size(F.collect_set("datetime")).cast("bigint").alias("snapshot_days"),
                  F.max("extraction_date").alias("last_extraction")))
 
 
@@ -577,3 +581,15 @@ CITY_DAY_CONFLICTS_SQL = "WITH " + STAR_CTES_SQL + """
 SELECT CAST(datetime AS TIMESTAMP) AS measurement_date, split_part(address, ',', 1) AS city_name,
        list(DISTINCT address ORDER BY address) AS addresses, count(*) AS rows
 FROM latest GROUP BY datetime, split_part(address, ',', 1) HAVING count(DISTINCT address) >= 2"""
+
+
+def _struct_sql(exclude: tuple[str, ...]) -> str:
+    fields = [n for n, _ in schemas.RAW_WEATHER_FIELDS if n not in exclude]
+    return "struct_pack(" + ", ".join(f'"{n}" := "{n}"' for n in fields) + ")"
+
+
+CITY_DAY_VERSIONS_SQL = f"""
+SELECT address, datetime, count(*) AS raw_rows, count(DISTINCT extraction_date) AS versions,
+       min(extraction_date) AS first_extraction, max(extraction_date) AS last_extraction,
+       count(DISTINCT {_struct_sql(("extraction_date", "queryCost"))}) > 1 AS revised
+FROM raw_weather GROUP BY address, datetime"""

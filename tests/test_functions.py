@@ -78,6 +78,11 @@ def test_batch_id_and_request_path(spark):
     assert r[1] == "timeline/S%C3%A3o%20Paulo%2CSP%2CBrasil/2024-03-01/2024-03-03"
 
 
+def test_batch_id_is_null_without_both_bounds(spark):
+    df = spark.createDataFrame([(None, dt.date(2024, 3, 3))], "s DATE, e DATE")
+    assert df.select(fn.batch_id("s", "e")).first()[0] is None
+
+
 def test_seed_address_rejects_null_parts(spark):
     df = spark.createDataFrame([("A", "B", "C"), ("A", None, "C")], "c STRING, s STRING, k STRING")
     assert [r[0] for r in df.select(fn.seed_address("c", "s", "k")).collect()] == ["A,B,C", None]

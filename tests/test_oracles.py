@@ -56,6 +56,7 @@ CASES = [
     ("check_station_references", jobs.check_station_references, quality_suite.CHECK_STATION_REFERENCES_SQL, None),
     ("build_extraction_requests", jobs.build_extraction_requests, extraction.BUILD_EXTRACTION_REQUESTS_SQL, None),
     ("station_history_gaps", jobs.station_history_gaps, reports.STATION_HISTORY_GAPS_SQL, None),
+    ("city_day_versions", jobs.city_day_versions, reports.CITY_DAY_VERSIONS_SQL, None),
     ("city_day_conflicts", jobs.city_day_conflicts, reports.CITY_DAY_CONFLICTS_SQL, None),
 ]
 
@@ -65,3 +66,25 @@ def test_matches_reference_sql(spark, duck_small, name, job, sql, columns):
     df = job(spark, tables_dir("sf0.01"))
     columns = columns or df.columns
     assert_same_rows(spark_rows(df, columns), duck_rows(duck_small, sql, columns), name)
+
+
+# Queries whose result does not depend on which of several tied newest rows is kept,
+# checked also on the small tables with NULLs, repeated rows and repeated keys.
+ODD_SAFE = {"late_first_arrivals", "extraction_lag_by_city", "missing_city_days", "station_city_coverage",
+            "nearest_stations_per_city", "moon_phase_labels", "measurement_ids", "split_conditions",
+            "city_and_offset_from_address", "colliding_city_names", "duplicate_raw_rows", "seed_coverage",
+            "city_day_versions", "build_extraction_requests", "station_history_gaps"}
+
+
+@pytest.fixture(scope="module")
+def duck_odd():
+    from tests.conftest import duck_for
+    return duck_for(tables_dir("odd"))
+
+
+@pytest.mark.parametrize("name,job,sql,columns", [c for c in CASES if c[0] in ODD_SAFE],
+                         ids=[c[0] for c in CASES if c[0] in ODD_SAFE])
+def test_odd_tables_match_reference_sql(spark, duck_odd, name, job, sql, columns):
+    df = job(spark, tables_dir("odd"))
+    columns = columns or df.columns
+    assert_same_rows(spark_rows(df, columns), duck_rows(duck_odd, sql, columns), name)
