@@ -14,7 +14,7 @@ The staging delta is computed from raw rows filtered to the window *before*
 the newest-per-key step; this is safe because the day is part of the key, and
 it lets the scan skip everything outside the window. Staging merges on
 (measurement_date, city_name), the fact on its hashed id. Both targets are
-partitioned by month, and both merges are validated before either is written,
+partitioned by month (or day), and both merges are validated before either is written,
 so a run either changes both tables or neither.
 """
 
@@ -24,15 +24,16 @@ import datetime as dt
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.operators import MergeConflict, month_of, prepare_merge, table_exists, write_table
+from stratus.operators import MergeConflict, prepare_merge, table_exists, write_table
 from stratus.plans import star
 from stratus.session import new_work_dir
 
-PARTITION = "measurement_month"
+PARTITION = "measurement_period"
+PERIODS = ("month", "day")
 STG_COLUMNS = schemas.names(schemas.STG_WEATHER_FIELDS)
 FACT_COLUMNS = schemas.names(schemas.FACT_FIELDS)
 
@@ -48,16 +49,34 @@ class RunResult:
 
 
 class StarTarget:
-    """The written star schema: one folder per table under a warehouse root."""
+    """The written star schema: one folder per table under a warehouse root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The incremental tables are partitioned by ``period`` of the measurement
+    date: ``month`` by default, ``day`` at high volume, where a run over a few
+    days should rewrite only those days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: str = "month"):
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {PERIODS}")
         self.spark = spark
         self.root = root
+        self.period = period
         self._marks: dict[str, tuple[object, int]] = {}
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> "StarTarget":
-        return cls(spark, new_work_dir(spark, purpose))
+    def fresh(cls, spark: SparkSession, purpose: str, period: str = "month") -> "StarTarget":
+        return cls(spark, new_work_dir(spark, purpose), period)
+
+    def period_of(self, column: str = "measurement_date") -> Column:
+        """Partition value of a date or timestamp column."""
+        day = F.to_date(F.col(column))
+        return F.trunc(day, "month") if self.period == "month" else day
+
+    def period_start(self, value) -> Column:
+        """Partition value holding a given date."""
+        day = F.lit(_as_date(value))
+        return F.trunc(day, "month") if self.period == "month" else day
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -85,12 +104,11 @@ class StarTarget:
         return self._read_partitioned("fact_weather_measurement", FACT_COLUMNS)
 
     def create_stg(self, stg: DataFrame) -> None:
-        write_table(stg.withColumn(PARTITION, month_of("measurement_date")), self.path("stg_weather"), PARTITION)
+        write_table(stg.withColumn(PARTITION, self.period_of()), self.path("stg_weather"), PARTITION)
         self._marks.pop("stg_weather", None)
 
     def create_fact(self, fact: DataFrame) -> None:
-        write_table(fact.withColumn(PARTITION, month_of("measurement_date")),
-                    self.path("fact_weather_measurement"), PARTITION)
+        write_table(fact.withColumn(PARTITION, self.period_of()), self.path("fact_weather_measurement"), PARTITION)
         self._marks.pop("fact_weather_measurement", None)
 
     def record_commit(self, name: str, merge) -> None:
@@ -106,9 +124,9 @@ class StarTarget:
     def high_water_mark(self, name: str) -> tuple[object, int]:
         """(latest measurement_date, row count) of a stored target; (None, 0) if absent.
 
-        The row count comes from Parquet footers and the latest month from the
-        partition values, so only the newest month partition is read for the
-        date itself.
+        The row count comes from Parquet footers and the latest period from the
+        partition values, so only the newest partition is read for the date
+        itself.
         """
         if name in self._marks:
             return self._marks[name]
@@ -118,8 +136,8 @@ class StarTarget:
         rows = stored.count()
         if rows == 0:
             return None, 0
-        last_month = stored.agg(F.max(PARTITION)).first()[0]
-        mark = stored.where(F.col(PARTITION) == F.lit(last_month)).agg(F.max("measurement_date")).first()[0]
+        last_period = stored.agg(F.max(PARTITION)).first()[0]
+        mark = stored.where(F.col(PARTITION) == F.lit(last_period)).agg(F.max("measurement_date")).first()[0]
         self._marks[name] = (mark, rows)
         return mark, rows
 
@@ -170,7 +188,7 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     mode = run_mode(start, end, rows)
     delta = stg_candidates(raw_weather, dim, mode, start, end, mark)
     stg_merge = prepare_merge(spark, target.path("stg_weather"), delta, star.STG_KEY, PARTITION,
-                              month_of("measurement_date"), create=(mode == "full"),
+                              target.period_of(), create=(mode == "full"),
                               watermark_col="measurement_date")
 
     # Fact delta from the staging target as it will be after this run.
@@ -184,16 +202,16 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
         untouched = (target.spark.read.parquet(target.path("stg_weather"))
                      .where(~F.col(PARTITION).isin(stg_merge.touched)))
         after = untouched.unionByName(stg_merge.merged_partitions())
-    # Filter on the partition column as well, so untouched months are pruned from the scan.
+    # Filter on the partition column as well, so untouched periods are pruned from the scan.
     if fact_mode == "window":
-        after = after.where(F.col(PARTITION).between(F.trunc(F.lit(start), "month"), F.lit(end))
+        after = after.where(F.col(PARTITION).between(target.period_start(start), F.lit(_as_date(end)))
                             & F.col("measurement_date").between(F.lit(start), F.lit(end)))
     elif fact_mode == "high_water" and fact_mark is not None:
-        after = after.where((F.col(PARTITION) >= F.trunc(F.lit(_as_date(fact_mark)), "month"))
+        after = after.where((F.col(PARTITION) >= target.period_start(fact_mark))
                             & (F.col("measurement_date") > F.lit(fact_mark)))
     after = after.select(*STG_COLUMNS)
     fact_merge = prepare_merge(spark, target.path("fact_weather_measurement"), star.fact_weather(after),
-                               star.FACT_KEY, PARTITION, month_of("measurement_date"),
+                               star.FACT_KEY, PARTITION, target.period_of(),
                                create=(fact_mode == "full"), watermark_col="measurement_date")
     result = RunResult(mode=mode)
     result.stg = stg_merge.commit()

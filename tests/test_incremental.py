@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import MergeConflict, SchemaDrift, keyed_merge, month_of, prepare_merge
 from stratus.plans import star
-from stratus.plans.incremental import StarTarget, apply_run, try_run
+from stratus.plans.incremental import PARTITION, StarTarget, apply_run, try_run
 from tests.compare import assert_same_rows, spark_rows
 from tests.rows import BATCH_A, golden_stations, golden_weather, weather_df, weather_row
 
@@ -84,11 +84,11 @@ def test_schema_drift_is_refused(spark):
     raw, dim, target = _setup(spark)
     delta = star.stg_weather(raw, dim).withColumn("extra", F.lit(1))
     with pytest.raises(SchemaDrift):
-        prepare_merge(spark, target.path("stg_weather"), delta, star.STG_KEY, "measurement_month",
+        prepare_merge(spark, target.path("stg_weather"), delta, star.STG_KEY, PARTITION,
                       month_of("measurement_date"))
     retyped = star.stg_weather(raw, dim).withColumn("uv_index", F.col("uv_index").cast("int"))
     with pytest.raises(SchemaDrift):
-        prepare_merge(spark, target.path("stg_weather"), retyped, star.STG_KEY, "measurement_month",
+        prepare_merge(spark, target.path("stg_weather"), retyped, star.STG_KEY, PARTITION,
                       month_of("measurement_date"))
 
 
@@ -109,7 +109,7 @@ def test_partial_first_build_is_not_trusted(spark):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
-        (star.stg_weather(raw, dim).limit(2).withColumn("measurement_month", month_of("measurement_date"))
+        (star.stg_weather(raw, dim).limit(2).withColumn(PARTITION, month_of("measurement_date"))
          .write.mode("overwrite").parquet(target.path("stg_weather")))
     finally:
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -128,3 +128,17 @@ def test_key_held_twice_is_replaced_row_for_row(spark):
                 star.OBSERVATION_KEY, "month", month_of("datetime"))
     got = sorted((r["address"], r["tempmax"]) for r in spark.read.parquet(path).collect())
     assert got == [("A,X,Y", 5.0), ("A,X,Y", 5.0), ("B,X,Y", 6.0), ("B,X,Y", 6.0)]
+
+
+
+def test_day_partitions_rewrite_only_the_run_days(spark):
+    raw = golden_weather(spark)
+    dim = star.dim_stations(star.stg_stations(golden_stations(spark)))
+    target = StarTarget.fresh(spark, "test-day", period="day")
+    early = star.stg_weather(raw.where(F.col("extraction_date") == BATCH_A), dim)
+    target.create_stg(early)
+    target.create_fact(star.fact_weather(early))
+    result = apply_run(target, raw, dim, dt.date(2024, 3, 2), dt.date(2024, 3, 3))
+    assert result.stg["partitions"] == ["2024-03-02", "2024-03-03"]
+    full = star.fact_weather(star.stg_weather(raw, dim))
+    assert_same_rows(spark_rows(target.read_fact()), spark_rows(full), "day-partitioned fact")
