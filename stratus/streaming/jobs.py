@@ -3,8 +3,9 @@
 Each job reads a table folder as a file stream (any number of files, any
 order, one or more files per micro-batch), processes what is available, and
 returns the maintained result as a batch DataFrame. Progress is checkpointed
-under ``spark.checkpoint.dir``, so a restarted query resumes where it stopped
-without losing or applying a file twice.
+in the job's work folder (by default a new folder under
+``spark.checkpoint.dir``); calling the job again with the same ``work_dir``
+resumes where it stopped, without losing or applying a file twice.
 
 * newest-per-key tables (observations, station snapshots, staging, fact) use
   ``NewestWinsTable``: the table itself is the state, merged per micro-batch;
@@ -61,9 +62,14 @@ def _run(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _work(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
+    """The folder holding a job's checkpoint and output; reuse it to resume a stopped job."""
+    return work_dir or new_work_dir(spark, purpose)
+
+
 def _newest_wins(spark: SparkSession, stream: DataFrame, purpose: str, keys: list[str], partition_expr,
-                 prepare) -> NewestWinsTable:
-    work = new_work_dir(spark, purpose)
+                 prepare, work_dir: str | None = None) -> NewestWinsTable:
+    work = _work(spark, work_dir, purpose)
     table = NewestWinsTable(spark, f"{work}/table", keys, VERSION, PARTITION, partition_expr)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -73,19 +79,19 @@ def _newest_wins(spark: SparkSession, stream: DataFrame, purpose: str, keys: lis
     return table
 
 
-def stream_latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_observation(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Newest extraction per address and day, maintained from a stream of raw observations."""
     stream = read_stream(spark, tables_dir, "raw_weather")
     table = _newest_wins(spark, stream, "stream-latest", star.OBSERVATION_KEY, month_of("datetime"),
-                         _with_fingerprint)
+                         _with_fingerprint, work_dir)
     return table.read().select(*schemas.names(schemas.RAW_WEATHER_FIELDS))
 
 
-def stream_station_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_station_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Newest daily station snapshots, maintained from a stream of raw station rows."""
     stream = read_stream(spark, tables_dir, "raw_stations")
     table = _newest_wins(spark, stream, "stream-stations", star.STATION_KEY, month_of("datetime"),
-                         _with_fingerprint)
+                         _with_fingerprint, work_dir)
     return star.stage_stations(table.read())
 
 
@@ -102,16 +108,16 @@ def _fixed_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, star.dim_stations(star.stg_stations(raw_stations)), "stream-dim")
 
 
-def stream_stg_weather_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_stg_weather_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Staged observations merged continuously, newest extraction per address and day winning."""
     dim = _fixed_dimension(spark, tables_dir)
     stream = read_stream(spark, tables_dir, "raw_weather")
     table = _newest_wins(spark, stream, "stream-stg", ["full_city_name", "measurement_date"],
-                         month_of("measurement_date"), _staged(dim))
+                         month_of("measurement_date"), _staged(dim), work_dir)
     return table.read().select(*schemas.names(schemas.STG_WEATHER_FIELDS))
 
 
-def stream_fact_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fact_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fact rows maintained continuously per address and day, newest extraction winning."""
     dim = _fixed_dimension(spark, tables_dir)
     stream = read_stream(spark, tables_dir, "raw_weather")
@@ -121,13 +127,13 @@ def stream_fact_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         return star.fact_weather(stage(batch), extra=["full_city_name", *VERSION])
 
     table = _newest_wins(spark, stream, "stream-fact", ["full_city_name", "measurement_date"],
-                         month_of("measurement_date"), prepare)
+                         month_of("measurement_date"), prepare, work_dir)
     return table.read().select(*schemas.names(schemas.FACT_FIELDS))
 
 
-def stream_response_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_response_flatten(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validate and flatten responses as they arrive; non-ok ones go to a quarantine output."""
-    work = new_work_dir(spark, "stream-responses")
+    work = _work(spark, work_dir, "stream-responses")
     flat = BatchFolderSink(f"{work}/flattened")
     held = BatchFolderSink(f"{work}/quarantine")
 
@@ -146,9 +152,10 @@ def stream_response_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat.read(spark, schema)
 
 
-def stream_late_arrival_alerts(spark: SparkSession, tables_dir: str, threshold_days: int = 30) -> DataFrame:
+def stream_late_arrival_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                               threshold_days: int = 30) -> DataFrame:
     """One alert per raw observation row arriving more than ``threshold_days`` after its day."""
-    work = new_work_dir(spark, "stream-alerts")
+    work = _work(spark, work_dir, "stream-alerts")
     stream = read_stream(spark, tables_dir, "raw_weather")
     alerts = (stream.select("address", "datetime", "extraction_date",
                             lag_days("extraction_date", "datetime").alias("lag_days"))
@@ -159,14 +166,14 @@ def stream_late_arrival_alerts(spark: SparkSession, tables_dir: str, threshold_d
         f"{work}/alerts")
 
 
-def stream_extraction_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_extraction_day_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running rows, distinct addresses and day range per extraction day.
 
     Spark's state store keeps exact per (extraction day, address) aggregates;
     update mode emits their new absolute values, which replace the stored ones,
     so a replayed micro-batch cannot count twice.
     """
-    work = new_work_dir(spark, "stream-day-counts")
+    work = _work(spark, work_dir, "stream-day-counts")
     stream = read_stream(spark, tables_dir, "raw_weather")
     per_address = (stream.withColumn("extraction_day", utc_date(F.timestamp_millis(F.col("extraction_date"))))
                    .groupBy("extraction_day", "address")
@@ -189,9 +196,9 @@ STREAM_RULES = [("humidity", 0, 100), ("precipprob", 0, 100), ("cloudcover", 0,
                 ("winddir", 0, 360), ("uvindex", 0, 10), ("moonphase", 0, 1)]
 
 
-def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_quality_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running counts of checked and out-of-range raw readings, one row per rule."""
-    work = new_work_dir(spark, "stream-quality")
+    work = _work(spark, work_dir, "stream-quality")
     stream = read_stream(spark, tables_dir, "raw_weather")
     per_rule = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                   F.col(c).isNotNull().cast("int").alias("checked"),

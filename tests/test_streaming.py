@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import lag_days
 from stratus.plans import star
 from stratus.session import new_work_dir
 from stratus.streaming import jobs as sj
@@ -65,3 +66,35 @@ def test_quality_counts_cover_every_row(spark):
     raw = spark.read.parquet(os.path.join(d, "raw_weather.parquet"))
     assert got["humidity"][0] == raw.where(F.col("humidity").isNotNull()).count()
     assert got["uvindex"][1] == raw.where(F.col("uvindex") > 10).count()
+
+
+def _two_part_folder(spark):
+    """A tables folder whose raw_weather gets its files in two deliveries."""
+    folder = new_work_dir(spark, "test-stream-restart")
+    raw = spark.read.schema(schemas.RAW_WEATHER).parquet(os.path.join(tables_dir("sf0.001"), "raw_weather.parquet"))
+    late = F.col("extraction_date") >= F.lit(1704067200000)
+    first, second = raw.where(~late), raw.where(late)
+    target = os.path.join(folder, "raw_weather")
+    first.repartition(2).write.parquet(target)
+    return folder, target, second, raw
+
+
+def test_restart_applies_new_files_once(spark):
+    folder, target, second, raw = _two_part_folder(spark)
+    latest_work = new_work_dir(spark, "test-latest-work")
+    counts_work = new_work_dir(spark, "test-counts-work")
+    alerts_work = new_work_dir(spark, "test-alerts-work")
+    sj.stream_latest_observation(spark, folder, latest_work)
+    sj.stream_extraction_day_counts(spark, folder, counts_work)
+    sj.stream_late_arrival_alerts(spark, folder, alerts_work)
+    second.repartition(2).write.mode("append").parquet(target)
+    latest = sj.stream_latest_observation(spark, folder, latest_work)
+    counts = sj.stream_extraction_day_counts(spark, folder, counts_work)
+    alerts = sj.stream_late_arrival_alerts(spark, folder, alerts_work)
+    # A third run with nothing new changes nothing.
+    again = sj.stream_extraction_day_counts(spark, folder, counts_work)
+    assert_same_rows(spark_rows(latest), spark_rows(star.latest_observations(raw)), "latest after restart")
+    assert counts.agg(F.sum("rows")).first()[0] == raw.count()
+    assert_same_rows(spark_rows(again), spark_rows(counts), "rerun")
+    want_alerts = raw.where(lag_days("extraction_date", "datetime") > 30).count()
+    assert alerts.count() == want_alerts
