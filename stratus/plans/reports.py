@@ -60,23 +60,26 @@ def observation_revisions(raw: DataFrame) -> DataFrame:
     """Measures that changed between the two newest extractions of each address and day.
 
     Rows tied on one extraction time are ordered by a content fingerprint and the
-    first is used whole. One window pass keeps the first row of each extraction,
-    a second (same partitioning, no new shuffle) pairs it with the previous one.
+    first is used whole. Both steps are top-k windows, which Spark limits before
+    the shuffle: first one row per (address, day, extraction), then the two
+    newest extractions per address and day. A key extracted very often (or
+    loaded many times over) is thus cut down map-side. The pairing then reads
+    the next row in the same partition, without another shuffle.
     """
     key = ["address", "datetime"]
     content = _content_columns(raw, ())
     tagged = raw.select(*key, "extraction_date", *RAW_MEASURES,
                         F.xxhash64(*content).alias("__h0"), F.hash(*content).alias("__h1"))
-    by_version = Window.partitionBy(*key).orderBy(F.col("extraction_date").desc(), F.col("__h0").desc(),
-                                                  F.col("__h1").desc())
-    firsts = (tagged.withColumn("__prev_ext", F.lag("extraction_date").over(by_version))
-              .where(F.col("__prev_ext").isNull() | (F.col("__prev_ext") != F.col("extraction_date"))))
+    per_extraction = top_n_per_key(tagged, key + ["extraction_date"],
+                                   [F.col("__h0").desc(), F.col("__h1").desc()], 1, rank_name="__r1")
+    newest_two = top_n_per_key(per_extraction.drop("__r1"), key, [F.col("extraction_date").desc()], 2,
+                               rank_name="__rn")
     newest_first = Window.partitionBy(*key).orderBy(F.col("extraction_date").desc())
-    paired = (firsts.select(*key, F.row_number().over(newest_first).alias("__rn"),
-                            F.lead("extraction_date").over(newest_first).alias("previous_extraction"),
-                            F.col("extraction_date").alias("latest_extraction"),
-                            *[F.col(m).alias(f"l_{m}") for m in RAW_MEASURES],
-                            *[F.lead(m).over(newest_first).alias(f"p_{m}") for m in RAW_MEASURES])
+    paired = (newest_two.select(*key, "__rn",
+                                F.lead("extraction_date").over(newest_first).alias("previous_extraction"),
+                                F.col("extraction_date").alias("latest_extraction"),
+                                *[F.col(m).alias(f"l_{m}") for m in RAW_MEASURES],
+                                *[F.lead(m).over(newest_first).alias(f"p_{m}") for m in RAW_MEASURES])
               .where((F.col("__rn") == 1) & F.col("previous_extraction").isNotNull()))
     changes = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"p_{m}").alias("previous_value"),
                                  F.col(f"l_{m}").alias("latest_value")) for m in RAW_MEASURES])
@@ -593,3 +596,24 @@ SELECT address, datetime, count(*) AS raw_rows, count(DISTINCT extraction_date)
        min(extraction_date) AS first_extraction, max(extraction_date) AS last_extraction,
        count(DISTINCT {_struct_sql(("extraction_date", "queryCost"))}) > 1 AS revised
 FROM raw_weather GROUP BY address, datetime"""
+
+
+OBSERVATION_REVISIONS_SQL = """
+WITH per_extraction AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY address, datetime, extraction_date) AS rn FROM raw_weather)
+    WHERE rn = 1),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY address, datetime ORDER BY extraction_date DESC) AS rn
+    FROM per_extraction),
+latest AS (SELECT * FROM ranked WHERE rn = 1),
+previous AS (SELECT * FROM ranked WHERE rn = 2),
+measures AS (SELECT unnest(""" + "[" + ", ".join(f"'{m}'" for m in RAW_MEASURES) + "]" + """) AS measure)
+SELECT l.address, l.datetime, m.measure,
+       CASE m.measure """ + " ".join(f"WHEN '{m}' THEN p.{m}" for m in RAW_MEASURES) + """ END AS previous_value,
+       CASE m.measure """ + " ".join(f"WHEN '{m}' THEN l.{m}" for m in RAW_MEASURES) + """ END AS latest_value,
+       p.extraction_date AS previous_extraction, l.extraction_date AS latest_extraction
+FROM latest l JOIN previous p USING (address, datetime), measures m
+WHERE (CASE m.measure """ + " ".join(f"WHEN '{m}' THEN p.{m}" for m in RAW_MEASURES) + """ END)
+      IS DISTINCT FROM
+      (CASE m.measure """ + " ".join(f"WHEN '{m}' THEN l.{m}" for m in RAW_MEASURES) + """ END)"""

@@ -57,6 +57,7 @@ CASES = [
     ("build_extraction_requests", jobs.build_extraction_requests, extraction.BUILD_EXTRACTION_REQUESTS_SQL, None),
     ("station_history_gaps", jobs.station_history_gaps, reports.STATION_HISTORY_GAPS_SQL, None),
     ("city_day_versions", jobs.city_day_versions, reports.CITY_DAY_VERSIONS_SQL, None),
+    ("observation_revisions", jobs.observation_revisions, reports.OBSERVATION_REVISIONS_SQL, None),
     ("city_day_conflicts", jobs.city_day_conflicts, reports.CITY_DAY_CONFLICTS_SQL, None),
 ]
 
