@@ -20,6 +20,7 @@ Replaying the same delta leaves the target unchanged.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,30 +140,35 @@ class PreparedMerge:
         return {"mode": self.mode, "partitions": None if self.touched is None else sorted(map(str, self.touched))}
 
     def discard_delta(self) -> None:
-        """Delete the stored delta once nothing derived from it will be read again."""
-        if self.delta_path:
-            discard(self.spark, self.delta_path)
-            self.delta_path = None
+        """Drop the kept delta once nothing derived from it will be read again."""
+        _drop_delta(self.spark, self.delta, self.delta_path)
+        self.delta_path = None
 
 
 def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[str],
                   partition_col: str, partition_expr: Column, create: bool = False,
-                  watermark_col: str | None = None) -> PreparedMerge:
+                  watermark_col: str | None = None, keep: str = "write") -> PreparedMerge:
     """Validate a merge of ``delta`` into the table at ``path`` by ``keys``.
 
     A missing table, or ``create=True``, means the delta becomes the whole
     table. Raises ``SchemaDrift`` or ``MergeConflict`` (a target key matching
     two or more delta rows) before anything is written.
 
-    The delta is computed once and written to the shared work folder, which
-    cuts its lineage: a delta derived from another target stays valid after
-    that target is rewritten, and it survives the loss of executors. One
+    The delta is computed once. With ``keep="write"`` it is written to the
+    shared work folder, which cuts its lineage: a delta derived from another
+    target stays valid after that target is rewritten, and it survives the loss
+    of executors. ``keep="cache"`` keeps it in executor memory (spilling to
+    disk) instead, which is only safe for a delta computed from immutable
+    inputs, since a lost piece is recomputed from its lineage. One
     aggregation over it yields the row count, the touched partitions, the
     largest repeat of a key and, with ``watermark_col``, the greatest value
     (``stats``); the conflict check against the target only runs when some key
     repeats.
     """
-    delta, delta_path = materialize_at(spark, delta.withColumn(partition_col, partition_expr), "merge-delta")
+    if keep == "cache":
+        delta, delta_path = delta.withColumn(partition_col, partition_expr).persist(StorageLevel.MEMORY_AND_DISK), None
+    else:
+        delta, delta_path = materialize_at(spark, delta.withColumn(partition_col, partition_expr), "merge-delta")
     per_key = delta.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"), F.first(partition_col).alias("__p"),
         *([F.max(watermark_col).alias("__w")] if watermark_col else []))
@@ -183,11 +189,19 @@ def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[s
         target_part = target.where(F.col(partition_col).isin(touched))
         repeated = per_key.where(F.col("__n") >= 2).select(*keys)
         if target_part.select(*keys).join(repeated, on=keys, how="left_semi").limit(1).count():
+            _drop_delta(spark, delta, delta_path)
             raise MergeConflict(f"a target key matches two or more delta rows; keys={keys}")
     return _with_path(PreparedMerge(spark, path, delta, keys, partition_col, "merge", touched, target, stats),
                       delta_path)
 
 
+def _drop_delta(spark: SparkSession, delta: DataFrame, delta_path: str | None) -> None:
+    if delta_path:
+        discard(spark, delta_path)
+    else:
+        delta.unpersist()
+
+
 def _with_path(merge: PreparedMerge, delta_path: str) -> PreparedMerge:
     merge.delta_path = delta_path
     return merge

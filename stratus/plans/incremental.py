@@ -187,9 +187,11 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     mark, rows = target.high_water_mark("stg_weather")
     mode = run_mode(start, end, rows)
     delta = stg_candidates(raw_weather, dim, mode, start, end, mark)
+    # The staging delta comes from the raw tables only, so it may stay cached; the
+    # fact delta below reads the staging target, which this run rewrites, so it is written.
     stg_merge = prepare_merge(spark, target.path("stg_weather"), delta, star.STG_KEY, PARTITION,
                               target.period_of(), create=(mode == "full"),
-                              watermark_col="measurement_date")
+                              watermark_col="measurement_date", keep="cache")
 
     # Fact delta from the staging target as it will be after this run.
     fact_mark, fact_rows = target.high_water_mark("fact_weather_measurement")
@@ -210,16 +212,22 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
         after = after.where((F.col(PARTITION) >= target.period_start(fact_mark))
                             & (F.col("measurement_date") > F.lit(fact_mark)))
     after = after.select(*STG_COLUMNS)
-    fact_merge = prepare_merge(spark, target.path("fact_weather_measurement"), star.fact_weather(after),
-                               star.FACT_KEY, PARTITION, target.period_of(),
-                               create=(fact_mode == "full"), watermark_col="measurement_date")
+    try:
+        fact_merge = prepare_merge(spark, target.path("fact_weather_measurement"), star.fact_weather(after),
+                                   star.FACT_KEY, PARTITION, target.period_of(),
+                                   create=(fact_mode == "full"), watermark_col="measurement_date")
+    except Exception:
+        stg_merge.discard_delta()
+        raise
     result = RunResult(mode=mode)
-    result.stg = stg_merge.commit()
-    target.record_commit("stg_weather", stg_merge)
-    result.fact = fact_merge.commit()
-    target.record_commit("fact_weather_measurement", fact_merge)
-    fact_merge.discard_delta()
-    stg_merge.discard_delta()
+    try:
+        result.stg = stg_merge.commit()
+        target.record_commit("stg_weather", stg_merge)
+        result.fact = fact_merge.commit()
+        target.record_commit("fact_weather_measurement", fact_merge)
+    finally:
+        fact_merge.discard_delta()
+        stg_merge.discard_delta()
     return result
 
 
