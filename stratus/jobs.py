@@ -60,15 +60,20 @@ class StarBuild:
 
 
 class StoredStar:
-    """Star tables written once to the work folder, for jobs that scan them several times."""
+    """Star tables for jobs that scan them several times.
+
+    The two tables behind the expensive newest-per-key steps (station dimension
+    and staged observations) are written once; the fact and the city dimension
+    are cheap projections and joins of the stored staging table.
+    """
 
     def __init__(self, build: StarBuild):
         spark = build.spark
         self.dim_stations = materialize(spark, build.dim_stations, "dim_stations")
         self.stg_weather = materialize(
             spark, star.stage_observations(build.latest, self.dim_stations), "stg_weather")
-        self.fact = materialize(spark, star.fact_weather(self.stg_weather), "fact")
-        self.dim_cities = materialize(spark, star.dim_cities(build.locations, self.stg_weather), "dim_cities")
+        self.fact = star.fact_weather(self.stg_weather)
+        self.dim_cities = star.dim_cities(build.locations, self.stg_weather)
 
     def tables(self) -> dict[str, DataFrame]:
         return {qs.DIM_CITIES: self.dim_cities, qs.DIM_STATIONS: self.dim_stations,

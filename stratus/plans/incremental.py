@@ -112,15 +112,29 @@ class StarTarget:
         self._marks.pop("fact_weather_measurement", None)
 
     def record_commit(self, name: str, merge) -> None:
-        """Advance the remembered mark of a target after ``merge`` was committed."""
-        mark, rows = self._marks.get(name, (None, 0))
+        """Advance the remembered mark of a target after ``merge`` was committed.
+
+        A merge into a target whose mark was never read forgets the target, so
+        the next read measures it again.
+        """
         new_mark, new_rows = merge.stats.get("watermark"), merge.stats.get("rows", 0)
         if merge.mode == "create":
             self._marks[name] = (new_mark, new_rows)
         elif merge.mode == "merge":
+            if name not in self._marks:
+                return
+            mark, rows = self._marks[name]
             marks = [m for m in (mark, new_mark) if m is not None]
             self._marks[name] = (max(marks) if marks else None, rows + new_rows)
 
+    def row_count(self, name: str) -> int:
+        """Rows of a stored target (0 if absent), from Parquet footers."""
+        if name in self._marks:
+            return self._marks[name][1]
+        if not self.exists(name):
+            return 0
+        return self.spark.read.parquet(self.path(name)).count()
+
     def high_water_mark(self, name: str) -> tuple[object, int]:
         """(latest measurement_date, row count) of a stored target; (None, 0) if absent.
 
@@ -184,8 +198,8 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     ``SchemaDrift`` before any table is written.
     """
     spark = target.spark
-    mark, rows = target.high_water_mark("stg_weather")
-    mode = run_mode(start, end, rows)
+    mode = run_mode(start, end, target.row_count("stg_weather"))
+    mark = target.high_water_mark("stg_weather")[0] if mode == "high_water" else None
     delta = stg_candidates(raw_weather, dim, mode, start, end, mark)
     # The staging delta comes from the raw tables only, so it may stay cached; the
     # fact delta below reads the staging target, which this run rewrites, so it is written.
@@ -194,8 +208,8 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
                               watermark_col="measurement_date", keep="cache")
 
     # Fact delta from the staging target as it will be after this run.
-    fact_mark, fact_rows = target.high_water_mark("fact_weather_measurement")
-    fact_mode = run_mode(start, end, fact_rows)
+    fact_mode = run_mode(start, end, target.row_count("fact_weather_measurement"))
+    fact_mark = target.high_water_mark("fact_weather_measurement")[0] if fact_mode == "high_water" else None
     if stg_merge.mode == "create":
         after = stg_merge.delta
     elif stg_merge.mode == "noop":
