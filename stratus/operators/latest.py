@@ -21,9 +21,12 @@ _RANK = "__stratus_rank"
 
 
 def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[Column]:
-    """Two independent 64/32-bit hashes of a row's content, used as tie-breakers."""
-    cols = [F.col(f"`{c}`") for c in df.columns if c not in exclude]
-    return [F.xxhash64(*cols), F.hash(*cols)]
+    """Two independent 64/32-bit hashes of a row's content, used as tie-breakers.
+
+    Built as SQL text so that a wide row costs one expression, not one Column per field.
+    """
+    cols = ", ".join(f"`{c}`" for c in df.columns if c not in exclude)
+    return [F.expr(f"xxhash64({cols})"), F.expr(f"hash({cols})")]
 
 
 def version_order(df: DataFrame, version: str, exclude: tuple[str, ...] = ()) -> list[Column]:

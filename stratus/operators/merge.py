@@ -124,9 +124,10 @@ class PreparedMerge:
             return None
         columns = self.target.columns
         target_part = self.target.where(F.col(self.partition_col).isin(self.touched))
-        delta = self.delta.select(*columns)
+        ordered = [f"`{c}`" for c in columns]
+        delta = self.delta.selectExpr(*ordered)
         kept = target_part.join(delta.select(*self.keys), on=self.keys, how="left_anti")
-        replaced = target_part.select(*self.keys).join(delta, on=self.keys, how="inner").select(*columns)
+        replaced = target_part.select(*self.keys).join(delta, on=self.keys, how="inner").selectExpr(*ordered)
         inserted = delta.join(target_part.select(*self.keys), on=self.keys, how="left_anti")
         return kept.unionByName(replaced).unionByName(inserted)
 

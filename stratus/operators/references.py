@@ -44,10 +44,13 @@ def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: Da
     for a NULL list.
     """
     out_col = out_col or list_col
-    payload = [c for c in rows.columns if c not in keys]
+    columns = rows.columns
+    payload = [c for c in columns if c not in keys]
     mult = dimension_multiplicity(dim, dim_key)
-    exploded = rows.select(*keys, F.struct(*[F.col(f"`{c}`") for c in payload]).alias(_ROW),
-                           F.explode_outer(F.col(list_col)).alias(_REF))
+    # Wide projections are passed as SQL text: one call per projection, not per column.
+    key_sql = [f"`{k}`" for k in keys]
+    exploded = rows.selectExpr(*key_sql, "struct(" + ", ".join(f"`{c}`" for c in payload) + f") AS {_ROW}",
+                               f"explode_outer(`{list_col}`) AS {_REF}")
     matched = exploded.join(mult, on=_REF, how="left")
     hit = F.col(_MULT).isNotNull()
     regrouped = (matched.groupBy(*keys)
@@ -56,17 +59,17 @@ def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: Da
                           F.when(hit, F.array_repeat(F.col(_REF), F.col(_MULT).cast("int")))))).alias(_KEPT),
                       F.count_if(hit).alias(_MATCHED)))
     out = []
-    for c in rows.columns:
+    for c in columns:
         if c in keys:
-            out.append(F.col(f"`{c}`"))
+            out.append(f"`{c}`")
         elif c == list_col and out_col == list_col:
-            out.append(F.col(_KEPT).alias(out_col))
+            out.append(f"{_KEPT} AS `{out_col}`")
         else:
-            out.append(F.col(f"{_ROW}.`{c}`").alias(c))
+            out.append(f"{_ROW}.`{c}` AS `{c}`")
     if out_col != list_col:
-        out.append(F.col(_KEPT).alias(out_col))
+        out.append(f"{_KEPT} AS `{out_col}`")
     if dropped_col:
-        raw = F.col(f"{_ROW}.`{list_col}`")
-        raw_size = F.when(raw.isNull(), F.lit(0)).otherwise(F.size(raw))
-        out.append((raw_size - F.col(_MATCHED)).cast("bigint").alias(dropped_col))
-    return regrouped.select(*out)
+        raw = f"{_ROW}.`{list_col}`"
+        out.append(f"CAST(CASE WHEN {raw} IS NULL THEN 0 ELSE size({raw}) END - {_MATCHED} AS BIGINT) "
+                   f"AS `{dropped_col}`")
+    return regrouped.selectExpr(*out)

@@ -95,7 +95,7 @@ class StarTarget:
 
     # ----------------------------------------------------------- incremental tables
     def _read_partitioned(self, name: str, columns: list[str]) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).select(*columns)
+        return self.spark.read.parquet(self.path(name)).selectExpr(*[f"`{c}`" for c in columns])
 
     def read_stg(self) -> DataFrame:
         return self._read_partitioned("stg_weather", STG_COLUMNS)
@@ -225,7 +225,7 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     elif fact_mode == "high_water" and fact_mark is not None:
         after = after.where((F.col(PARTITION) >= target.period_start(fact_mark))
                             & (F.col("measurement_date") > F.lit(fact_mark)))
-    after = after.select(*STG_COLUMNS)
+    after = after.selectExpr(*[f"`{c}`" for c in STG_COLUMNS])
     try:
         fact_merge = prepare_merge(spark, target.path("fact_weather_measurement"), star.fact_weather(after),
                                    star.FACT_KEY, PARTITION, target.period_of(),

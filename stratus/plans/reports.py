@@ -37,13 +37,14 @@ def _rows():
 RAW_MEASURES = [n for n, t in schemas.DAY_FIELDS[2:28] if t == "DOUBLE"]
 
 
-def _content_columns(df: DataFrame, exclude: tuple[str, ...]) -> list:
-    return [F.col(f"`{c}`") for c in df.columns if c not in exclude]
+def _content_sql(df: DataFrame, exclude: tuple[str, ...]) -> str:
+    """Comma-separated, quoted names of a row's columns, for whole-row expressions."""
+    return ", ".join(f"`{c}`" for c in df.columns if c not in exclude)
 
 
 def city_day_versions(raw: DataFrame) -> DataFrame:
     """Per address and day: raw rows, distinct extractions, first/last, whether values disagree."""
-    content = F.struct(*_content_columns(raw, ("extraction_date", "queryCost")))
+    content = F.expr(f"struct({_content_sql(raw, ('extraction_date', 'queryCost'))})")
     # The distinct extraction times of one key are few (one per run at most), so
     # a set keeps this to a single shuffle where a distinct count would add one.
     return (raw.groupBy("address", "datetime")
@@ -67,9 +68,9 @@ def observation_revisions(raw: DataFrame) -> DataFrame:
     the next row in the same partition, without another shuffle.
     """
     key = ["address", "datetime"]
-    content = _content_columns(raw, ())
-    tagged = raw.select(*key, "extraction_date", *RAW_MEASURES,
-                        F.xxhash64(*content).alias("__h0"), F.hash(*content).alias("__h1"))
+    content = _content_sql(raw, ())
+    tagged = raw.selectExpr(*key, "extraction_date", *RAW_MEASURES,
+                            f"xxhash64({content}) AS __h0", f"hash({content}) AS __h1")
     per_extraction = top_n_per_key(tagged, key + ["extraction_date"],
                                    [F.col("__h0").desc(), F.col("__h1").desc()], 1, rank_name="__r1")
     newest_two = top_n_per_key(per_extraction.drop("__r1"), key, [F.col("extraction_date").desc()], 2,
@@ -324,7 +325,8 @@ def shared_stations(raw_stations: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows, repeated rows and repeated groups of a table (all columns compared)."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(_rows().alias("__n"))
+    # Grouping by one struct of the whole row compares every column, NULLs equal.
+    groups = df.selectExpr(f"struct({_content_sql(df, ())}) AS __row").groupBy("__row").agg(_rows().alias("__n"))
     return groups.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),

@@ -61,19 +61,25 @@ def dim_stations(stg: DataFrame) -> DataFrame:
     return stg.select("station_id", "station_name", "latitude", "longitude").distinct()
 
 
-def _staged_columns(extra: list[Column] | None = None) -> list[Column]:
-    cols = [to_measurement_date("datetime").alias("measurement_date")]
-    cols += [F.col(raw).alias(new) for raw, new in schemas.MEASURE_RENAMES]
-    cols.append(F.coalesce(F.col("preciptype"), F.array().cast("array<string>")).alias("precipitation_types"))
-    cols += [F.col(raw).alias(new) for raw, new in schemas.MEASURE_RENAMES_2]
-    cols += [
-        F.col("sunrise").alias("sunrise_time"), F.col("sunset").alias("sunset_time"), F.col("moonphase"),
-        F.coalesce(split_conditions("conditions"), F.array().cast("array<string>")).alias("conditions"),
-        F.col("latitude"), F.col("longitude"),
-        F.col("address").alias("full_city_name"), city_from_address("address").alias("city_name"),
-        whole_hour_offset("tzoffset").alias("timezone_offset"), F.col("stations"),
-    ]
-    return cols + (extra or [])
+def _staged_columns(extra: list[str] | None = None) -> tuple[dict, list[str]]:
+    """Computed staging columns and the SQL text of the full staged projection, in order."""
+    empty = F.array().cast("array<string>")
+    computed = {
+        "measurement_date": to_measurement_date("datetime"),
+        "precipitation_types": F.coalesce(F.col("preciptype"), empty),
+        "__conditions": F.coalesce(split_conditions("conditions"), empty),
+        "city_name": city_from_address("address"),
+        "timezone_offset": whole_hour_offset("tzoffset"),
+    }
+    projection = (["measurement_date"]
+                  + [f"`{raw}` AS `{new}`" for raw, new in schemas.MEASURE_RENAMES]
+                  + ["precipitation_types"]
+                  + [f"`{raw}` AS `{new}`" for raw, new in schemas.MEASURE_RENAMES_2]
+                  + ["sunrise AS sunrise_time", "sunset AS sunset_time", "moonphase",
+                     "__conditions AS conditions", "latitude", "longitude", "address AS full_city_name",
+                     "city_name", "timezone_offset", "stations"]
+                  + [f"`{c}`" for c in (extra or [])])
+    return computed, projection
 
 
 def stage_observations(latest: DataFrame, dim: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -84,8 +90,8 @@ def stage_observations(latest: DataFrame, dim: DataFrame, keep: list[str] | None
     merges to remember the extraction a row came from).
     """
     validated = validate_references(latest, OBSERVATION_KEY, "stations", dim, "station_id")
-    extra = [F.col(c) for c in (keep or [])]
-    return validated.select(*_staged_columns(extra))
+    computed, projection = _staged_columns(keep)
+    return validated.withColumns(computed).selectExpr(*projection)
 
 
 def stg_weather(raw_weather: DataFrame, dim: DataFrame) -> DataFrame:
@@ -93,20 +99,17 @@ def stg_weather(raw_weather: DataFrame, dim: DataFrame) -> DataFrame:
     return stage_observations(latest_observations(raw_weather), dim)
 
 
-def fact_columns(stg: DataFrame, extra: list[str] | None = None) -> list[Column]:
-    cols = [measurement_id("measurement_date", "city_name").alias("fact_weather_measurement_id"),
-            F.col("measurement_date")]
-    cols += [F.col(new) for _, new in schemas.MEASURE_RENAMES]
-    cols.append(F.col("precipitation_types"))
-    cols += [F.col(new) for _, new in schemas.MEASURE_RENAMES_2]
-    cols += [F.col("sunrise_time"), F.col("sunset_time"), moon_phase_label("moonphase").alias("moon_phase"),
-             F.col("conditions"), F.col("stations"), F.col("city_name")]
-    return cols + [F.col(c) for c in (extra or [])]
-
-
 def fact_weather(stg: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Daily fact (30 columns): hashed id, measures, moon-phase label, lists, city name."""
-    return stg.select(*fact_columns(stg, extra))
+    computed = {"fact_weather_measurement_id": measurement_id("measurement_date", "city_name"),
+                "moon_phase": moon_phase_label("moonphase")}
+    projection = (["fact_weather_measurement_id", "measurement_date"]
+                  + [f"`{new}`" for _, new in schemas.MEASURE_RENAMES]
+                  + ["precipitation_types"]
+                  + [f"`{new}`" for _, new in schemas.MEASURE_RENAMES_2]
+                  + ["sunrise_time", "sunset_time", "moon_phase", "conditions", "stations", "city_name"]
+                  + [f"`{c}`" for c in (extra or [])])
+    return stg.withColumns(computed).selectExpr(*projection)
 
 
 def distinct_city_coordinates(stg: DataFrame) -> DataFrame:

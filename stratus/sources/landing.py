@@ -78,7 +78,7 @@ def read_rows(spark: SparkSession, path: str, dataset: str, fmt: str) -> DataFra
             df = df.withColumn(name, F.from_json(F.col(name), "array<string>"))
     else:
         df = spark.read.schema(schemas.ddl(fields)).option("mode", "PERMISSIVE").json(path)
-    return df.select(*[F.col(f"`{n}`") for n, _ in fields])
+    return df.selectExpr(*[f"`{n}`" for n, _ in fields])
 
 
 def read_batches(spark: SparkSession, root: str, dataset: str, fmt: str = "json") -> DataFrame:
