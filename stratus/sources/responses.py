@@ -25,7 +25,6 @@ HTTP_ERROR = "http_error"
 MALFORMED = "malformed"
 
 _DOC = "__doc"
-_DAYS = "__days"
 _DAY = "__day"
 _STATION = "__station"
 
