@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination
+from stratus.llm import decontamination, language_id, line_dedup
 from stratus.llm.batches import read_table
 
 
@@ -20,3 +20,25 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
     return found.select("document.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def _remainder(divisor: int):
+    """The fold of a document: CRC-32 of its id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled folds 1 to 4 of five."""
+    documents = read_table(spark, tables_dir, "documents")
+    models = language_id.fit(documents.select("doc_id", "text", "lang").where(_remainder(5) != 0))
+    found = language_id.identify_languages(documents.select("doc_id", "text"), models)
+    return found.select("document.doc_id", "language", "confidence", "rejected", "loss").select(
+        "doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("confidence").alias("score"), "rejected", "loss")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents have in runs of three."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = line_dedup.remove_repeated_lines(documents)
+    return found.select("document.doc_id", "n_lines", "n_removed", F.col("kept_text").alias("text"))
