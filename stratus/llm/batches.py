@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -56,5 +56,10 @@ def add_columns(documents: DataFrame, columns: StructType,
     return documents.mapInArrow(run, schema)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, also when ``use`` reads it in a nested lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def column(name: str, kind) -> StructField:
     return StructField(name, kind, True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, language_id, line_dedup
+from stratus.llm import decontamination, fingerprints, language_id, line_dedup, substring_dedup
 from stratus.llm.batches import read_table
 
 
@@ -42,3 +42,19 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = line_dedup.remove_repeated_lines(documents)
     return found.select("document.doc_id", "n_lines", "n_removed", F.col("kept_text").alias("text"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited copy, with their likeness and that of the next document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = fingerprints.compare_with_edits(documents)
+    return found.select("document.doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+                        fingerprints.as_text(F.col("own")).alias("fingerprint"),
+                        fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without the 35-word runs that occur elsewhere."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = substring_dedup.remove_repeated_passages(documents)
+    return found.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
