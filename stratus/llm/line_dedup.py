@@ -15,16 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.batches import as_documents
+from stratus.llm.batches import as_documents, bind
 
 WINDOW = 3
 
 
 def _windows(lines: Column, length: int) -> Column:
-    """Hashes of each run of ``length`` lines, without the blanks around a line."""
-    count = F.size(lines) - length + 1
-    runs = F.transform(F.sequence(F.lit(1), count), lambda start: F.xxhash64(F.slice(lines, start, length)))
-    return F.when(count > 0, runs).otherwise(F.array().cast("array<bigint>"))
+    """Hashes of each run of ``length`` lines."""
+    def hashes(bound: Column) -> Column:
+        count = F.size(bound) - length + 1
+        runs = F.transform(F.sequence(F.lit(1), count), lambda start: F.xxhash64(F.slice(bound, start, length)))
+        return F.when(count > 0, runs).otherwise(F.array().cast("array<bigint>"))
+
+    return bind(lines, hashes)
 
 
 def remove_repeated_lines(documents: DataFrame, text: str = "text", order: str = "doc_id",
@@ -56,8 +59,9 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", order: str =
         "starts", lambda start: F.sequence(start, start + (window - 1)))))
     joined = keyed.join(later.select("key", covered.alias("covered")).hint("shuffle_hash"), "key", "left")
     original = F.split(value, "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(original) - 1), F.col("covered"))
-    kept = F.array_join(F.transform(places, lambda at: F.element_at(original, at + 1)), "\n")
+    kept = bind(original, lambda bound: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(bound) - 1), F.col("covered")),
+        lambda at: F.element_at(bound, at + 1)), "\n"))
     return joined.select("document", F.when(F.col("covered").isNull(), value).otherwise(kept).alias("kept_text"),
                          F.when(value.isNull(), 0).otherwise(F.size(original)).cast("long").alias("n_lines"),
                          F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"))
