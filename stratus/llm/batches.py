@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stratus.session import checkpoint_root
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` of a tables folder."""
@@ -63,3 +65,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def column(name: str, kind) -> StructField:
     return StructField(name, kind, True)
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder and go on from there, without their lineage."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 
-from stratus.llm.batches import add_columns, as_documents, column, field_of, texts_of
+from stratus.llm.batches import add_columns, as_documents, column, field_of, saved, texts_of
 from stratus.llm.words import PUNCTUATION, split_words, window_hashes
 
 WINDOW = 10
@@ -156,5 +156,5 @@ def find_contamination(documents: DataFrame, items: DataFrame, text: str = "text
             marked = add_columns(marked, renamed, mark).select(
                 "document", *[F.col(f"new_{name}").alias(name) for name in marks.names])
         if number % 8 == 7:
-            marked = marked.checkpoint()
+            marked = saved(marked)
     return marked.withColumn("contaminated", (F.size("spans") > 0).cast(BooleanType()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, fingerprints, language_id, line_dedup, substring_dedup
+from stratus.llm import decontamination, fingerprints, language_id, line_dedup, near_dedup, substring_dedup
 from stratus.llm.batches import read_table
 
 
@@ -58,3 +58,11 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = substring_dedup.remove_repeated_passages(documents)
     return found.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to, and whether it stands for the group."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = near_dedup.find_near_duplicates(documents)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
