@@ -4,7 +4,7 @@ Documents are sets of word shingles. Each tree of the forest is one sorted order
 of the documents by a label of several min-hashes, so documents that agree on
 more of them lie closer together. The neighbours in each order are the ones with
 the longest common prefix: in crowded regions that reaches deep into the label,
-in sparse ones two hashes are enough. Candidates are confirmed on the full sets.
+in sparse ones three hashes are enough. Candidates are confirmed on the full sets.
 
 Documents with equal sets are one node from the start. Links are confirmed in
 three steps, and only between nodes that aren't connected yet: the likeliest
@@ -70,10 +70,10 @@ def describe(rows: DataFrame, text: str, signed: bool) -> DataFrame:
 
 
 def forest_neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that are neighbours in one of the sorted orders and share at least two min-hashes.
+    """Pairs of nodes that are neighbours in one of the sorted orders and share at least three min-hashes.
 
     A cut between two tasks can hide a pair of neighbours in one order; a similar
-    pair has more than twenty others to meet in.
+    pair has the other orders to meet in.
     """
     def label(batch: pa.RecordBatch) -> list:
         hashes = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=">u2")
@@ -92,7 +92,7 @@ def forest_neighbours(nodes: DataFrame) -> DataFrame:
                       for old, name in zip(before, ("node", "tree", "label"))]
             node, tree, value = before
             for step in range(1, NEIGHBOURS + 1):
-                near = (tree[step:] == tree[:-step]) & ((value[step:] ^ value[:-step]).view(np.uint64) < 2**32)
+                near = (tree[step:] == tree[:-step]) & ((value[step:] ^ value[:-step]).view(np.uint64) < 2**16)
                 left, right = node[:-step][near], node[step:][near]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)),
                                                   pa.array(np.maximum(left, right))], names=["a", "b"])

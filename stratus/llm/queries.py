@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, fingerprints, language_id, line_dedup, near_dedup, substring_dedup
+from stratus.llm import (decontamination, fingerprints, language_id, line_dedup, lm_scoring, near_dedup, pieces,
+                         substring_dedup, toxicity, warc)
 from stratus.llm.batches import read_table
+from stratus.session import new_work_dir
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +68,37 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = near_dedup.find_near_duplicates(documents)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                         F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def document_quality_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much closer every document is to those labelled as good than to the whole corpus."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    models = lm_scoring.fit_models(documents.join(good, "doc_id", "left"), "text", "good")
+    return lm_scoring.score_documents(documents, models).select(
+        "document.doc_id", "n_words", "target_loss", "background_loss", "difference")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it reads from the archives it was written to."""
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"), new_work_dir(spark, "archives"))
+    return warc.read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two best segmentations of every document, and whether the best one decodes to the same text."""
+    found = pieces.encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "score",
+                        "other_pieces", "other_scores",
+                        (F.col("decoded_text") == F.coalesce("document.text", F.lit(""))).alias("round_trip"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled folds 0 and 2 of three."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_remainder(3) != 1)
+    found = toxicity.score_toxicity(documents, toxicity.fit(documents.join(labels, "doc_id")))
+    return found.select("document.doc_id", "score").select(
+        "doc_id", F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))

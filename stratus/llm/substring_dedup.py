@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from stratus.llm.batches import add_columns, as_documents, column, field_of, texts_of
+from stratus.llm.batches import add_columns, as_documents, column, field_of, saved, texts_of
 from stratus.llm.decontamination import winnow
 from stratus.llm.words import split_words, window_hashes
 
@@ -90,8 +90,9 @@ def find_repeats(rows: DataFrame, text: str, window: int, gram: int, max_group:
     Bit n of ``repeated`` is set when the run that starts at word ``first + n`` occurs elsewhere.
     """
     seeds = find_anchors(rows, text, window, gram)
-    shared = (seeds.groupBy("seed").count().where("count >= 2")
-              .select("seed", (F.col("count") > max_group).alias("crowded")))
+    # Written first, so that the join below can split the rows of a frequent anchor over several tasks.
+    shared = saved(seeds.groupBy("seed").count().where("count >= 2")
+                   .select("seed", (F.col("count") > max_group).alias("crowded")))
     places = seeds.join(shared, "seed").groupBy("key").agg(
         F.collect_set(F.when(~F.col("crowded"), F.col("place"))).alias("usual"),
         F.collect_set(F.when(F.col("crowded"), F.col("place"))).alias("crowded"))
