@@ -46,7 +46,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", order: str =
     packed = as_documents(documents)
     value, place = F.col(f"document.`{text}`"), F.col(f"document.`{order}`")
     keyed = packed.select("document", F.xxhash64(place, value).alias("key"))
-    lines = F.transform(F.split(value, "\n"), F.trim)
+    lines = F.transform(F.split(value, "\n"), lambda line: F.trim(line))
     windows = (keyed.select("key", place.alias("place"), F.posexplode(_windows(lines, window)).alias("start", "hash"))
                .where(F.col("hash") != F.xxhash64(F.array(*[F.lit("")] * window))))
     occurrence = F.struct("place", "key", "start")

@@ -153,10 +153,9 @@ def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
         ends = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         pointers = saved(ends.groupBy("a").agg(F.min("b").alias("b")).select(
             F.col("a").alias("group"), F.least("a", "b").alias("target")))
-        for _ in range(2):
-            onward = pointers.select(F.col("group").alias("target"), F.col("target").alias("further"))
-            pointers = pointers.join(onward, "target", "left").select("group", F.coalesce("further", "target").alias("target"))
-        pointers = saved(pointers)
+        onward = pointers.select(F.col("group").alias("target"), F.col("target").alias("further"))
+        pointers = saved(pointers.join(onward, "target", "left")
+                         .select("group", F.coalesce("further", "target").alias("target")))
         groups = saved(groups.join(pointers, "group", "left").select("node", F.coalesce("target", "group").alias("group")))
         open_links = saved(between(open_links, pointers, "group", "target"))
     return groups

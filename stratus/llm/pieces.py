@@ -59,15 +59,16 @@ class PieceVocabulary:
                 edges.append((end - 1, (self.byte_score, tuple(self.byte_ids[value] for value in data))))
             best.append(max([best[begin] + piece[0] for begin, piece in edges]))
             arrivals.append(edges)
-        found, frontier, order = [], [(-best[size], 0, size, 0.0, ())], 0
+        # Of equal totals the one nearest to the start goes first, so ties don't widen the search.
+        found, frontier, order = [], [(-best[size], size, 0, 0.0, ())], 0
         while frontier and len(found) < count:
-            total, _, end, done, tail = heapq.heappop(frontier)
+            total, end, _, done, tail = heapq.heappop(frontier)
             if end == 0:
                 found.append((-total, tail))
                 continue
             for begin, (score, piece) in arrivals[end]:
                 order += 1
-                heapq.heappush(frontier, (-(best[begin] + score + done), order, begin, score + done, piece + tail))
+                heapq.heappush(frontier, (-(best[begin] + score + done), begin, order, score + done, piece + tail))
         return found
 
     def decode(self, ids: list[int]) -> str:

@@ -74,7 +74,9 @@ def document_quality_differences(spark: SparkSession, tables_dir: str) -> DataFr
     """How much closer every document is to those labelled as good than to the whole corpus."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = lm_scoring.fit_models(documents.join(good, "doc_id", "left"), "text", "good")
+    # The labels grow with the documents, so both sides are shuffled at every size.
+    marked = documents.join(good.hint("shuffle_hash"), "doc_id", "left")
+    models = lm_scoring.fit_models(marked, "text", "good")
     return lm_scoring.score_documents(documents, models).select(
         "document.doc_id", "n_words", "target_loss", "background_loss", "difference")
 
@@ -98,7 +100,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled folds 0 and 2 of three."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_remainder(3) != 1)
-    found = toxicity.score_toxicity(documents, toxicity.fit(documents.join(labels, "doc_id")))
+    found = toxicity.score_toxicity(documents, toxicity.fit(documents, labels))
     return found.select("document.doc_id", "score").select(
         "doc_id", F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

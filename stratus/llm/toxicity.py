@@ -131,21 +131,24 @@ class ToxicityModel:
         self.lexicon, self.trees, self.constant = lexicon, trees, constant
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Fit on about ``max_rows`` labelled texts at most.
+def fit(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic",
+        max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+    """Fit on the texts of about ``max_rows`` labels at most.
 
     Half of them teach the lexicon, and the rest the trees and the calibration,
-    so no text is described by words learned from itself. Rows without a label
-    are ignored. If only one label occurs the model gives its value for every text.
+    so no text is described by words learned from itself. The labels are chosen
+    first, so the choice is small enough to send to all tasks and no text is
+    shuffled. Rows without a label or an id are ignored. If only one label occurs
+    the model gives its value for every text.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("double").alias("label"), F.xxhash64(*labelled.columns).alias("chance"))
-    total, toxic = labelled.agg(F.count(label), F.avg(label)).first()
+    usable = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(
+        doc_id, F.col(label).cast("double").alias("label"), F.xxhash64(doc_id, label).alias("chance"))
+    total, toxic = usable.agg(F.count("label"), F.avg("label")).first()
     if not total or toxic in (0, 1):
         return ToxicityModel((np.empty(0, dtype=np.uint64), np.empty(0)), None, float(toxic or 0))
-    share = min(1.0, max_rows / total)
-    sample = saved(rows.where(F.pmod("chance", F.lit(1_000_003)) < share * 1_000_003)
-                   .withColumn("part", F.pmod(F.shiftright("chance", 24), F.lit(6))))
+    chosen = usable.where(F.pmod("chance", F.lit(1_000_003)) < min(1.0, max_rows / total) * 1_000_003)
+    sample = saved(documents.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id)
+                   .select("text", "label", F.pmod(F.shiftright("chance", 24), F.lit(6)).alias("part")))
     lexicon = learn_lexicon(sample.where("part < 3").select("text", "label"))
     described = saved(add_features(sample.where("part >= 3"), "text", lexicon)
                       .select("document.label", "document.part", *FEATURES).coalesce(4))
