@@ -21,10 +21,6 @@ from stratus.sources.responses import OK, classify_responses, flatten_days, flat
 RAW_WEATHER_COLUMNS = schemas.names(schemas.RAW_WEATHER_FIELDS)
 RAW_STATIONS_COLUMNS = schemas.names(schemas.RAW_STATIONS_FIELDS)
 
-# A run log is written by a scheduler (a few runs per week); this bound keeps the
-# broadcast side of the request expansion provably small.
-MAX_BROADCAST_RUNS = 100_000
-
 
 def resolved_runs(runs: DataFrame) -> DataFrame:
     """Run log with its request window resolved and its batch id."""
@@ -37,16 +33,13 @@ def build_requests(locations: DataFrame, runs: DataFrame) -> DataFrame:
     """One API request per run and complete seed row (repeated seed rows repeat requests).
 
     Every run requests every seed location, so the result is the product of the
-    two inputs by definition. The run log side is size-checked and broadcast;
-    the seed side stays partitioned, so no shuffle happens.
+    two inputs by definition. Spark broadcasts the smaller input while it is
+    small, and pairs up partitions beyond that.
     """
     windows = resolved_runs(runs).select("run_id", "start_date", "end_date", "batch_id")
-    n_runs = windows.count()
-    if n_runs > MAX_BROADCAST_RUNS:
-        raise ValueError(f"run log of {n_runs} rows is larger than expected for a scheduler log")
     seeds = (locations.withColumn("address", seed_address("city", "state", "country"))
              .where(F.col("address").isNotNull()).select("address"))
-    requests = seeds.crossJoin(F.broadcast(windows))
+    requests = seeds.crossJoin(windows)
     return requests.select("run_id", "address", "start_date", "end_date", "batch_id",
                            request_path("address", "start_date", "end_date").alias("request_path"))
 

@@ -108,6 +108,7 @@ def run_status(fetched: DataFrame) -> DataFrame:
 
 def assert_runs_complete(fetched: DataFrame) -> None:
     """Raise when any run received a non-200 response (nothing of that batch may land)."""
-    bad = run_status(fetched).where(~F.col("batch_ok")).select("run_id").limit(20).collect()
-    if bad:
-        raise RuntimeError(f"runs with failed requests: {[r['run_id'] for r in bad]}")
+    bad = run_status(fetched).where(~F.col("batch_ok"))
+    count, first = bad.agg(F.count(F.lit(1)), F.min("run_id")).first()
+    if count:
+        raise RuntimeError(f"{count} runs have failed requests, the first is {first}; run_status lists them all")

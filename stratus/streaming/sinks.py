@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import latest_per_key, table_exists, write_table
+from stratus.operators.merge import _fs_path
 
 
 class NewestWinsTable:
@@ -68,10 +69,9 @@ class BatchFolderSink:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        reader = spark.read
-        try:
-            return reader.parquet(self.path).drop("batch")
-        except Exception:
-            if schema is None:
-                raise
+        """All batches. Before the first one the table is empty if ``schema`` is given; a damaged file is an error."""
+        place, storage = _fs_path(spark, self.path)
+        if schema is not None and not storage.exists(place):
             return spark.createDataFrame([], schema)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(self.path).drop("batch")
