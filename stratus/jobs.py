@@ -17,8 +17,9 @@ from stratus import schemas
 from stratus.operators import latest_per_key, materialize, validate_references
 from stratus.plans import extraction, reports, star
 from stratus.plans import quality_suite as qs
-from stratus.plans.incremental import StarTarget, backfill, month_windows, replay
+from stratus.plans.incremental import StarTarget, backfill, month_windows
 from stratus.plans.refresh import refresh_star_schema as run_refresh
+from stratus.plans.replay import replay_runs
 from stratus.session import new_work_dir
 from stratus.sources import api, landing
 from stratus.sources.responses import (
@@ -419,11 +420,9 @@ def refresh_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the scheduler's run log in order and return the final fact."""
-    runs = read_table(spark, tables_dir, "extraction_runs").select(
-        "run_id", "logical_date", "start_date", "end_date").collect()
-    target = StarTarget.fresh(spark, "replay")
-    return replay(target, _raw(spark, tables_dir), _raw(spark, tables_dir, "raw_stations"), runs)
+    """The fact as the scheduler's whole run log leaves it."""
+    return replay_runs(_raw(spark, tables_dir), _raw(spark, tables_dir, "raw_stations"),
+                       read_table(spark, tables_dir, "extraction_runs"))
 
 
 def backfill_monthly_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

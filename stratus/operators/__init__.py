@@ -6,18 +6,22 @@ from stratus.operators.merge import (
     PreparedMerge,
     SchemaDrift,
     assert_same_schema,
+    finish_replacement,
     keyed_merge,
     materialize,
     month_of,
     prepare_merge,
+    read_stored,
     read_table,
+    replace_partitions,
     table_exists,
     write_table,
 )
 from stratus.operators.references import validate_references
 
 __all__ = [
-    "MergeConflict", "PreparedMerge", "SchemaDrift", "prepare_merge", "assert_same_schema", "keyed_merge", "latest_per_key",
+    "MergeConflict", "PreparedMerge", "SchemaDrift", "prepare_merge", "assert_same_schema", "finish_replacement",
+    "keyed_merge", "latest_per_key", "read_stored", "replace_partitions",
     "materialize", "month_of", "read_table", "row_fingerprint", "table_exists", "top_n_per_key",
     "validate_references", "version_order", "write_table",
 ]

@@ -7,8 +7,10 @@ DataFrame writes:
   the measurement date), so a key never moves between partitions;
 * for every partition the delta touches, target rows whose key is not in the
   delta stay, each matched target row is replaced by its delta row, and delta
-  rows with new keys are inserted; the partitions are written with dynamic
-  partition overwrite, and untouched partitions are neither read nor rewritten;
+  rows with new keys are inserted; untouched partitions are neither read nor
+  rewritten;
+* the new partitions are written in full beside the table before they replace
+  the old ones, so the next merge can finish one that was stopped halfway;
 * before anything is written the delta's schema is compared with the target's
   and the merge is refused when a target key matches two or more delta rows,
   so a failed run leaves the target unchanged.
@@ -20,12 +22,17 @@ Replaying the same delta leaves the target unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.session import new_work_dir
 
+PENDING = "_pending"
+
 
 class SchemaDrift(ValueError):
     """The delta's columns differ from the target's in name or type."""
@@ -100,6 +107,50 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.option("partitionOverwriteMode", "static").parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``. One written without any rows has no file that tells its columns: it gets ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _overwrite_partitions(spark: SparkSession, copy: str, path: str, partition_col: str) -> None:
+    (spark.read.parquet(copy).hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions that ``rows`` has.
+
+    Spark removes the old partitions before it moves the new ones in. The rows are
+    therefore first written to a hidden folder of the table, from which
+    ``finish_replacement`` can repeat the step if this run stops in between.
+    """
+    spark = rows.sparkSession
+    copy = f"{path}/{PENDING}/{uuid.uuid4().hex}"
+    rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(copy)
+    _overwrite_partitions(spark, copy, path, partition_col)
+    # Without its marker the copy no longer counts, even if only part of it gets deleted.
+    discard(spark, f"{copy}/_SUCCESS")
+    discard(spark, copy)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Finish the replacement of partitions that an earlier run began at ``path``; a table has one writer at a time."""
+    folder, storage = _fs_path(spark, f"{path}/{PENDING}")
+    if not storage.exists(folder):
+        return
+    for entry in storage.listStatus(folder):
+        copy = entry.getPath().toString()
+        done, _ = _fs_path(spark, f"{copy}/_APPLIED")
+        if table_exists(spark, copy) and not storage.exists(done):
+            _overwrite_partitions(spark, copy, path, partition_col)
+            storage.create(done).close()
+
+
 class PreparedMerge:
     """A validated merge that has not been written yet; ``commit`` writes it."""
 
@@ -136,8 +187,7 @@ class PreparedMerge:
         if self.mode == "create":
             write_table(self.delta, self.path, self.partition_col)
         elif self.mode == "merge":
-            (self.merged_partitions().hint("rebalance", self.partition_col).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(self.path))
+            replace_partitions(self.merged_partitions(), self.path, self.partition_col)
         return {"mode": self.mode, "partitions": None if self.touched is None else sorted(map(str, self.touched))}
 
     def discard_delta(self) -> None:
@@ -164,8 +214,9 @@ def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[s
     aggregation over it yields the row count, the touched partitions, the
     largest repeat of a key and, with ``watermark_col``, the greatest value
     (``stats``); the conflict check against the target only runs when some key
-    repeats.
+    repeats. A merge that stopped while it replaced partitions is finished first.
     """
+    finish_replacement(spark, path, partition_col)
     if keep == "cache":
         delta, delta_path = delta.withColumn(partition_col, partition_expr).persist(StorageLevel.MEMORY_AND_DISK), None
     else:
@@ -181,7 +232,7 @@ def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[s
     if create or not table_exists(spark, path):
         return _with_path(PreparedMerge(spark, path, delta, keys, partition_col, "create", None, None, stats),
                           delta_path)
-    target = spark.read.parquet(path)
+    target = read_stored(spark, path, delta.schema)
     assert_same_schema(delta, target)
     if not touched:
         return _with_path(PreparedMerge(spark, path, delta, keys, partition_col, "noop", [], target, stats),

@@ -28,30 +28,32 @@ _KEPT = "__stratus_kept"
 _MATCHED = "__stratus_matched"
 
 
-def dimension_multiplicity(dim: DataFrame, dim_key: str) -> DataFrame:
-    """Number of dimension rows per non-NULL key value."""
+def dimension_multiplicity(dim: DataFrame, dim_key: str, version_col: str | None = None) -> DataFrame:
+    """Number of dimension rows per non-NULL key value (and version)."""
+    version = [version_col] if version_col else []
     return (dim.where(F.col(dim_key).isNotNull())
-            .groupBy(F.col(dim_key).alias(_REF)).agg(F.count(F.lit(1)).alias(_MULT)))
+            .groupBy(*version, F.col(dim_key).alias(_REF)).agg(F.count(F.lit(1)).alias(_MULT)))
 
 
 def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: DataFrame,
                         dim_key: str, out_col: str | None = None,
-                        dropped_col: str | None = None) -> DataFrame:
+                        dropped_col: str | None = None, version_col: str | None = None) -> DataFrame:
     """Replace ``list_col`` by its validated, sorted list (``[]`` when empty).
 
     ``keys`` must identify a row of ``rows``. With ``dropped_col`` the number of
     raw elements (NULL ones included) that matched nothing is added; it is 0
-    for a NULL list.
+    for a NULL list. ``version_col``, one of ``keys``, is a column of ``dim`` too:
+    every row is then checked against its own version of the dimension.
     """
     out_col = out_col or list_col
     columns = rows.columns
     payload = [c for c in columns if c not in keys]
-    mult = dimension_multiplicity(dim, dim_key)
+    mult = dimension_multiplicity(dim, dim_key, version_col)
     # Wide projections are passed as SQL text: one call per projection, not per column.
     key_sql = [f"`{k}`" for k in keys]
     exploded = rows.selectExpr(*key_sql, "struct(" + ", ".join(f"`{c}`" for c in payload) + f") AS {_ROW}",
                                f"explode_outer(`{list_col}`) AS {_REF}")
-    matched = exploded.join(mult, on=_REF, how="left")
+    matched = exploded.join(mult, on=[_REF, version_col] if version_col else _REF, how="left")
     hit = F.col(_MULT).isNotNull()
     regrouped = (matched.groupBy(*keys)
                  .agg(F.first(_ROW).alias(_ROW),

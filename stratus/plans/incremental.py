@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.operators import MergeConflict, prepare_merge, table_exists, write_table
+from stratus.operators import MergeConflict, finish_replacement, prepare_merge, read_stored, table_exists, write_table
 from stratus.plans import star
 from stratus.session import new_work_dir
 
@@ -36,6 +36,7 @@ PARTITION = "measurement_period"
 PERIODS = ("month", "day")
 STG_COLUMNS = schemas.names(schemas.STG_WEATHER_FIELDS)
 FACT_COLUMNS = schemas.names(schemas.FACT_FIELDS)
+STORED_FIELDS = {"stg_weather": schemas.STG_WEATHER_FIELDS, "fact_weather_measurement": schemas.FACT_FIELDS}
 
 
 @dataclass
@@ -94,8 +95,12 @@ class StarTarget:
         return table_exists(self.spark, self.path(name))
 
     # ----------------------------------------------------------- incremental tables
+    def stored(self, name: str) -> DataFrame:
+        """An incremental table with its partition column."""
+        return read_stored(self.spark, self.path(name), schemas.ddl([*STORED_FIELDS[name], (PARTITION, "DATE")]))
+
     def _read_partitioned(self, name: str, columns: list[str]) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).selectExpr(*[f"`{c}`" for c in columns])
+        return self.stored(name).selectExpr(*[f"`{c}`" for c in columns])
 
     def read_stg(self) -> DataFrame:
         return self._read_partitioned("stg_weather", STG_COLUMNS)
@@ -133,7 +138,7 @@ class StarTarget:
             return self._marks[name][1]
         if not self.exists(name):
             return 0
-        return self.spark.read.parquet(self.path(name)).count()
+        return self.stored(name).count()
 
     def high_water_mark(self, name: str) -> tuple[object, int]:
         """(latest measurement_date, row count) of a stored target; (None, 0) if absent.
@@ -146,7 +151,7 @@ class StarTarget:
             return self._marks[name]
         if not self.exists(name):
             return None, 0
-        stored = self.spark.read.parquet(self.path(name))
+        stored = self.stored(name)
         rows = stored.count()
         if rows == 0:
             return None, 0
@@ -198,6 +203,8 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     ``SchemaDrift`` before any table is written.
     """
     spark = target.spark
+    for name in STORED_FIELDS:
+        finish_replacement(spark, target.path(name), PARTITION)
     mode = run_mode(start, end, target.row_count("stg_weather"))
     mark = target.high_water_mark("stg_weather")[0] if mode == "high_water" else None
     delta = stg_candidates(raw_weather, dim, mode, start, end, mark)
@@ -213,9 +220,9 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     if stg_merge.mode == "create":
         after = stg_merge.delta
     elif stg_merge.mode == "noop":
-        after = target.spark.read.parquet(target.path("stg_weather"))
+        after = target.stored("stg_weather")
     else:
-        untouched = (target.spark.read.parquet(target.path("stg_weather"))
+        untouched = (target.stored("stg_weather")
                      .where(~F.col(PARTITION).isin(stg_merge.touched)))
         after = untouched.unionByName(stg_merge.merged_partitions())
     # Filter on the partition column as well, so untouched periods are pruned from the scan.
@@ -283,28 +290,3 @@ def backfill(target: StarTarget, raw_weather: DataFrame, dim: DataFrame,
                     "mode": res.mode, "status": res.status, "detail": res.detail})
     record_runs(target, log)
     return target.read_fact()
-
-
-def replay(target: StarTarget, raw_weather: DataFrame, raw_stations: DataFrame, runs: list) -> DataFrame:
-    """Replay a run log in order; each run sees only rows extracted by its logical date.
-
-    ``runs`` are rows with run_id, logical_date, start_date and end_date. The
-    run log is the scheduler's own list of runs (a few per week), so it is
-    iterated on the driver; every run is a distributed job.
-    """
-    log = []
-    started = target.exists("stg_weather")
-    for run in sorted(runs, key=lambda r: (r["logical_date"], r["run_id"])):
-        cut = int(run["logical_date"].timestamp() * 1000)
-        visible = raw_weather.where(F.col("extraction_date") <= F.lit(cut))
-        started = started or bool(visible.limit(1).count())
-        if not started:
-            log.append({"run": str(run["run_id"]), "start_date": run["start_date"], "end_date": run["end_date"],
-                        "mode": "skipped", "status": "ok", "detail": "no raw rows visible"})
-            continue
-        dim = star.dim_stations(star.stg_stations(raw_stations.where(F.col("extraction_date") <= F.lit(cut))))
-        res = try_run(target, visible, dim, run["start_date"], run["end_date"])
-        log.append({"run": str(run["run_id"]), "start_date": run["start_date"], "end_date": run["end_date"],
-                    "mode": res.mode, "status": res.status, "detail": res.detail})
-    record_runs(target, log)
-    return target.read_fact() if target.exists("fact_weather_measurement") else None

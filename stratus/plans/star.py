@@ -89,7 +89,11 @@ def stage_observations(latest: DataFrame, dim: DataFrame, keep: list[str] | None
     carry along after the 33 staged ones (used by incremental and streaming
     merges to remember the extraction a row came from).
     """
-    validated = validate_references(latest, OBSERVATION_KEY, "stations", dim, "station_id")
+    return project_observations(validate_references(latest, OBSERVATION_KEY, "stations", dim, "station_id"), keep)
+
+
+def project_observations(validated: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The staged columns of newest observations whose station lists are already validated."""
     computed, projection = _staged_columns(keep)
     return validated.withColumns(computed).selectExpr(*projection)
 

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import latest_per_key, table_exists, write_table
+from stratus.operators import (finish_replacement, latest_per_key, read_stored, replace_partitions, table_exists,
+                               write_table)
 from stratus.operators.merge import _fs_path
 
 
@@ -33,6 +34,7 @@ class NewestWinsTable:
         self.version_cols = version_cols
         self.partition_col = partition_col
         self.partition_expr = partition_expr
+        self.schema = None
 
     def _order(self) -> list[Column]:
         return [F.col(c).desc_nulls_last() for c in self.version_cols]
@@ -40,23 +42,24 @@ class NewestWinsTable:
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         rows = batch.withColumn(self.partition_col, self.partition_expr)
         newest = latest_per_key(rows, self.keys, order=self._order()).persist()
+        self.schema = newest.schema
         try:
+            finish_replacement(self.spark, self.path, self.partition_col)
             if not table_exists(self.spark, self.path):
                 write_table(newest, self.path, self.partition_col)
                 return
             touched = [r[0] for r in newest.select(self.partition_col).distinct().collect()]
             if not touched:
                 return
-            stored = self.spark.read.parquet(self.path).where(F.col(self.partition_col).isin(touched))
+            stored = read_stored(self.spark, self.path, newest.schema).where(F.col(self.partition_col).isin(touched))
             merged = latest_per_key(stored.unionByName(newest.select(*stored.columns)), self.keys,
                                     order=self._order())
-            (merged.hint("rebalance", self.partition_col).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(self.path))
+            replace_partitions(merged, self.path, self.partition_col)
         finally:
             newest.unpersist()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return read_stored(self.spark, self.path, self.schema) if self.schema else self.spark.read.parquet(self.path)
 
 
 class BatchFolderSink:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.operators import MergeConflict, SchemaDrift, keyed_merge, month_of, prepare_merge
+from stratus.operators import MergeConflict, SchemaDrift, keyed_merge, merge, month_of, prepare_merge
 from stratus.plans import star
 from stratus.plans.incremental import PARTITION, StarTarget, apply_run, try_run
 from tests.compare import assert_same_rows, spark_rows
@@ -142,3 +144,38 @@ def test_day_partitions_rewrite_only_the_run_days(spark):
     assert result.stg["partitions"] == ["2024-03-02", "2024-03-03"]
     full = star.fact_weather(star.stg_weather(raw, dim))
     assert_same_rows(spark_rows(target.read_fact()), spark_rows(full), "day-partitioned fact")
+
+
+def test_merge_stopped_while_replacing_partitions_is_finished(spark, monkeypatch):
+    raw, dim, target = _setup(spark)
+    want = spark_rows(star.stg_weather(raw, dim))
+
+    def stop(_spark, _copy, path, _partition_col):
+        for old in Path(path).glob(f"{PARTITION}=*"):
+            shutil.rmtree(old)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "_overwrite_partitions", stop)
+        with pytest.raises(InterruptedError):
+            apply_run(target, raw, dim, dt.date(2024, 3, 2), dt.date(2024, 3, 3))
+    apply_run(target, raw, dim, dt.date(2024, 3, 3), dt.date(2024, 3, 3))
+    assert_same_rows(spark_rows(target.read_stg()), want, "staging after a stopped merge")
+
+
+def test_empty_stored_target_is_built_from_all_rows(spark):
+    raw, dim, target = _setup(spark)
+    target = StarTarget.fresh(spark, "test-empty")
+    target.create_stg(star.stg_weather(raw, dim).limit(0))
+    target.create_fact(star.fact_weather(star.stg_weather(raw, dim)).limit(0))
+    assert target.high_water_mark("stg_weather") == (None, 0) and target.read_fact().count() == 0
+    apply_run(target, raw, dim, dt.date(2024, 3, 2), dt.date(2024, 3, 2))
+    assert target.read_stg().count() == 5 and target.read_fact().count() == 5
+
+
+def test_merge_into_empty_stored_table(spark):
+    path = StarTarget.fresh(spark, "test-empty-merge").path("t")
+    rows = weather_df(spark, [weather_row("A,X,Y", "2024-01-01", 1)])
+    for delta in (rows.limit(0), rows):
+        keyed_merge(spark, path, delta, star.OBSERVATION_KEY, "month", month_of("datetime"))
+    assert spark.read.parquet(path).count() == 1
