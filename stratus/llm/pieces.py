@@ -6,12 +6,13 @@ scores are its heuristic, and since they are exact it returns segmentations in
 order of score without exploring any that can't be among the best.
 
 No piece has a blank after another character, so the lattice falls apart at the
-blanks: words are searched one by one, and frequent words only once per task.
+blanks: words are searched one by one, and frequent words only once per worker.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from itertools import chain
@@ -36,7 +37,8 @@ class PieceVocabulary:
         usual = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.texts = {i: model.id_to_piece(i).replace("▁", " ") for i in usual}
         self.pieces = {text: (model.get_score(i), (i,)) for i, text in self.texts.items()}
-        self.longest = max(map(len, self.pieces))
+        # With every start of a piece, so that a search can stop where no piece goes on.
+        self.starts = {text[:end]: () for text in self.pieces for end in range(1, len(text))} | self.pieces
         self.byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.byte_values = {i: value for value, i in enumerate(self.byte_ids)}
         self.byte_score = min(score for score, _ in self.pieces.values()) - 10.0
@@ -47,36 +49,69 @@ class PieceVocabulary:
         ended = rf" *[^\W_]+(?=[{''.join(marks)}])|" if marks else ""
         self.words = re.compile(rf"\n|{ended} *[^ \n]+| +")
 
+    def lattice(self, word: str, count: int) -> list[list[tuple[float, int, tuple]]]:
+        """For every place in a word its ``count`` best last pieces: loss of the best way through it, begin, piece."""
+        size, find = len(word), self.starts.get
+        arrivals: list[list] = [[(0.0, 0, None)], *([] for _ in word)]
+        for begin in range(size):
+            # Every edge ends a segmentation of its own, so the best ``count`` use no others than these.
+            edges = arrivals[begin]
+            edges.sort()
+            del edges[count:]
+            loss = edges[0][0]
+            for end in range(begin + 1, size + 1):
+                piece = find(word[begin:end])
+                if piece:
+                    arrivals[end].append((loss - piece[0], begin, piece))
+                elif end == begin + 1:
+                    data = word[begin].encode("utf-8", "surrogatepass")
+                    piece_bytes = tuple([self.byte_ids[value] for value in data])
+                    arrivals[end].append((loss - self.byte_score, begin, (self.byte_score, piece_bytes)))
+                if piece is None:
+                    break
+        arrivals[size].sort()
+        del arrivals[size][count:]
+        return arrivals
+
+    def best(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """Score and pieces of the best segmentation, and what the second best loses.
+
+        The second best leaves the best one at a single place, where it takes the second best last piece.
+        """
+        arrivals = self.lattice(word, 2)
+        end, pieces, gap = len(word), [], math.inf
+        while end:
+            edges = arrivals[end]
+            loss, begin, (_, piece) = edges[0]
+            if len(edges) > 1 and edges[1][0] - loss < gap:
+                gap = edges[1][0] - loss
+            pieces.append(piece)
+            end = begin
+        pieces.reverse()
+        return -arrivals[-1][0][0], tuple(chain.from_iterable(pieces)), gap
+
     def segment(self, word: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best segmentations of a word with their scores, best first."""
-        size, find, longest = len(word), self.pieces.get, self.longest
-        best, arrivals = [0.0], [[]]
-        for end in range(1, size + 1):
-            edges = [(begin, piece) for begin in range(end - longest if end > longest else 0, end)
-                     if (piece := find(word[begin:end]))]
-            if not edges or edges[-1][0] != end - 1:
-                data = word[end - 1].encode("utf-8", "surrogatepass")
-                edges.append((end - 1, (self.byte_score, tuple(self.byte_ids[value] for value in data))))
-            best.append(max([best[begin] + piece[0] for begin, piece in edges]))
-            arrivals.append(edges)
+        size, arrivals = len(word), self.lattice(word, count)
         # Of equal totals the one nearest to the start goes first, so ties don't widen the search.
-        found, frontier, order = [], [(-best[size], size, 0, 0.0, ())], 0
+        found, frontier, order = [], [(arrivals[size][0][0], size, 0, 0.0, ())], 0
         while frontier and len(found) < count:
             total, end, _, done, tail = heapq.heappop(frontier)
             if end == 0:
                 found.append((-total, tail))
                 continue
-            for begin, (score, piece) in arrivals[end]:
+            for loss, begin, (score, piece) in arrivals[end]:
                 order += 1
-                heapq.heappush(frontier, (-(best[begin] + score + done), begin, order, score + done, piece + tail))
+                heapq.heappush(frontier, (loss - done, begin, order, score + done, piece + tail))
         return found
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation."""
-        texts, parts = self.texts, []
-        pending = bytearray()
-        for piece in ids:
-            text = texts.get(piece)
+        texts = list(map(self.texts.get, ids))
+        if None not in texts:
+            return "".join(texts)[1:]
+        parts, pending = [], bytearray()
+        for piece, text in zip(ids, texts):
             if text is None:
                 pending.append(self.byte_values[piece])
                 continue
@@ -89,38 +124,39 @@ class PieceVocabulary:
 
 
 class Encoder(dict):
-    """Segmentations by word, each searched when first needed."""
+    """The best segmentation of every word, found when first needed, with its score and the loss of the second best."""
 
     def __init__(self, vocabulary: PieceVocabulary, count: int):
         super().__init__()
         self.vocabulary, self.count = vocabulary, count
 
-    def __missing__(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+    def __missing__(self, word: str) -> tuple[float, tuple[int, ...], float]:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        self[word] = found = self.vocabulary.segment(word, self.count)
+        self[word] = found = self.vocabulary.best(word)
         return found
 
     def encode(self, text: str) -> list[tuple[float, list[int]]]:
         """The best segmentations of a whole text with their scores, best first."""
         if not text:
             return [(0.0, [])]
-        words = [self[word] for word in self.vocabulary.words.findall(" " + text)]
-        top = sum([word[0][0] for word in words])
-        # Only the words that lose least by their second choice can differ in the next best segmentations.
-        gaps = ((word[0][0] - word[1][0], place) for place, word in enumerate(words) if len(word) > 1)
+        words = self.vocabulary.words.findall(" " + text)
+        scores, usual, gaps = zip(*map(self.__getitem__, words))
+        usual, others = list(usual), {}
+        # Only the words that lose least by their second choice can differ in the next best segmentations,
+        # so only these are searched for more than their best one.
         choices: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, place in heapq.nsmallest(self.count - 1, gaps):
-            first = words[place][0][0]
+        for place in heapq.nsmallest(self.count - 1, range(len(words)), key=gaps.__getitem__):
+            others[place] = self.vocabulary.segment(words[place], self.count)
+            best, usual[place] = others[place][0]
             choices = heapq.nsmallest(self.count, [
-                (loss + first - score, changes + ((place, rank),) if rank else changes)
-                for loss, changes in choices for rank, (score, _) in enumerate(words[place])])
-        usual = [word[0][1] for word in words]
-        found = []
+                (loss + best - score, changes + ((place, rank),) if rank else changes)
+                for loss, changes in choices for rank, (score, _) in enumerate(others[place])])
+        top, found = sum(scores), []
         for loss, changes in choices:
             chosen = usual.copy() if changes else usual
             for place, rank in changes:
-                chosen[place] = words[place][rank][1]
+                chosen[place] = others[place][rank][1]
             found.append((top - loss, list(chain.from_iterable(chosen))))
         return found
 
@@ -137,16 +173,14 @@ def encode_documents(documents: DataFrame, text: str = "text", count: int = 2,
     read once, by the driver; it defaults to the one in ``TOKENIZER_DIR``.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    shared = documents.sparkSession.sparkContext.broadcast(PieceVocabulary(path))
-    encoders: list[Encoder] = []
+    # A Python worker keeps what it has read of a broadcast, so its later tasks find the words of earlier ones.
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(PieceVocabulary(path), count))
 
     def encode(batch: pa.RecordBatch) -> list:
-        if not encoders:
-            encoders.append(Encoder(shared.value, count))
-        rows = []
+        encoder, rows = shared.value, []
         for value in texts_of(field_of(batch, text)):
-            (score, pieces), *others = encoders[0].encode(value.decode("utf-8", "replace"))
-            rows.append((pieces, score, [ids for _, ids in others], [s for s, _ in others], shared.value.decode(pieces)))
+            (score, pieces), *others = encoder.encode(value.decode("utf-8", "replace"))
+            rows.append((pieces, score, [ids for _, ids in others], [s for s, _ in others], encoder.vocabulary.decode(pieces)))
         return [list(values) for values in zip(*rows)] if rows else [[]] * 5
 
     ids = ArrayType(IntegerType())
