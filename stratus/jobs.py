@@ -450,8 +450,9 @@ def fetch_weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorded = stored.select("run_id", "address", F.col("status_code").alias("recorded_status"),
                              F.col("body").alias("recorded_body"))
     with_recording = requests.join(recorded, on=["run_id", "address"], how="left")
-    fetched = api.fetch_responses(with_recording, api.RecordedTransport(),
-                                  spark.sparkContext.defaultParallelism)
+    # Stored before anything reads them, so that every request is sent once.
+    fetched = materialize(spark, api.fetch_responses(with_recording, api.RecordedTransport(),
+                                                     spark.sparkContext.defaultParallelism), "responses")
     status = api.run_status(fetched).select("run_id", "batch_ok")
     return fetched.join(status, on="run_id", how="left")
 

@@ -9,6 +9,8 @@ Flow::
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,13 +145,14 @@ def extract_and_land(spark: SparkSession, locations: DataFrame, runs: DataFrame,
     The fetched responses are written once before anything reads them, so the
     weather and station datasets come from the same bodies and no request is
     sent twice. A run with any non-200 response lands nothing; the summary
-    says which runs landed.
+    says which runs landed. Every call lands only what it fetched itself, so a
+    failed run can be tried again, and a repeated run replaces its own batch.
     """
     requests = build_requests(locations, runs)
     fetched = api.fetch_responses(requests, transport, partitions)
-    stored_path = f"{landing_root}/_responses"
+    stored_path = f"{landing_root}/_responses/call={uuid.uuid4().hex}"
     (fetched.withColumn("response_id", F.xxhash64("run_id", "address", "request_path", "requested_at"))
-     .write.mode("append").parquet(stored_path))
+     .write.parquet(stored_path))
     responses = spark.read.parquet(stored_path).select(*schemas.names(schemas.WEATHER_RESPONSES_FIELDS))
     return land_runs(spark, responses, runs, landing_root, "json")
 

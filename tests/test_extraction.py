@@ -49,3 +49,29 @@ def test_requests_skip_incomplete_seed_rows(spark):
     rows = extraction.build_requests(locations, runs).collect()
     assert len(rows) == 2
     assert rows[0]["request_path"] == "timeline/S%C3%A3o%20Paulo%2CSP%2CBrasil/2024-01-05/2024-01-05"
+
+
+class RecoveringTransport(FakeTransport):
+    """Answers what ``FakeTransport`` refuses, as on a later try."""
+
+    def __call__(self, request):
+        return super().__call__({**request, "run_id": 0})
+
+
+def test_failed_repeated_and_new_runs_land_once(spark):
+    locations = spark.createDataFrame([("São Paulo", "SP", "Brasil"), ("Manaus", "AM", "Brasil")],
+                                      "city STRING, state STRING, country STRING")
+    first, second = [spark.createDataFrame([(number, dt.datetime(2024, 3, day, tzinfo=dt.timezone.utc), "scheduled",
+                                             None, None)], RUNS) for number, day in ((1, 4), (2, 11))]
+    root = new_work_dir(spark, "test-extract-again")
+
+    def landed_after(runs, transport):
+        summary = extraction.extract_and_land(spark, locations, runs, transport, root, 2).collect()
+        rows = landing.read_batches(spark, root, landing.WEATHER).collect()
+        return [(row["run_id"], row["landed"]) for row in summary], sorted(str(row["datetime"]) for row in rows)
+
+    old, new = ["2024-03-01"] * 2, ["2024-03-08"] * 2
+    assert landed_after(first, FakeTransport()) == ([(1, True)], old)
+    assert landed_after(first, FakeTransport()) == ([(1, True)], old)
+    assert landed_after(second, FakeTransport()) == ([(2, False)], old)
+    assert landed_after(second, RecoveringTransport()) == ([(2, True)], old + new)
