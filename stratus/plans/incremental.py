@@ -15,7 +15,8 @@ the newest-per-key step; this is safe because the day is part of the key, and
 it lets the scan skip everything outside the window. Staging merges on
 (measurement_date, city_name), the fact on its hashed id. Both targets are
 partitioned by month (or day), and both merges are validated before either is written,
-so a run either changes both tables or neither.
+so a refused run changes neither. A run that stops in between is completed by
+running it again.
 """
 
 from __future__ import annotations
