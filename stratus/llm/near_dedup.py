@@ -8,10 +8,12 @@ in sparse ones three hashes are enough. Candidates are confirmed on the full set
 
 Documents with equal sets are one node from the start. Links are confirmed in
 three steps, and only between nodes that aren't connected yet: the likeliest
-partners of each node, the remaining neighbours, and then the hub of each
-neighbouring group, its member with the most links. The last step joins copies
-that resemble their original but not each other. No step compares all members
-of a group, and orders are cut by range, so large groups spread over many tasks.
+partners of each node in the first trees, its neighbours in all trees, and
+then the hubs of each neighbouring group, its members with the most links. The last
+step joins copies that resemble their original but not each other. The members of
+a large group are mostly connected after the first step, so the whole forest
+spends no pairs on them. No step compares all members of a group, and orders are
+cut by range, so large groups spread over many tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from stratus.llm.words import mix, split_words, window_hashes
 SHINGLE = 5
 SIMILARITY_PERCENT = 75
 TREES = 24
+FIRST_TREES = 12
+HUBS = 4
 LEVELS = 4
 NEIGHBOURS = 2
 
@@ -53,8 +57,8 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (smallest & np.uint32(0xFFFF)).astype(np.uint16)
 
 
-def describe(rows: DataFrame, text: str, signed: bool) -> DataFrame:
-    """Add the size of each document's set, its ``node`` (a hash of the set) and, if ``signed``, its signature."""
+def describe(rows: DataFrame, text: str) -> DataFrame:
+    """Add the size of each document's set, its ``node`` (a hash of the set) and its signature."""
     def compute(batch: pa.RecordBatch) -> list:
         sizes, nodes, signatures = [], [], []
         for value in texts_of(field_of(batch, text)):
@@ -62,37 +66,40 @@ def describe(rows: DataFrame, text: str, signed: bool) -> DataFrame:
             sizes.append(len(hashes))
             nodes.append(int(mix(mix(hashes).sum(keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0])
                          if len(hashes) else None)
-            signatures.append(signature(hashes).tobytes() if signed and len(hashes) else None)
+            signatures.append(signature(hashes).tobytes() if len(hashes) else None)
         return [sizes, nodes, signatures]
 
     return add_columns(rows, StructType([column("n_shingles", LongType()), column("node", LongType()),
                                          column("signature", BinaryType())]), compute)
 
 
-def forest_neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that are neighbours in one of the sorted orders and share at least three min-hashes.
+def forest_neighbours(nodes: DataFrame, trees: int = TREES) -> DataFrame:
+    """Pairs of nodes of different groups that are neighbours in one of the first ``trees`` sorted orders.
+
+    Neighbours share at least three min-hashes. ``nodes`` has ``node``, ``group`` and ``signature``.
 
     A cut between two tasks can hide a pair of neighbours in one order; a similar
     pair has the other orders to meet in.
     """
     def label(batch: pa.RecordBatch) -> list:
         hashes = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=">u2")
-        return [hashes.view(">i8").astype(np.int64).reshape(-1, TREES).tolist()]
+        return [hashes.view(">i8").astype(np.int64).reshape(-1, TREES)[:, :trees].tolist()]
 
     labels = add_columns(nodes, StructType([column("labels", ArrayType(LongType()))]), label)
-    placed = labels.select("node", F.posexplode("labels").alias("tree", "label"))
+    placed = labels.select("node", "group", F.posexplode("labels").alias("tree", "label"))
     spread = F.xxhash64("node", "tree")
     ordered = (placed.repartitionByRange("tree", "label", spread)
                .sortWithinPartitions("tree", "label", spread))
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = [np.empty(0, dtype=np.int64)] * 3
+        before = [np.empty(0, dtype=np.int64)] * 4
         for batch in batches:
             before = [np.concatenate([old, batch.column(name).to_numpy()])
-                      for old, name in zip(before, ("node", "tree", "label"))]
-            node, tree, value = before
+                      for old, name in zip(before, ("node", "group", "tree", "label"))]
+            node, group, tree, value = before
             for step in range(1, NEIGHBOURS + 1):
-                near = (tree[step:] == tree[:-step]) & ((value[step:] ^ value[:-step]).view(np.uint64) < 2**16)
+                near = ((tree[step:] == tree[:-step]) & (group[step:] != group[:-step])
+                        & ((value[step:] ^ value[:-step]).view(np.uint64) < 2**16))
                 left, right = node[:-step][near], node[step:][near]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)),
                                                   pa.array(np.maximum(left, right))], names=["a", "b"])
@@ -187,34 +194,45 @@ def find_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str =
     dropped together. A row without an id is kept only if its whole group has none.
     """
     rows = as_documents(documents)
-    described = saved(describe(rows, text, signed=True).select(
+    described = saved(describe(rows, text).select(
         F.xxhash64("document").alias("key"), F.col(f"document.`{doc_id}`").alias("id"), "n_shingles", "node", "signature"))
-    nodes = saved(described.where("node IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature")))
-    neighbours = saved(forest_neighbours(nodes))
-    pairs = saved(likely(neighbours, nodes))
-    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    whole = describe(rows, text, signed=False).select("node", F.col(f"document.`{text}`").alias("text"))
-    texts = saved(whole.join(members, "node").groupBy("node").agg(F.min("text").alias("text")))
-    groups = saved(texts.select("node", F.col("node").alias("group")))
-
+    nodes = saved(described.where("node IS NOT NULL").groupBy("node").agg(
+        F.first("signature").alias("signature"), F.min("key").alias("key")))
+
+    def texts_in(pairs: DataFrame) -> DataFrame:
+        """One text for each node of the pairs."""
+        members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        keys = nodes.select("node", "key").join(members, "node")
+        return (rows.select(F.xxhash64("document").alias("key"), F.col(f"document.`{text}`").alias("text"))
+                .join(keys, "key").groupBy("node").agg(F.min("text").alias("text")))
+
+    alone = F.col("node").alias("group")
+    pairs = saved(likely(forest_neighbours(nodes.select("node", alone, "signature"), FIRST_TREES), nodes))
+    texts = saved(texts_in(pairs))
     both = pairs.select("a", "b", "agreement", F.explode(F.array("a", "b")).alias("node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "a", "b"))
     closest = saved(both.withColumn("rank", rank).where("rank <= 2").select("a", "b").distinct())
     links = saved(confirm(closest, texts, percent))
-    groups = merge_groups(groups, links)
-
-    rest = saved(_apart(pairs.join(closest, ["a", "b"], "left_anti"), groups).select("a", "b"))
-    more = saved(confirm(rest, texts, percent))
+    groups = merge_groups(saved(texts.select("node", alone)), links)
+
+    placed = nodes.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), "signature")
+    neighbours = saved(forest_neighbours(placed))
+    pairs = saved(likely(neighbours, nodes).join(closest, ["a", "b"], "left_anti"))
+    added = saved(texts_in(pairs).join(groups, "node", "left_anti"))
+    texts = texts.unionByName(added)
+    more = saved(confirm(pairs, texts, percent))
     links = links.unionByName(more)
-    groups = merge_groups(groups, more)
+    groups = merge_groups(saved(groups.unionByName(added.select("node", alone))), more)
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    hubs = degrees.join(groups, "node").groupBy("group").agg(F.max_by("node", F.struct("count", "node")).alias("hub"))
+    by_links = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "node"))
+    hubs = (degrees.join(groups, "node").withColumn("rank", by_links).where(F.col("rank") <= HUBS)
+            .select("group", F.col("node").alias("hub")))
     apart = _apart(neighbours, groups)
     towards = (apart.select(F.col("a").alias("node"), F.col("group_b").alias("group"))
                .unionByName(apart.select(F.col("b").alias("node"), F.col("group_a").alias("group"))).distinct()
                .join(hubs, "group").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-    untried = towards.distinct().join(pairs, ["a", "b"], "left_anti")
+    untried = towards.distinct().join(pairs.select("a", "b").unionByName(closest), ["a", "b"], "left_anti")
     groups = merge_groups(groups, saved(confirm(likely(untried, nodes), texts, percent)))
 
     named = described.join(groups, "node", "left").select(
