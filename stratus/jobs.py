@@ -33,6 +33,9 @@ from stratus.sources.responses import (
 from stratus.sources.tables import read_table
 
 
+CITY_ATTRIBUTES = ["latitude", "longitude", "tzoffset"]
+
+
 class StarBuild:
     """The lazy full build of the star schema from a tables folder."""
 
@@ -53,7 +56,7 @@ class StarBuild:
 
     @property
     def dim_cities(self) -> DataFrame:
-        return star.dim_cities(self.locations, self.stg_weather)
+        return star.dim_cities(self.locations, star.stage_measures(self.raw_weather, CITY_ATTRIBUTES))
 
     def stored(self) -> "StoredStar":
         """Write the star tables once and return readers of the stored copies."""
@@ -136,11 +139,13 @@ def dim_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_weather_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per address, the most recent staged day and the known stations that supplied it."""
-    return reports.latest_weather_per_city(StarBuild(spark, tables_dir).stg_weather)
+    b = StarBuild(spark, tables_dir)
+    return reports.latest_weather_per_city(star.stage_latest_days(
+        b.raw_weather, ["tempmax", "tempmin", "precip", "conditions"], b.dim_stations))
 
 
 def distinct_city_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.distinct_city_coordinates(StarBuild(spark, tables_dir).stg_weather)
+    return star.distinct_city_coordinates(star.stage_measures(_raw(spark, tables_dir), CITY_ATTRIBUTES))
 
 
 # ---------------------------------------------------------------- column functions over raw data
@@ -234,28 +239,31 @@ def station_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- fact analytics
 
 def station_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.station_reference_counts(StarBuild(spark, tables_dir).fact)
+    b = StarBuild(spark, tables_dir)
+    return reports.station_reference_counts(star.fact_weather(star.stage_measures(b.raw_weather, [], b.dim_stations)))
 
 
 def daily_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = StarBuild(spark, tables_dir)
-    return reports.daily_city_counts(b.raw_weather, b.fact)
+    raw = _raw(spark, tables_dir)
+    return reports.daily_city_counts(raw, star.fact_weather(star.stage_measures(raw, [])))
 
 
 def monthly_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_city_summary(StarBuild(spark, tables_dir).stg_weather)
+    return reports.monthly_city_summary(star.stage_measures(
+        _raw(spark, tables_dir), ["temp", "tempmin", "tempmax", "precip", "snow"]))
 
 
 def hottest_days_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hottest_days(StarBuild(spark, tables_dir).stg_weather, 3)
+    return reports.hottest_days(star.stage_measures(_raw(spark, tables_dir), ["tempmax"]), 3)
 
 
 def condition_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.condition_frequencies(StarBuild(spark, tables_dir).fact)
+    return reports.condition_frequencies(star.fact_weather(star.stage_measures(_raw(spark, tables_dir), ["conditions"])))
 
 
 def precipitation_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.precipitation_type_counts(StarBuild(spark, tables_dir).fact)
+    return reports.precipitation_type_counts(star.fact_weather(star.stage_measures(
+        _raw(spark, tables_dir), ["precip", "preciptype"])))
 
 
 # ---------------------------------------------------------------- data checks

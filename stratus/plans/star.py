@@ -26,6 +26,7 @@ from stratus.functions import (
     whole_hour_offset,
 )
 from stratus.operators import latest_per_key, validate_references
+from stratus.operators.latest import version_order
 
 OBSERVATION_KEY = ["address", "datetime"]
 STATION_KEY = ["id", "datetime"]
@@ -103,6 +104,37 @@ def stg_weather(raw_weather: DataFrame, dim: DataFrame) -> DataFrame:
     return stage_observations(latest_observations(raw_weather), dim)
 
 
+def _narrow(raw_weather: DataFrame, measures: list[str]) -> DataFrame:
+    """The key, the extraction time and ``measures`` of raw observations."""
+    return raw_weather.select(*dict.fromkeys([*OBSERVATION_KEY, "extraction_date", *measures]))
+
+
+def _project_narrow(rows: DataFrame) -> DataFrame:
+    """The staged columns of rows that lack some raw columns; what comes from those is NULL or empty."""
+    absent = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schemas.RAW_WEATHER_FIELDS
+              if name not in rows.columns]
+    return project_observations(rows.selectExpr("*", *absent))
+
+
+def stage_measures(raw_weather: DataFrame, measures: list[str], dim: DataFrame | None = None) -> DataFrame:
+    """Staged newest observations for reports that use only the raw columns ``measures``.
+
+    The scan reads no other columns. Station lists are there, and validated, only
+    if ``dim`` is given.
+    """
+    latest = latest_observations(_narrow(raw_weather, measures + (["stations"] if dim is not None else [])))
+    if dim is not None:
+        latest = validate_references(latest, OBSERVATION_KEY, "stations", dim, "station_id")
+    return _project_narrow(latest)
+
+
+def stage_latest_days(raw_weather: DataFrame, measures: list[str], dim: DataFrame) -> DataFrame:
+    """The newest day of every address, staged; only these rows have their station lists validated."""
+    rows = _narrow(raw_weather, [*measures, "stations"])
+    newest = latest_per_key(rows, ["address"], order=[F.col("datetime").desc(), *version_order(rows, "extraction_date")])
+    return _project_narrow(validate_references(newest, OBSERVATION_KEY, "stations", dim, "station_id"))
+
+
 def fact_weather(stg: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Daily fact (30 columns): hashed id, measures, moon-phase label, lists, city name."""
     computed = {"fact_weather_measurement_id": measurement_id("measurement_date", "city_name"),

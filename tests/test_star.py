@@ -7,7 +7,9 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from stratus.plans import star
+from stratus import jobs
+from stratus.plans import reports, star
+from tests.conftest import tables_dir
 from tests.rows import (
 
     SAO_PAULO,
@@ -115,3 +117,19 @@ def test_city_with_two_offsets_gives_two_dimension_rows(spark):
     assert cities.where(F.col("city") == "São Paulo").count() == 2
     assert cities.where(F.col("city") == "Manaus").first()["latitude"] is None
 
+
+
+def test_reports_read_only_their_columns(spark):
+    hottest = jobs.hottest_days_top_k(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert "Generate explode" not in hottest.toString()
+    scan = jobs.hottest_days_top_k(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    read = scan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {field.split(":")[0] for field in read.split(",")} == {"address", "datetime", "extraction_date", "tempmax"}
+
+
+def test_latest_days_equal_those_of_full_staging(spark):
+    dim = star.dim_stations(star.stg_stations(golden_stations(spark)))
+    full = reports.latest_weather_per_city(star.stg_weather(golden_weather(spark), dim))
+    narrow = reports.latest_weather_per_city(star.stage_latest_days(
+        golden_weather(spark), ["tempmax", "tempmin", "precip", "conditions"], dim))
+    assert sorted(map(str, narrow.collect())) == sorted(map(str, full.collect())) and full.count() == 2
