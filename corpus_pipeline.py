@@ -42,9 +42,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item or are a whole shorter item."""
     found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where("NOT contaminated").select("document.*")
+    return found.where("NOT leaks").select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,9 +70,12 @@ class ItemIndex:
         starts = (anchors[:, None] - np.arange(self.window - self.gram + 1)).ravel()
         return np.unique(starts[(starts >= 0) & (starts <= len(words) - self.window)])
 
-    def match(self, words: np.ndarray) -> tuple[np.ndarray, set[int]]:
-        """Which words of a document are hit, and the numbers of the items found in it."""
-        edges, items = np.zeros(len(words) + 1, dtype=np.int64), set()
+    def match(self, words: np.ndarray) -> tuple[np.ndarray, set[int], bool]:
+        """Which words of a document are hit, the numbers of the items found in it, and whether it leaks one.
+
+        A full-length window is a leak, and so is a short item that is the whole document.
+        """
+        edges, items, leaks = np.zeros(len(words) + 1, dtype=np.int64), set(), False
         for length, (known, owners) in self.windows.items():
             if len(words) < length:
                 continue
@@ -83,12 +86,13 @@ class ItemIndex:
                 hashes = window_hashes(words, length)
                 starts = np.arange(len(hashes))
             hit = _found(known, hashes)
+            leaks |= bool(hit.any()) and length in (self.window, len(words))
             np.add.at(edges, starts[hit], 1)
             np.add.at(edges, starts[hit] + length, -1)
             for value in np.unique(hashes[hit]):
                 first, end = np.searchsorted(known, value), np.searchsorted(known, value, side="right")
                 items.update(owners[first:end].tolist())
-        return np.cumsum(edges[:-1]) > 0, items
+        return np.cumsum(edges[:-1]) > 0, items, leaks
 
 
 def _found(known: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -118,36 +122,41 @@ def find_contamination(documents: DataFrame, items: DataFrame, text: str = "text
 
     Returns the document (a struct), ``n_words``, ``spans`` (first word and end
     of each hit stretch), ``items`` (ids of the items found, as sorted distinct
-    strings) and ``contaminated``. Words are runs of letters, digits and
+    strings), ``leaks`` and ``contaminated``. Words are runs of letters, digits and
     characters beyond ASCII, with A-Z lower-cased. An item with fewer words than
-    ``window`` is one window of its own length. Null and empty texts have no
+    ``window`` is one window of its own length. Everyday texts can hold such an item
+    by chance, so ``leaks`` is true only for documents that share ``window``
+    consecutive words with one item or consist of exactly one short item. Null and empty texts have no
     words: such documents are clean, such items match nothing. An item without
     an id still marks words but is not listed. Repeated rows are judged alike,
     and empty tables give empty or clean results.
     """
     spans = ArrayType(ArrayType(IntegerType()))
-    marks = StructType([column("n_words", LongType()), column("spans", spans), column("items", ArrayType(StringType()))])
+    marks = StructType([column("n_words", LongType()), column("spans", spans), column("items", ArrayType(StringType())),
+                        column("leaks", BooleanType())])
     marked = None
     context = documents.sparkSession.sparkContext
     for number, index in enumerate(item_blocks(items, item_id, item_text, window, max_block_words)):
         shared = context.broadcast(index)
 
         def mark(batch: pa.RecordBatch, shared=shared, first=marked is None) -> list:
-            counts, stretches, found = [], [], []
-            known = None if first else (batch.column("spans").to_pylist(), batch.column("items").to_pylist())
+            counts, stretches, found, leaking = [], [], [], []
+            known = None if first else [batch.column(name).to_pylist() for name in ("spans", "items", "leaks")]
             for row, value in enumerate(texts_of(field_of(batch, text))):
                 words = split_words(value, PUNCTUATION, lower=True)[0]
-                hit, numbers = shared.value.match(words)
+                hit, numbers, leaks = shared.value.match(words)
                 names = {shared.value.names[n] for n in numbers} - {None}
                 if known:
                     names.update(known[1][row])
+                    leaks |= known[2][row]
                     for begin, end in known[0][row]:
                         hit[begin:end] = True
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
                 counts.append(len(words))
                 stretches.append(edges.reshape(-1, 2).tolist())
                 found.append(sorted(names))
-            return [counts, stretches, found]
+                leaking.append(leaks)
+            return [counts, stretches, found, leaking]
 
         if marked is None:
             marked = add_columns(as_documents(documents), marks, mark)

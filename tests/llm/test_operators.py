@@ -95,6 +95,16 @@ def test_contamination_covers_every_shared_window_in_blocks(spark, texts):
     assert results[0][7] == ([], [], False)
 
 
+def test_short_benchmark_items_drop_only_documents_equal_to_them(spark, tmp_path):
+    # Made-up benchmark items and documents.
+    long = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "yes"), (2, "New York"), (3, long)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, ["yes, we went to New York", "new york!", "yes " * 12, f"so {long}", "New York New York", None])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {row.doc_id for row in kept.collect()} == {0, 2, 4, 5}
+
+
 def test_lines_keep_their_first_occurrence(spark):
     found = line_dedup.remove_repeated_lines(table(spark, ["a\nb\nc\nd", "x\n a\nb \nc\ny", "a\nb", None, "", "\n\n\n\n"]))
     assert [row[0] for row in found.orderBy("document.doc_id").select("kept_text").collect()] == [
