@@ -7,13 +7,16 @@ the longest common prefix: in crowded regions that reaches deep into the label,
 in sparse ones three hashes are enough. Candidates are confirmed on the full sets.
 
 Documents with equal sets are one node from the start. Links are confirmed in
-three steps, and only between nodes that aren't connected yet: the likeliest
-partners of each node in the first trees, its neighbours in all trees, and
-then the hubs of each neighbouring group, its members with the most links. The last
-step joins copies that resemble their original but not each other. The members of
-a large group are mostly connected after the first step, so the whole forest
-spends no pairs on them. No step compares all members of a group, and orders are
-cut by range, so large groups spread over many tasks.
+four steps, and only between nodes that aren't connected yet: the likeliest
+partners of each node in the first trees, its neighbours in all trees, the hubs
+of each neighbouring group (its members with the most links), and last every pair
+that shares three hashes in a tree. The third step joins copies that resemble their
+original but not each other, and is repeated as long as it finds links, because each
+copy that joins a group leads its own neighbours to the hubs. These steps connect
+large groups with few comparisons; the last one leaves no pair out, whatever the
+number of documents with equal labels, and costs little because members of
+one group are not compared. Orders are cut by range and crowded labels are salted, so
+large groups spread over many tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ FIRST_TREES = 12
 HUBS = 4
 LEVELS = 4
 NEIGHBOURS = 2
+# Nodes of one crowded label that a task compares with the others.
+SALT_SIZE = 500
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**32, (2, TREES * LEVELS), dtype=np.uint32) | np.uint32(1)
 # Share of equal min-hashes below which a pair has less than one chance in 10,000 to be similar enough.
@@ -73,6 +78,16 @@ def describe(rows: DataFrame, text: str) -> DataFrame:
                                          column("signature", BinaryType())]), compute)
 
 
+def in_trees(nodes: DataFrame, trees: int = TREES) -> DataFrame:
+    """The ``label`` of each node (``node``, ``group``, ``signature``) in each of the first ``trees`` trees."""
+    def label(batch: pa.RecordBatch) -> list:
+        hashes = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=">u2")
+        return [hashes.view(">i8").astype(np.int64).reshape(-1, TREES)[:, :trees].tolist()]
+
+    labels = add_columns(nodes, StructType([column("labels", ArrayType(LongType()))]), label)
+    return labels.select("node", "group", F.posexplode("labels").alias("tree", "label"))
+
+
 def forest_neighbours(nodes: DataFrame, trees: int = TREES) -> DataFrame:
     """Pairs of nodes of different groups that are neighbours in one of the first ``trees`` sorted orders.
 
@@ -81,12 +96,7 @@ def forest_neighbours(nodes: DataFrame, trees: int = TREES) -> DataFrame:
     A cut between two tasks can hide a pair of neighbours in one order; a similar
     pair has the other orders to meet in.
     """
-    def label(batch: pa.RecordBatch) -> list:
-        hashes = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=">u2")
-        return [hashes.view(">i8").astype(np.int64).reshape(-1, TREES)[:, :trees].tolist()]
-
-    labels = add_columns(nodes, StructType([column("labels", ArrayType(LongType()))]), label)
-    placed = labels.select("node", "group", F.posexplode("labels").alias("tree", "label"))
+    placed = in_trees(nodes, trees)
     spread = F.xxhash64("node", "tree")
     ordered = (placed.repartitionByRange("tree", "label", spread)
                .sortWithinPartitions("tree", "label", spread))
@@ -108,6 +118,26 @@ def forest_neighbours(nodes: DataFrame, trees: int = TREES) -> DataFrame:
     return ordered.mapInArrow(pair_up, "a long, b long").distinct()
 
 
+def remaining_pairs(nodes: DataFrame) -> DataFrame:
+    """All pairs of nodes of different groups that share at least three min-hashes in one of the trees.
+
+    Within a label, the nodes outside its largest group meet all others, so a large
+    group costs as many pairs as it has members for each node outside it.
+    """
+    placed = in_trees(nodes).select("node", "group", F.xxhash64("tree", F.shiftright("label", 16)).alias("place"))
+    sizes = placed.groupBy("place", "group").count()
+    mixed = saved(sizes.groupBy("place").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"),
+        F.ceil(F.sum("count") / SALT_SIZE).cast("int").alias("salts")).where("groups > 1").drop("groups"))
+    members = saved(placed.join(mixed, "place"))
+    others = members.select("place", F.pmod(F.xxhash64("node"), "salts").cast("int").alias("salt"),
+                            F.col("node").alias("other"), F.col("group").alias("other_group"))
+    outside = members.where("group != largest").select(
+        "place", "node", "group", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    return (outside.join(others, ["place", "salt"]).where("group != other_group")
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
+
 def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Keep the pairs whose signatures agree enough, with their ``agreement``."""
     joined = (pairs.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("left")), "a")
@@ -199,41 +229,51 @@ def find_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str =
     nodes = saved(described.where("node IS NOT NULL").groupBy("node").agg(
         F.first("signature").alias("signature"), F.min("key").alias("key")))
 
-    def texts_in(pairs: DataFrame) -> DataFrame:
-        """One text for each node of the pairs."""
+    def with_texts(texts: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """``texts`` and one text for each further node of the pairs."""
         members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        if texts is not None:
+            members = saved(members.join(texts.select("node"), "node", "left_anti"))
+            if members.isEmpty():
+                return texts
         keys = nodes.select("node", "key").join(members, "node")
-        return (rows.select(F.xxhash64("document").alias("key"), F.col(f"document.`{text}`").alias("text"))
-                .join(keys, "key").groupBy("node").agg(F.min("text").alias("text")))
+        added = saved(rows.select(F.xxhash64("document").alias("key"), F.col(f"document.`{text}`").alias("text"))
+                      .join(keys, "key").groupBy("node").agg(F.min("text").alias("text")))
+        return added if texts is None else texts.unionByName(added)
+
+    def placed(groups: DataFrame) -> DataFrame:
+        return nodes.select("node", "signature").join(groups, "node")
 
-    alone = F.col("node").alias("group")
-    pairs = saved(likely(forest_neighbours(nodes.select("node", alone, "signature"), FIRST_TREES), nodes))
-    texts = saved(texts_in(pairs))
+    groups = nodes.select("node", F.col("node").alias("group"))
+    pairs = saved(likely(forest_neighbours(placed(groups), FIRST_TREES), nodes))
+    texts = with_texts(None, pairs)
     both = pairs.select("a", "b", "agreement", F.explode(F.array("a", "b")).alias("node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "a", "b"))
-    closest = saved(both.withColumn("rank", rank).where("rank <= 2").select("a", "b").distinct())
-    links = saved(confirm(closest, texts, percent))
-    groups = merge_groups(saved(texts.select("node", alone)), links)
-
-    placed = nodes.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), "signature")
-    neighbours = saved(forest_neighbours(placed))
-    pairs = saved(likely(neighbours, nodes).join(closest, ["a", "b"], "left_anti"))
-    added = saved(texts_in(pairs).join(groups, "node", "left_anti"))
-    texts = texts.unionByName(added)
-    more = saved(confirm(pairs, texts, percent))
-    links = links.unionByName(more)
-    groups = merge_groups(saved(groups.unionByName(added.select("node", alone))), more)
-
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    by_links = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "node"))
-    hubs = (degrees.join(groups, "node").withColumn("rank", by_links).where(F.col("rank") <= HUBS)
-            .select("group", F.col("node").alias("hub")))
-    apart = _apart(neighbours, groups)
-    towards = (apart.select(F.col("a").alias("node"), F.col("group_b").alias("group"))
-               .unionByName(apart.select(F.col("b").alias("node"), F.col("group_a").alias("group"))).distinct()
-               .join(hubs, "group").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-    untried = towards.distinct().join(pairs.select("a", "b").unionByName(closest), ["a", "b"], "left_anti")
-    groups = merge_groups(groups, saved(confirm(likely(untried, nodes), texts, percent)))
+    tried = saved(both.withColumn("rank", rank).where("rank <= 2").select("a", "b").distinct())
+    links = saved(confirm(tried, texts, percent))
+    groups = merge_groups(groups, links)
+
+    neighbours = saved(forest_neighbours(placed(groups)))
+    untried = neighbours
+    while True:
+        pairs = saved(likely(untried.join(tried, ["a", "b"], "left_anti"), nodes).select("a", "b"))
+        texts = with_texts(texts, pairs)
+        found = saved(confirm(pairs, texts, percent))
+        if untried is not neighbours and found.isEmpty():
+            break
+        tried, links, groups = tried.unionByName(pairs), links.unionByName(found), merge_groups(groups, found)
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+        by_links = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "node"))
+        hubs = (degrees.join(groups, "node").withColumn("rank", by_links).where(F.col("rank") <= HUBS)
+                .select("group", F.col("node").alias("hub")))
+        apart = _apart(neighbours, groups)
+        untried = (apart.select(F.col("a").alias("node"), F.col("group_b").alias("group"))
+                   .unionByName(apart.select(F.col("b").alias("node"), F.col("group_a").alias("group"))).distinct()
+                   .join(hubs, "group").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+                   .distinct())
+
+    pairs = saved(likely(remaining_pairs(placed(groups)).join(tried, ["a", "b"], "left_anti"), nodes).select("a", "b"))
+    groups = merge_groups(groups, saved(confirm(pairs, with_texts(texts, pairs), percent)))
 
     named = described.join(groups, "node", "left").select(
         "key", "id", "n_shingles", F.coalesce("group", "node").alias("group"))

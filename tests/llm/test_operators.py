@@ -80,6 +80,14 @@ def test_copies_join_through_their_original(spark):
             assert row.component_id == 0
 
 
+def test_all_pairs_of_a_crowded_label_are_found(spark):
+    # Made-up nodes with one signature: ten are in a group already, all others are alone.
+    signature = near_dedup.signature(np.arange(1, 9, dtype=np.uint64) << np.uint64(40)).tobytes()
+    nodes = spark.createDataFrame([(n, max(n, 9), bytearray(signature)) for n in range(700)],
+                                  "node long, group long, signature binary")
+    assert near_dedup.remaining_pairs(nodes).count() == 700 * 699 // 2 - 10 * 9 // 2
+
+
 def test_contamination_covers_every_shared_window_in_blocks(spark, texts):
     items = spark.createDataFrame([(1, " ".join(texts[3].split()[5:25])), (2, "One, TWO!"), (3, None), (4, ""),
                                    (None, " ".join(texts[4].split()[:12]))], "item_id long, text string")
