@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import (decontamination, fingerprints, language_id, line_dedup, lm_scoring, near_dedup, pieces,
-                         substring_dedup, toxicity, warc)
+from stratus.llm import (collocations, decontamination, embedding_dedup, filter_audit, fingerprints, language_id,
+                         line_dedup, lm_scoring, near_dedup, pieces, substring_dedup, toxicity, warc)
 from stratus.llm.batches import read_table
 from stratus.session import new_work_dir
 
@@ -104,3 +104,22 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("document.doc_id", "score").select(
         "doc_id", F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links and the group of every embedding among those with its label."""
+    found = embedding_dedup.find_similar_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = collocations.top_collocations(collocations.find_collocations(documents))
+    return found.select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase",
+                        "a", "l", "r", "n", "score")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes at every step of all filter orders, for each source."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
