@@ -2,16 +2,15 @@
 
 Texts are cut into pieces at punctuation and line ends, and pieces into words. Running
 sums of word hashes times powers of a base give the fingerprint of any run of words
-by one subtraction, for all runs of a text at once. The corpus is read three times:
+by one subtraction, for all runs of a text at once.
 
-1. count words, 2. count pairs of frequent words, 3. count all runs of up to five words
-whose pairs are frequent, with a pointer to one occurrence of each.
-
-Tasks count their own runs before the shuffle, which carries fingerprints, never texts.
-What was frequent reaches the next reading as a table of ``FILTER_BITS`` bits at most
-(16 MB), whatever the corpus; two fingerprints on one bit only let more runs through, and
-their exact counts decide in the end. Only frequent runs are then read from the text
-their pointer names.
+A phrase can only be frequent if its parts are. So three readings of the corpus count words, pairs
+of frequent words, and triples of frequent pairs, and a fourth one counts all runs of up to
+five words that are left, with a pointer to one occurrence of each. The first three share
+out their counts over 2^30 counters and keep one bit for every 8 of them: a table of 16 MB,
+whatever the corpus. Runs that share a bit with a frequent one are let through, and the exact
+counts of the last reading decide. Only frequent runs are then read from the text
+their pointer names; all else travels as hashes.
 
 Runs with the same fingerprint but different text are told apart by a second hash of their
 words, in the tasks and in the shuffle.
@@ -22,6 +21,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,15 @@ from pyspark.sql import functions as F
 
 from stratus.llm.batches import as_documents, field_of, saved, texts_of
 from stratus.llm.words import mix, split_words
+from stratus.operators import materialize
 
 MIN_COUNT = 100
 MAX_WORDS = 5
 PHRASES_PER_LANGUAGE = 2000
-FILTER_BITS = 1 << 27
+# Counters of the first readings: so many ranges, which tasks add up one at a time, of so many counters each.
+RANGES = 1 << 10
+RANGE_SIZE = 1 << 20
+COUNTERS_PER_BIT = 8
 NO_LANGUAGE = "und"
 
 # Punctuation and line ends, which no phrase spans, and the blanks between words.
@@ -75,21 +80,21 @@ class Runs:
     def _hash(self, sums: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
         return mix((sums[first + length] - sums[first]) * self.inverses[first] + self.seed)
 
-    def pairs(self, words: np.ndarray) -> np.ndarray:
-        """First words of the pairs in one piece whose words are both in the table ``words``."""
-        known = passes(words, self.fingerprints(np.arange(len(self.starts)), 1))
-        return np.flatnonzero(known[:-1] & known[1:] & (self.pieces[:-1] == self.pieces[1:]))
-
-    def phrases(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length, the first words of the runs whose words and pairs are in the tables."""
-        every = np.arange(len(self.starts))
-        yield 1, every[passes(words, self.fingerprints(every, 1))]
-        first = self.pairs(words)
-        first = first[passes(pairs, self.fingerprints(first, 2))]
-        paired = np.zeros(len(self.starts) + MAX_WORDS, dtype=bool)
-        paired[first] = True
-        for length in range(2, MAX_WORDS + 1):
-            first = first[paired[first + length - 2]]
+    def known(self, tables: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, the first words of the runs that are in the table of their length, as are all their parts.
+
+        ``tables`` starts with that of single words; lengths without one only depend on their parts.
+        """
+        first = np.arange(len(self.starts))
+        for length in range(1, MAX_WORDS + 1):
+            if length > 1:
+                marked = np.zeros(len(self.starts) + 1, dtype=bool)
+                marked[first] = True
+                first = first[marked[first + 1]]
+            if length == 2:
+                first = first[self.pieces[first] == self.pieces[first + 1]]
+            if length <= len(tables):
+                first = first[passes(tables[length - 1], self.fingerprints(first, length))]
             yield length, first
 
     def summed(self, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -128,40 +133,56 @@ def chunks(batch: pa.RecordBatch, text: str, language: str) -> Iterator[tuple[st
             begin = end
 
 
-def passes(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    """Whether the bit of each fingerprint is set."""
-    places = fingerprints & np.uint64(8 * len(bits) - 1)
-    return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def counter_of(fingerprints: np.ndarray) -> np.ndarray:
+    """The number of the counter of each fingerprint."""
+    return (fingerprints & np.uint64(RANGES * RANGE_SIZE - 1)).astype(np.uint32)
 
 
-def frequent_bits(counts: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """A table of ``bits`` bits in which those of frequent fingerprints are set."""
-    place = F.col("fingerprint").bitwiseAND(bits - 1) + 1
-    blocks = (counts.groupBy("fingerprint").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-              .groupBy(F.bitmap_bucket_number(place).alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    table = np.zeros(max(bits // 8, 4096), dtype=np.uint8)
-    for row in blocks.toLocalIterator():
-        table[(row["block"] - 1) * 4096:row["block"] * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return table[:bits // 8]
+def passes(table: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """Whether the bit of each fingerprint is set."""
+    places = counter_of(fingerprints) // np.uint32(COUNTERS_PER_BIT)
+    return (table[places >> np.uint32(3)] >> (places & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_runs(documents: DataFrame, text: str, language: str, words, fingerprint_bits: int) -> DataFrame:
-    """Counts of the fingerprints of words, or of pairs of the words in the broadcast table ``words``."""
+def frequent_runs(documents: DataFrame, text: str, language: str, tables: list, min_count: int,
+                  fingerprint_bits: int) -> np.ndarray:
+    """The table of runs that are one word longer than those of the last of the broadcast ``tables``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [np.empty(0, dtype=np.uint32)]
             for _, seed, chunk, _, _ in chunks(batch, text, language):
                 runs = Runs(chunk, seed, fingerprint_bits)
-                first = np.arange(len(runs.starts)) if words is None else runs.pairs(words.value)
-                values, counts = np.unique(runs.fingerprints(first, 1 if words is None else 2), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                                 names=["fingerprint", "count"])
-
-    return documents.mapInArrow(count, "fingerprint long, count long")
-
-
-def count_phrases(documents: DataFrame, text: str, language: str, words, pairs, fingerprint_bits: int) -> DataFrame:
-    """Counts of all runs whose words and pairs are in the broadcast tables, with a pointer to an occurrence.
+                length, first = next(islice(runs.known([table.value for table in tables]), len(tables), None))
+                found.append(counter_of(runs.fingerprints(first, length)))
+            counters, counts = np.unique(np.concatenate(found), return_counts=True)
+            ranges, starts = np.unique(counters // np.uint32(RANGE_SIZE), return_index=True)
+            places, counts = counters % np.uint32(RANGE_SIZE), counts.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ranges.astype(np.int32)),
+                 *[pa.array([part.tobytes() for part in np.split(values, starts[1:])][:len(ranges)], pa.binary())
+                   for values in (places, counts)]], names=["range", "places", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        for number, parts in groupby(rows, key=itemgetter(0)):
+            counters = np.zeros(RANGE_SIZE, dtype=np.uint64)
+            for _, places, counts in parts:
+                counters[np.frombuffer(places, dtype=np.uint32)] += np.frombuffer(counts, dtype=np.uint32)
+            frequent = np.packbits(counters >= min_count).view(f"u{COUNTERS_PER_BIT // 8}") != 0
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()),
+                                              pa.array([np.packbits(frequent, bitorder="little").tobytes()])],
+                                             names=["range", "bits"])
+
+    summed = (documents.mapInArrow(count, "range int, places binary, counts binary").repartition("range")
+              .sortWithinPartitions("range").mapInArrow(add_up, "range int, bits binary"))
+    table = np.zeros((RANGES, RANGE_SIZE // COUNTERS_PER_BIT // 8), dtype=np.uint8)
+    for number, bits in summed.collect():
+        table[number] = np.frombuffer(bits, dtype=np.uint8)
+    return table.reshape(-1)
+
+
+def count_phrases(documents: DataFrame, text: str, language: str, tables: list, fingerprint_bits: int) -> DataFrame:
+    """Counts of all runs that the broadcast tables let through, with a pointer to an occurrence.
 
     The pointer is the ``key`` of a document and the bytes of its text from ``begin`` to ``end``.
     The row of length 0 has the number of all words of a language.
@@ -174,7 +195,7 @@ def count_phrases(documents: DataFrame, text: str, language: str, words, pairs,
             for name, seed, chunk, (rows, offsets), place in chunks(batch, text, language):
                 runs = Runs(chunk, seed, fingerprint_bits)
                 found = [np.array([[0, 0, 0, len(runs.starts), 0, 0, 0]])]
-                for length, first in runs.phrases(words.value, pairs.value):
+                for length, first in runs.known([table.value for table in tables]):
                     values, second, counts, first = runs.summed(first, length)
                     begin, end = place + runs.starts[first], place + runs.ends[first + length - 1]
                     source = np.searchsorted(offsets, begin, side="right") - 1
@@ -191,7 +212,8 @@ def count_phrases(documents: DataFrame, text: str, language: str, words, pairs,
 
 def read_phrases(documents: DataFrame, frequent: DataFrame, text: str) -> DataFrame:
     """The words of frequent runs (``language``, ``length``, ``count``, ``phrase``), read where their pointers say."""
-    wanted = frequent.groupBy("at.key").agg(F.collect_list(F.struct("language", "length", "count", "at")).alias("runs"))
+    wanted = materialize(documents.sparkSession, frequent.groupBy("at.key").agg(
+        F.collect_list(F.struct("language", "length", "count", "at")).alias("runs")), "phrase-pointers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +265,7 @@ def score_phrases(phrases: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def find_collocations(documents: DataFrame, text: str = "text", language: str = "lang", min_count: int = MIN_COUNT,
-                      filter_bits: int = FILTER_BITS, fingerprint_bits: int = 64) -> DataFrame:
+                      fingerprint_bits: int = 64) -> DataFrame:
     """All phrases of two to five words that occur at least ``min_count`` times in a language, with scores.
 
     Words are lower-cased in A-Z, and every occurrence within a piece counts, overlaps
@@ -252,17 +274,20 @@ def find_collocations(documents: DataFrame, text: str = "text", language: str =
     and ``score``, the whole part of 1000 * a * n / (l * r), which is 1000 if the parts meet by
     chance. Of equally weak cuts the first counts. A phrase that only occurs inside
     a longer one is left out. Null and empty texts have no words. Rows that repeat each other all
-    count. ``filter_bits`` and ``fingerprint_bits`` change the work, never the result.
+    count. An empty table has no phrases. Shorter fingerprints change the work, never the result.
     """
-    context = documents.sparkSession.sparkContext
+    spark = documents.sparkSession
     rows = as_documents(documents).withColumn("key", F.xxhash64("document"))
-    words = context.broadcast(frequent_bits(count_runs(rows, text, language, None, fingerprint_bits), min_count, filter_bits))
-    pairs = context.broadcast(frequent_bits(count_runs(rows, text, language, words, fingerprint_bits), min_count, filter_bits))
-    counted = saved(count_phrases(rows, text, language, words, pairs, fingerprint_bits)
+    tables = []
+    for _ in range(3):
+        tables.append(spark.sparkContext.broadcast(
+            frequent_runs(rows, text, language, tables, min_count, fingerprint_bits)))
+    counted = saved(count_phrases(rows, text, language, tables, fingerprint_bits)
                     .groupBy("language", "length", "fingerprint", "second")
                     .agg(F.sum("count").alias("count"), F.min(F.struct("key", "begin", "end")).alias("at"))
                     .where((F.col("length") == 0) | (F.col("count") >= min_count)))
-    totals = counted.where("length = 0").select("language", F.col("count").alias("n"))
+    # As stored tables these have a known size, by which Spark decides whether to broadcast them.
+    totals = materialize(spark, counted.where("length = 0").select("language", F.col("count").alias("n")), "word-totals")
     return score_phrases(saved(read_phrases(rows, counted.where("length > 0"), text)), totals)
 
 

@@ -46,7 +46,7 @@ def by_counting(documents, min_count: int) -> dict:
     return found
 
 
-@pytest.mark.parametrize("bits", [{}, {"filter_bits": 1 << 10, "fingerprint_bits": 8}], ids=["usual", "many collisions"])
+@pytest.mark.parametrize("bits", [{}, {"fingerprint_bits": 8}], ids=["usual", "many collisions"])
 def test_phrases_match_plain_counting(documents, bits):
     want = by_counting(documents, 12)
     got = {(row["language"], row["phrase"]): (row["a"], row["l"], row["r"], row["n"], row["score"])
