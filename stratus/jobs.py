@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.operators import latest_per_key, materialize, validate_references
-from stratus.plans import extraction, reports, star
+from stratus.plans import extraction, history, reports, star
 from stratus.plans import quality_suite as qs
 from stratus.plans.incremental import StarTarget, backfill, month_windows
 from stratus.plans.refresh import refresh_star_schema as run_refresh
 from stratus.plans.replay import replay_runs
+from stratus.plans.weekly import weekly_workflow as run_weekly_workflow
 from stratus.session import new_work_dir
 from stratus.sources import api, landing
 from stratus.sources.responses import (
@@ -34,6 +35,7 @@ from stratus.sources.tables import read_table
 
 
 CITY_ATTRIBUTES = ["latitude", "longitude", "tzoffset"]
+LANDING_COLUMNS = ["run_id", "batch_id", "landed", "superseded", "weather_rows", "station_rows"]
 
 
 class StarBuild:
@@ -374,17 +376,16 @@ def _land(spark: SparkSession, tables_dir: str, fmt: str) -> tuple[str, DataFram
 
 def land_extraction_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every run's rows as NDJSON under its batch id; one summary row per run."""
-    return _land(spark, tables_dir, "json")[1]
+    return _land(spark, tables_dir, "json")[1].select(*LANDING_COLUMNS)
 
 
 def land_batch_as_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every run's rows as CSV under its batch id; one summary row per run."""
-    return _land(spark, tables_dir, "csv")[1]
+    return _land(spark, tables_dir, "csv")[1].select(*LANDING_COLUMNS)
 
 
 def _load(spark: SparkSession, tables_dir: str, fmt: str) -> tuple[DataFrame, DataFrame]:
-    root, summary = _land(spark, tables_dir, fmt)
-    summary.count()
+    root, _ = _land(spark, tables_dir, fmt)
     return extraction.load_raw(spark, root, new_work_dir(spark, f"raw-{fmt}"), fmt)
 
 
@@ -427,6 +428,30 @@ def refresh_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome.report
 
 
+def _recorded_api(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, name) for name in ("locations", "extraction_runs", "api_attempts")]
+
+
+def extract_weekly_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract and land every weekly run from the recorded tries; one summary row per run."""
+    return extraction.extract_runs(spark, *_recorded_api(spark, tables_dir), new_work_dir(spark, "landing-weekly")).select(
+        "run_id", "batch_id", "requests", "failed_requests", *LANDING_COLUMNS[2:])
+
+
+def load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed batches of the weekly runs, refresh the star schema from them, and return the quality report."""
+    locations, runs, attempts = _recorded_api(spark, tables_dir)
+    root = new_work_dir(spark, "landing-refresh")
+    extraction.extract_runs(spark, locations, runs, attempts, root)
+    return extraction.refresh_from_landing(spark, StarTarget.fresh(spark, "load-refresh"), root, locations).report
+
+
+def weekly_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact that the weekly job leaves after all recorded runs, each carried out in full."""
+    return run_weekly_workflow(spark, StarTarget.fresh(spark, "weekly"), new_work_dir(spark, "weekly-landing"),
+                               *_recorded_api(spark, tables_dir))
+
+
 def replay_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact as the scheduler's whole run log leaves it."""
     return replay_runs(_raw(spark, tables_dir), _raw(spark, tables_dir, "raw_stations"),
@@ -473,3 +498,18 @@ def station_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_day_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days and city names shared by several addresses, which collide in the staging merge key."""
     return reports.city_day_conflicts(star.latest_observations(_raw(spark, tables_dir)))
+
+
+def dim_stations_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every station with its period of validity."""
+    return history.dim_stations_history(_raw(spark, tables_dir, "raw_stations"))
+
+
+def plan_backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The API requests that would fill every hole in the history of the listed locations."""
+    return history.plan_backfill_requests(read_table(spark, tables_dir, "locations"), _raw(spark, tables_dir))
+
+
+def heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every heat wave of every address."""
+    return history.heat_waves(_raw(spark, tables_dir))

@@ -10,6 +10,7 @@ from stratus.operators.merge import (
     keyed_merge,
     materialize,
     month_of,
+    path_exists,
     prepare_merge,
     read_stored,
     read_table,
@@ -22,6 +23,6 @@ from stratus.operators.references import validate_references
 __all__ = [
     "MergeConflict", "PreparedMerge", "SchemaDrift", "prepare_merge", "assert_same_schema", "finish_replacement",
     "keyed_merge", "latest_per_key", "read_stored", "replace_partitions",
-    "materialize", "month_of", "read_table", "row_fingerprint", "table_exists", "top_n_per_key",
+    "materialize", "month_of", "path_exists", "read_table", "row_fingerprint", "table_exists", "top_n_per_key",
     "validate_references", "version_order", "write_table",
 ]

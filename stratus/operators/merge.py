@@ -48,11 +48,15 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, in any storage that Spark reads."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed Parquet write exists at ``path``."""
-    p, fs = _fs_path(spark, path)
-    success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-    return bool(fs.exists(success))
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def schema_signature(df: DataFrame, ignore: tuple[str, ...] = ()) -> dict[str, str]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import batch_id, request_path, resolve_window, seed_address
+from stratus.operators import latest_per_key, materialize
 from stratus.plans.refresh import refresh_star_schema
 from stratus.sources import api, landing
 from stratus.sources.responses import OK, classify_responses, flatten_days, flatten_stations, run_stamps
@@ -70,43 +71,81 @@ def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
         ((cols["responses"] > 0) & (cols["ok"] == cols["responses"])).alias("landable"))
 
 
-def landing_plan(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run present in the responses: batch id, whether it lands, whether a later run replaces it."""
-    per_run = (classify_responses(responses).groupBy("run_id")
-               .agg(F.count(F.lit(1)).alias("__n"), F.count_if(F.col("outcome") == OK).alias("__ok")))
+def landing_plan(classified: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run present in the classified responses: whether it lands, with how many rows, and whether a later run replaces it.
+
+    Row counts follow from the numbers of days and stations of each response; nothing is flattened for them.
+    """
+    stations = F.col("day_count") * F.col("station_count")
+    per_run = (classified.groupBy("run_id")
+               .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("outcome") != OK).alias("failed_requests"),
+                    F.sum("day_count").alias("__days"), F.sum(stations).alias("__stations")))
     plan = (per_run.join(resolved_runs(runs), on="run_id", how="left")
-            .withColumn("landed", F.col("__n") == F.col("__ok")))
-    later_first = Window.partitionBy("batch_id").orderBy(F.col("logical_date").desc(), F.col("run_id").desc())
-    landed = plan.where("landed").withColumn("__rank", F.row_number().over(later_first))
-    plan = plan.join(landed.select("run_id", "__rank"), on="run_id", how="left")
-    return plan.select("run_id", "batch_id", "landed",
-                       F.coalesce(F.col("__rank") > 1, F.lit(False)).alias("superseded"))
+            .withColumn("landed", F.col("failed_requests") == 0))
+    later_first = Window.partitionBy("batch_id", "landed").orderBy(F.col("logical_date").desc(), F.col("run_id").desc())
+    rows = {name: F.when(F.col("landed"), F.col(count)).otherwise(0).cast("bigint").alias(name)
+            for name, count in (("weather_rows", "__days"), ("station_rows", "__stations"))}
+    return plan.select("run_id", "batch_id", "requests", "failed_requests", "landed",
+                       (F.col("landed") & (F.row_number().over(later_first) > 1)).alias("superseded"), *rows.values())
 
 
 def land_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, root: str,
               fmt: str = "json") -> DataFrame:
-    """Land every landable run's rows under its batch id; return one summary row per run."""
+    """Land every landable run's rows under its batch id; return one summary row per run.
+
+    A landed run replaces all that is stored under its batch id, in both datasets, also where it has no rows.
+    """
     classified = classify_responses(responses)
+    plan = materialize(spark, landing_plan(classified, runs), "landing-plan")
+    current = plan.where(F.col("landed") & ~F.col("superseded"))
+    landing_now = classified.join(current.select("run_id"), on="run_id", how="left_semi")
     stamps = run_stamps(responses)
-    plan = landing_plan(responses, runs)
-    plan.write.mode("overwrite").parquet(f"{root}/_plan")
-    plan = spark.read.parquet(f"{root}/_plan")
-    current = plan.where(F.col("landed") & ~F.col("superseded")).select("run_id", "batch_id")
-    weather = flatten_days(classified, stamps)
-    stations = flatten_stations(classified, stamps)
-    landing.write_batches(weather.join(current, on="run_id").select(*RAW_WEATHER_COLUMNS, "batch_id"),
-                          root, landing.WEATHER, fmt)
-    landing.write_batches(stations.join(current, on="run_id").select(*RAW_STATIONS_COLUMNS, "batch_id"),
-                          root, landing.STATIONS, fmt)
-    counts_w = weather.groupBy("run_id").agg(F.count(F.lit(1)).alias("weather_rows"))
-    counts_s = stations.groupBy("run_id").agg(F.count(F.lit(1)).alias("station_rows"))
-    zero = F.lit(0).cast("bigint")
-    return (plan.join(counts_w, on="run_id", how="left").join(counts_s, on="run_id", how="left")
-            .select("run_id", "batch_id", "landed", "superseded",
-                    F.when(F.col("landed"), F.coalesce("weather_rows", zero)).otherwise(zero)
-                    .cast("bigint").alias("weather_rows"),
-                    F.when(F.col("landed"), F.coalesce("station_rows", zero)).otherwise(zero)
-                    .cast("bigint").alias("station_rows")))
+    for dataset, rows, columns, count in (
+            (landing.WEATHER, flatten_days(landing_now, stamps), RAW_WEATHER_COLUMNS, "weather_rows"),
+            (landing.STATIONS, flatten_stations(landing_now, stamps), RAW_STATIONS_COLUMNS, "station_rows")):
+        landing.write_batches(rows.join(current.select("run_id", "batch_id"), on="run_id").select(*columns, "batch_id"),
+                              root, dataset, fmt, emptied=current.where(F.col(count) == 0))
+    return plan
+
+
+def answered_requests(locations: DataFrame, runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Every request of the runs that the API was asked for, each with the answer that counts.
+
+    ``attempts`` holds all tries (``api_attempts``). The last try of a run and address counts; a
+    request that was never tried, or has no complete window, has no status.
+    """
+    tried = runs.join(attempts.select("run_id"), on="run_id", how="left_semi")
+    last = latest_per_key(attempts.select("attempt_id", "run_id", "address", "requested_at", "status_code", "body"),
+                          ["run_id", "address"], order=[F.desc("requested_at"), F.desc("attempt_id")])
+    answers = last.select("run_id", "address", F.col("attempt_id").alias("response_id"), "requested_at",
+                          "status_code", "body")
+    complete = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    return (build_requests(locations, tried).join(answers, on=["run_id", "address"], how="left")
+            .withColumn("status_code", F.when(complete, F.col("status_code"))))
+
+
+def extract_runs(spark: SparkSession, locations: DataFrame, runs: DataFrame, attempts: DataFrame,
+                 root: str) -> DataFrame:
+    """Request every location for every run that was tried, store the answers, and land the complete runs.
+
+    Returns one row per tried run, with its requests, failures and landed rows. Answers are stored under
+    ``_answers`` before anything is flattened, and failed requests are listed there by
+    ``failed_requests``. A run with a failed request, or without any, lands nothing and leaves its
+    batch as it is. The batches only depend on the tries and the runs: doing it all again,
+    or calling this once per run in their order, gives the same ones.
+    """
+    stored = f"{root}/_answers/call={uuid.uuid4().hex}"
+    answered_requests(locations, runs, attempts).write.parquet(stored)
+    landed = land_runs(spark, spark.read.parquet(stored), runs, root)
+    tried = resolved_runs(runs.join(attempts.select("run_id"), on="run_id", how="left_semi")).select("run_id", "batch_id")
+    return tried.join(landed.drop("batch_id"), on="run_id", how="left").fillna(0).fillna(False)
+
+
+def failed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """All stored requests without a usable answer, with their status and outcome, per extraction (``call``)."""
+    answers = classify_responses(spark.read.parquet(f"{root}/_answers"))
+    return answers.where(F.col("outcome") != OK).select(
+        "call", "run_id", "address", "start_date", "end_date", "requested_at", "status_code", "outcome")
 
 
 def load_raw(spark: SparkSession, landing_root: str, warehouse: str, fmt: str = "json") -> tuple[DataFrame, DataFrame]:

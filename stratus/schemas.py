@@ -54,6 +54,9 @@ WEATHER_RESPONSES_FIELDS = [
     ("status_code", "INT"), ("body", "STRING"),
 ]
 
+# Every try of every request, as the API answered it.
+API_ATTEMPTS_FIELDS = [("attempt_id", "BIGINT"), *WEATHER_RESPONSES_FIELDS[1:]]
+
 # Raw measure -> staged name, in raw order. Used by staging and by the fact.
 MEASURE_RENAMES = [
     ("tempmax", "max_temperature"), ("tempmin", "min_temperature"), ("temp", "mean_temperature"),
@@ -118,6 +121,7 @@ RAW_STATIONS = ddl(RAW_STATIONS_FIELDS)
 LOCATIONS = ddl(LOCATIONS_FIELDS)
 EXTRACTION_RUNS = ddl(EXTRACTION_RUNS_FIELDS)
 WEATHER_RESPONSES = ddl(WEATHER_RESPONSES_FIELDS)
+API_ATTEMPTS = ddl(API_ATTEMPTS_FIELDS)
 
 TABLE_SCHEMAS = {
     "raw_weather": RAW_WEATHER,
@@ -125,4 +129,5 @@ TABLE_SCHEMAS = {
     "locations": LOCATIONS,
     "extraction_runs": EXTRACTION_RUNS,
     "weather_responses": WEATHER_RESPONSES,
+    "api_attempts": API_ATTEMPTS,
 }

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.operators import path_exists
 
 WEATHER = "weather"
 STATIONS = "stations"
@@ -43,8 +44,15 @@ def dataset_path(root: str, dataset: str) -> str:
     return os.path.join(root, dataset)
 
 
-def write_batches(rows: DataFrame, root: str, dataset: str, fmt: str = "json") -> None:
-    """Write rows carrying a ``batch_id`` column, replacing only those batch ids."""
+def write_batches(rows: DataFrame, root: str, dataset: str, fmt: str = "json", emptied: DataFrame | None = None) -> None:
+    """Write rows carrying a ``batch_id`` column, replacing only those batch ids.
+
+    ``emptied`` lists further batch ids that have no rows in this dataset. They are replaced by
+    a blank line, which readers skip, so that rows of an earlier landing don't stay behind.
+    """
+    if emptied is not None:
+        (emptied.select(F.lit("").alias("value"), BATCH).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).text(dataset_path(root, dataset)))
     out = rows
     if fmt == "csv":
         for name in _ARRAY_COLUMNS[dataset]:
@@ -82,7 +90,9 @@ def read_rows(spark: SparkSession, path: str, dataset: str, fmt: str) -> DataFra
 
 
 def read_batches(spark: SparkSession, root: str, dataset: str, fmt: str = "json") -> DataFrame:
-    """All current batches of a dataset, with the raw schema."""
+    """All current batches of a dataset, with the raw schema; no rows before the first landing."""
+    if not path_exists(spark, dataset_path(root, dataset)):
+        return spark.createDataFrame([], schemas.ddl(_FIELDS[dataset]))
     return read_rows(spark, dataset_path(root, dataset), dataset, fmt)
 
 

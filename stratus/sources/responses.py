@@ -26,6 +26,7 @@ MALFORMED = "malformed"
 
 _DOC = "__doc"
 _DAY = "__day"
+_ENVELOPE = "__envelope"
 _STATION = "__station"
 
 
@@ -95,10 +96,10 @@ def flatten_days(classified: DataFrame, stamps: DataFrame | None = None,
         ok = ok.join(stamps, on="run_id", how="left")
     else:
         ok = ok.withColumn("extraction_date", stamp_col)
-    exploded = ok.select("response_id", "run_id", "extraction_date", F.col(_DOC),
+    # The envelope is read once per response, so the document itself isn't copied to every day.
+    exploded = ok.select("response_id", "run_id", "extraction_date", F.struct(*_envelope_columns(F.col(_DOC))).alias(_ENVELOPE),
                          F.explode(_vget(F.col(_DOC), "$.days", "array<variant>")).alias(_DAY))
-    return exploded.select(F.col("response_id"), *_day_columns(F.col(_DAY)),
-                           *_envelope_columns(F.col(_DOC)), F.col("extraction_date"), F.col("run_id"))
+    return exploded.select(F.col("response_id"), *_day_columns(F.col(_DAY)), f"{_ENVELOPE}.*", "extraction_date", "run_id")
 
 
 def flatten_stations(classified: DataFrame, stamps: DataFrame) -> DataFrame:
@@ -108,17 +109,14 @@ def flatten_stations(classified: DataFrame, stamps: DataFrame) -> DataFrame:
     city is the request address of the response.
     """
     ok = classified.where(F.col("outcome") == OK).join(stamps, on="run_id", how="left")
+    days = F.transform(_vget(F.col(_DOC), "$.days", "array<variant>"), lambda day: _vget(day, "$.datetime", "date"))
     per_station = ok.select(
-        "response_id", "run_id", "address", "extraction_date", F.col(_DOC),
+        "response_id", "run_id", "address", "extraction_date", days.alias(_DAY),
         F.explode(F.map_values(_vget(F.col(_DOC), "$.stations", "map<string,variant>"))).alias(_STATION))
-    per_day = per_station.select(
-        "*", F.explode(_vget(F.col(_DOC), "$.days", "array<variant>")).alias(_DAY))
     record = [_vget(F.col(_STATION), _field_path(name), kind.lower()).alias(name)
               for name, kind in STATION_RECORD_FIELDS]
-    return per_day.select(
-        F.col("response_id"), *record,
-        _vget(F.col(_DAY), "$.datetime", "date").alias("datetime"),
-        F.col("address").alias("city"), F.col("extraction_date"), F.col("run_id"))
+    return per_station.select("response_id", *record, F.explode(_DAY).alias("datetime"),
+                              F.col("address").alias("city"), "extraction_date", "run_id")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

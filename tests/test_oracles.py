@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from stratus import jobs
-from stratus.plans import extraction, quality_suite, reports, star
+from stratus.plans import extraction, history, quality_suite, reports, star
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -59,6 +59,9 @@ CASES = [
     ("city_day_versions", jobs.city_day_versions, reports.CITY_DAY_VERSIONS_SQL, None),
     ("observation_revisions", jobs.observation_revisions, reports.OBSERVATION_REVISIONS_SQL, None),
     ("city_day_conflicts", jobs.city_day_conflicts, reports.CITY_DAY_CONFLICTS_SQL, None),
+    ("dim_stations_history", jobs.dim_stations_history, history.DIM_STATIONS_HISTORY_SQL, None),
+    ("plan_backfill_requests", jobs.plan_backfill_requests, history.PLAN_BACKFILL_REQUESTS_SQL, None),
+    ("heat_waves", jobs.heat_waves, history.HEAT_WAVES_SQL, None),
 ]
 
 
@@ -74,7 +77,8 @@ def test_matches_reference_sql(spark, duck_small, name, job, sql, columns):
 ODD_SAFE = {"late_first_arrivals", "extraction_lag_by_city", "missing_city_days", "station_city_coverage",
             "nearest_stations_per_city", "moon_phase_labels", "measurement_ids", "split_conditions",
             "city_and_offset_from_address", "colliding_city_names", "duplicate_raw_rows", "seed_coverage",
-            "city_day_versions", "build_extraction_requests", "station_history_gaps"}
+            "city_day_versions", "build_extraction_requests", "station_history_gaps", "dim_stations_history",
+            "plan_backfill_requests"}
 
 
 @pytest.fixture(scope="module")
