@@ -17,8 +17,6 @@ buckets and groups are compared in blocks of ``BLOCK`` nodes, spread over many t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from stratus.llm.batches import add_columns, column, saved
-from stratus.llm.near_dedup import merge_groups
+from stratus.llm.cells import compare, edges_of, merge_groups
 from stratus.llm.words import mix
 
 COSINE = 0.98
@@ -75,87 +73,6 @@ def hashed(nodes: DataFrame, cosine: float) -> DataFrame:
                        compute)
 
 
-def in_blocks(members: DataFrame, place: str) -> DataFrame:
-    """Deal out the nodes of each ``place`` so that every two of them meet in exactly one ``cell``.
-
-    Places with one node go. A place of more than ``BLOCK`` nodes is cut into parts, and a cell
-    holds one part (``side`` 0) or two (``side`` 1 and 2), of which only pairs across count.
-    """
-    sizes = saved(members.groupBy(place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"),
-                                             F.count("*").alias("size")).where("size > 1").drop("size"))
-    parted = members.join(sizes, place).withColumn("part", F.pmod(F.xxhash64("node", F.lit(3)), "parts").cast("int"))
-    met = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return met.select(
-        F.xxhash64(place, F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
-        F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2).alias("side"),
-        *[name for name in members.columns if name != place])
-
-
-def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by ``cell``, cut so that no cell is divided."""
-    kept = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        kept = batch if kept is None else pa.concat_batches([kept, batch])
-        cells = kept.column("cell").to_numpy()
-        last = int(np.searchsorted(cells, cells[-1]))
-        if last:
-            yield kept.slice(0, last)
-            kept = kept.slice(last)
-    if kept is not None:
-        yield kept
-
-
-def connect(linked: np.ndarray) -> np.ndarray:
-    """The first member of each row's group under the links of a symmetric matrix."""
-    groups = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        front = np.array([start]) if groups[start] < 0 else groups[:0]
-        while len(front):
-            groups[front] = start
-            front = np.flatnonzero(linked[front].any(axis=0) & (groups < 0))
-    return groups
-
-
-def compare(members: DataFrame, place: str, values: str, read: Callable, close: Callable) -> DataFrame:
-    """Compare all nodes that share a ``place``.
-
-    ``read`` turns the column ``values`` into an array with a row for each node, and ``close``
-    tells which pairs of its rows are linked. Returns for every node, once for each cell it
-    is in, the ``first`` node it is connected with there and the ``links`` to other rows of the table.
-    """
-    dealt = in_blocks(members.select("node", "copies", place, values), place)
-    ordered = dealt.repartition("cell").sortWithinPartitions("cell")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_cells(batches):
-            nodes, copies, side = [batch.column(name).to_numpy() for name in ("node", "copies", "side")]
-            rows = read(batch.column(values))
-            cells = batch.column("cell").to_numpy()
-            edges = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(cells)]
-            first, links = nodes.copy(), np.zeros(len(nodes), dtype=np.int64)
-            for begin, end in zip(edges, edges[1:]):
-                if end - begin < 2:
-                    continue
-                linked = close(rows[begin:end])
-                if side[begin]:
-                    linked &= side[begin:end, None] != side[None, begin:end]
-                np.fill_diagonal(linked, False)
-                links[begin:end] = linked @ copies[begin:end]
-                first[begin:end] = nodes[begin:end][connect(linked)]
-            found = links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(column[found]) for column in (nodes, first, links)],
-                                             names=["node", "first", "links"])
-
-    return ordered.mapInArrow(link, "node long, first long, links long")
-
-
-def edges_of(found: DataFrame) -> DataFrame:
-    """The connections of ``compare`` as links between two nodes."""
-    return found.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-
-
 def find_similar_vectors(vectors: DataFrame, vector: str = "embedding", kind: str = "label", vec_id: str = "vec_id",
                          cosine: float = COSINE) -> DataFrame:
     """Group the vectors of each ``kind`` that are linked by a cosine of at least ``cosine``.
@@ -178,6 +95,7 @@ def find_similar_vectors(vectors: DataFrame, vector: str = "embedding", kind: st
         F.first("kind").alias("kind"), F.first("vector").alias("vector"), F.count("*").alias("copies"),
         F.min("id").alias("id")))
 
+    share = F.lit(1 / BLOCK)
     limit = SKETCH_LIMIT * SKETCH_SCALE ** 2 * (2 - 2 * cosine)
 
     def sketches(values: pa.Array) -> np.ndarray:
@@ -192,8 +110,8 @@ def find_similar_vectors(vectors: DataFrame, vector: str = "embedding", kind: st
 
     buckets = hashed(nodes, cosine).select("node", "copies", "sketch", F.explode("buckets").alias("bucket"))
     candidates = merge_groups(nodes.select("node", F.col("node").alias("group")),
-                              saved(edges_of(compare(buckets, "bucket", "sketch", sketches, near))))
-    found = saved(compare(nodes.join(candidates, "node"), "group", "vector", unit_vectors, alike))
+                              saved(edges_of(compare(buckets, "bucket", "sketch", share, sketches, near))))
+    found = saved(compare(nodes.join(candidates, "node"), "group", "vector", share, unit_vectors, alike))
     groups = merge_groups(nodes.select("node", F.col("node").alias("group")), edges_of(found))
 
     members = nodes.select("node", "copies", "id").join(groups, "node")

@@ -2,45 +2,39 @@
 
 Documents are sets of word shingles. Each tree of the forest is one sorted order
 of the documents by a label of several min-hashes, so documents that agree on
-more of them lie closer together. The neighbours in each order are the ones with
-the longest common prefix: in crowded regions that reaches deep into the label,
-in sparse ones three hashes are enough. Candidates are confirmed on the full sets.
-
-Documents with equal sets are one node from the start. Links are confirmed in
-four steps, and only between nodes that aren't connected yet: the likeliest
-partners of each node in the first trees, its neighbours in all trees, the hubs
-of each neighbouring group (its members with the most links), and last every pair
-that shares three hashes in a tree. The third step joins copies that resemble their
-original but not each other, and is repeated as long as it finds links, because each
-copy that joins a group leads its own neighbours to the hubs. These steps connect
-large groups with few comparisons; the last one leaves no pair out, whatever the
-number of documents with equal labels, and costs little because members of
-one group are not compared. Orders are cut by range and crowded labels are salted, so
-large groups spread over many tasks.
+more of them lie closer together. Documents whose labels begin alike are candidates: three
+common hashes are enough in sparse regions of an order, and crowded regions are
+divided by the fourth.
+
+Documents with equal sets are one node from the start. In every region, nodes are first compared
+by their signatures, which is cheap and lets through all pairs that can be similar enough.
+What stays together forms candidate groups. Their texts meet once, and every pair is
+decided on the full sets. Regions and groups are compared in blocks, so large
+groups spread over many tasks, and tasks return connections of nodes, never lists of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from stratus.llm.batches import add_columns, as_documents, column, field_of, saved, texts_of
+from stratus.llm.cells import compare, edges_of, merge_groups
 from stratus.llm.words import mix, split_words, window_hashes
+from stratus.operators import materialize
 
 SHINGLE = 5
 SIMILARITY_PERCENT = 75
 TREES = 24
-FIRST_TREES = 12
-HUBS = 4
 LEVELS = 4
-NEIGHBOURS = 2
-# Nodes of one crowded label that a task compares with the others.
-SALT_SIZE = 500
+# Nodes with three common hashes in a tree from which on the fourth must agree too.
+CROWD = 1000
+# What is compared at a time: so many nodes at most, and so many bytes of text.
+BLOCK = 1024
+BLOCK_BYTES = 1 << 25
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**32, (2, TREES * LEVELS), dtype=np.uint32) | np.uint32(1)
 # Share of equal min-hashes below which a pair has less than one chance in 10,000 to be similar enough.
@@ -78,131 +72,51 @@ def describe(rows: DataFrame, text: str) -> DataFrame:
                                          column("signature", BinaryType())]), compute)
 
 
-def in_trees(nodes: DataFrame, trees: int = TREES) -> DataFrame:
-    """The ``label`` of each node (``node``, ``group``, ``signature``) in each of the first ``trees`` trees."""
+def forest_regions(nodes: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The regions (``place``) of all trees in which each node has neighbours."""
     def label(batch: pa.RecordBatch) -> list:
         hashes = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=">u2")
-        return [hashes.view(">i8").astype(np.int64).reshape(-1, TREES)[:, :trees].tolist()]
+        return [hashes.view(">i8").astype(np.int64).reshape(-1, TREES).tolist()]
 
-    labels = add_columns(nodes, StructType([column("labels", ArrayType(LongType()))]), label)
-    return labels.select("node", "group", F.posexplode("labels").alias("tree", "label"))
+    labels = add_columns(nodes.select("node", "signature"), StructType([column("labels", ArrayType(LongType()))]), label)
+    placed = (labels.select("node", F.posexplode("labels").alias("tree", "label"))
+              .select("node", "label", F.xxhash64("tree", F.shiftright("label", 16)).alias("place")))
+    sizes = saved(placed.groupBy("place").count().where("count > 1"))
+    deeper = F.when(F.col("count") > crowd, F.xxhash64("place", "label")).otherwise(F.col("place"))
+    return placed.join(sizes, "place").select("node", deeper.alias("place"))
 
 
-def forest_neighbours(nodes: DataFrame, trees: int = TREES) -> DataFrame:
-    """Pairs of nodes of different groups that are neighbours in one of the first ``trees`` sorted orders.
+def read_signatures(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), dtype=np.uint16).reshape(-1, TREES * LEVELS)
 
-    Neighbours share at least three min-hashes. ``nodes`` has ``node``, ``group`` and ``signature``.
 
-    A cut between two tasks can hide a pair of neighbours in one order; a similar
-    pair has the other orders to meet in.
-    """
-    placed = in_trees(nodes, trees)
-    spread = F.xxhash64("node", "tree")
-    ordered = (placed.repartitionByRange("tree", "label", spread)
-               .sortWithinPartitions("tree", "label", spread))
-
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = [np.empty(0, dtype=np.int64)] * 4
-        for batch in batches:
-            before = [np.concatenate([old, batch.column(name).to_numpy()])
-                      for old, name in zip(before, ("node", "group", "tree", "label"))]
-            node, group, tree, value = before
-            for step in range(1, NEIGHBOURS + 1):
-                near = ((tree[step:] == tree[:-step]) & (group[step:] != group[:-step])
-                        & ((value[step:] ^ value[:-step]).view(np.uint64) < 2**16))
-                left, right = node[:-step][near], node[step:][near]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)),
-                                                  pa.array(np.maximum(left, right))], names=["a", "b"])
-            before = [values[-NEIGHBOURS:] for values in before]
-
-    return ordered.mapInArrow(pair_up, "a long, b long").distinct()
-
-
-def remaining_pairs(nodes: DataFrame) -> DataFrame:
-    """All pairs of nodes of different groups that share at least three min-hashes in one of the trees.
-
-    Within a label, the nodes outside its largest group meet all others, so a large
-    group costs as many pairs as it has members for each node outside it.
-    """
-    placed = in_trees(nodes).select("node", "group", F.xxhash64("tree", F.shiftright("label", 16)).alias("place"))
-    sizes = placed.groupBy("place", "group").count()
-    mixed = saved(sizes.groupBy("place").agg(
-        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"),
-        F.ceil(F.sum("count") / SALT_SIZE).cast("int").alias("salts")).where("groups > 1").drop("groups"))
-    members = saved(placed.join(mixed, "place"))
-    others = members.select("place", F.pmod(F.xxhash64("node"), "salts").cast("int").alias("salt"),
-                            F.col("node").alias("other"), F.col("group").alias("other_group"))
-    outside = members.where("group != largest").select(
-        "place", "node", "group", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-    return (outside.join(others, ["place", "salt"]).where("group != other_group")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-
-
-def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Keep the pairs whose signatures agree enough, with their ``agreement``."""
-    joined = (pairs.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("left")), "a")
-              .join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("right")), "b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [np.frombuffer(b"".join(batch.column(side).to_pylist()), dtype=np.uint16).reshape(
-                -1, TREES * LEVELS) for side in ("left", "right")]
-            agreement = (sides[0] == sides[1]).mean(axis=1)
-            enough = agreement >= _MIN_AGREEMENT
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(enough)),
-                                              batch.column("b").filter(pa.array(enough)),
-                                              pa.array(agreement[enough])], names=["a", "b", "agreement"])
-
-    return joined.mapInArrow(compare, "a long, b long, agreement double")
-
-
-def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    joined = (pairs.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for left, right in zip(texts_of(batch.column("left")), texts_of(batch.column("right"))):
-                one, two = shingles(left), shingles(right)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                similar.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar))
-
-    return joined.mapInArrow(compare, "a long, b long")
-
-
-def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Join the groups (``node``, ``group``) that ``links`` connect; a group is named after one of its nodes.
-
-    Every round points each linked group to its smallest neighbour, follows the
-    pointers, and goes on with the links that still connect different groups.
-    """
-    def between(pairs: DataFrame, names: DataFrame, name: str, target: str) -> DataFrame:
-        for side in ("a", "b"):
-            new = names.select(F.col(name).alias(side), F.col(target).alias("new"))
-            pairs = pairs.join(new, side, "left").withColumn(side, F.coalesce("new", side)).drop("new")
-        return pairs.where("a != b").distinct()
-
-    open_links = saved(between(links.select("a", "b"), groups, "node", "group"))
-    while not open_links.isEmpty():
-        ends = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pointers = saved(ends.groupBy("a").agg(F.min("b").alias("b")).select(
-            F.col("a").alias("group"), F.least("a", "b").alias("target")))
-        onward = pointers.select(F.col("group").alias("target"), F.col("target").alias("further"))
-        pointers = saved(pointers.join(onward, "target", "left")
-                         .select("group", F.coalesce("further", "target").alias("target")))
-        groups = saved(groups.join(pointers, "group", "left").select("node", F.coalesce("target", "group").alias("group")))
-        open_links = saved(between(open_links, pointers, "group", "target"))
-    return groups
-
-
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose nodes are in different groups, with both groups."""
-    return (pairs.join(groups.select(F.col("node").alias("a"), F.col("group").alias("group_a")), "a")
-            .join(groups.select(F.col("node").alias("b"), F.col("group").alias("group_b")), "b")
-            .where("group_a != group_b"))
+def agreeing(signatures: np.ndarray) -> np.ndarray:
+    """Which pairs of signatures agree enough for their sets to be similar."""
+    return np.concatenate([(signatures[begin:begin + 32, None] == signatures).mean(axis=2) >= _MIN_AGREEMENT
+                           for begin in range(0, len(signatures), 32)])
+
+
+def read_shingles(values: pa.Array) -> list[np.ndarray]:
+    return [shingles(text) for text in texts_of(values)]
+
+
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of different sets are similar enough, by the exact sizes of their intersections."""
+    sizes = np.array([len(one) for one in sets])
+    member = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of a single set are in no intersection.
+    shared = counts[shingle] > 1
+    member, shingle = member[shared], (np.cumsum(counts > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle, kind="stable")
+    member, shingle = member[order], shingle[order]
+    common = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
+        begin, end = np.searchsorted(shingle, [first, first + 4096])
+        present = np.zeros((len(sets), 4096), dtype=np.float32)
+        present[member[begin:end], shingle[begin:end] - first] = 1
+        common += present @ present.T
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
 def row_key(table: DataFrame) -> Column:
@@ -227,53 +141,19 @@ def find_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str =
     described = saved(describe(rows, text).select(
         F.xxhash64("document").alias("key"), F.col(f"document.`{doc_id}`").alias("id"), "n_shingles", "node", "signature"))
     nodes = saved(described.where("node IS NOT NULL").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.min("key").alias("key")))
-
-    def with_texts(texts: DataFrame | None, pairs: DataFrame) -> DataFrame:
-        """``texts`` and one text for each further node of the pairs."""
-        members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        if texts is not None:
-            members = saved(members.join(texts.select("node"), "node", "left_anti"))
-            if members.isEmpty():
-                return texts
-        keys = nodes.select("node", "key").join(members, "node")
-        added = saved(rows.select(F.xxhash64("document").alias("key"), F.col(f"document.`{text}`").alias("text"))
-                      .join(keys, "key").groupBy("node").agg(F.min("text").alias("text")))
-        return added if texts is None else texts.unionByName(added)
-
-    def placed(groups: DataFrame) -> DataFrame:
-        return nodes.select("node", "signature").join(groups, "node")
-
-    groups = nodes.select("node", F.col("node").alias("group"))
-    pairs = saved(likely(forest_neighbours(placed(groups), FIRST_TREES), nodes))
-    texts = with_texts(None, pairs)
-    both = pairs.select("a", "b", "agreement", F.explode(F.array("a", "b")).alias("node"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("agreement"), "a", "b"))
-    tried = saved(both.withColumn("rank", rank).where("rank <= 2").select("a", "b").distinct())
-    links = saved(confirm(tried, texts, percent))
-    groups = merge_groups(groups, links)
-
-    neighbours = saved(forest_neighbours(placed(groups)))
-    untried = neighbours
-    while True:
-        pairs = saved(likely(untried.join(tried, ["a", "b"], "left_anti"), nodes).select("a", "b"))
-        texts = with_texts(texts, pairs)
-        found = saved(confirm(pairs, texts, percent))
-        if untried is not neighbours and found.isEmpty():
-            break
-        tried, links, groups = tried.unionByName(pairs), links.unionByName(found), merge_groups(groups, found)
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-        by_links = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "node"))
-        hubs = (degrees.join(groups, "node").withColumn("rank", by_links).where(F.col("rank") <= HUBS)
-                .select("group", F.col("node").alias("hub")))
-        apart = _apart(neighbours, groups)
-        untried = (apart.select(F.col("a").alias("node"), F.col("group_b").alias("group"))
-                   .unionByName(apart.select(F.col("b").alias("node"), F.col("group_a").alias("group"))).distinct()
-                   .join(hubs, "group").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-                   .distinct())
-
-    pairs = saved(likely(remaining_pairs(placed(groups)).join(tried, ["a", "b"], "left_anti"), nodes).select("a", "b"))
-    groups = merge_groups(groups, saved(confirm(pairs, with_texts(texts, pairs), percent)))
+        F.first("signature").alias("signature"), F.min("key").alias("key")).withColumn("copies", F.lit(1).cast("long")))
+    alone = nodes.select("node", F.col("node").alias("group"))
+
+    regions = forest_regions(nodes).join(nodes.select("node", "copies", "signature"), "node")
+    candidates = merge_groups(alone, edges_of(compare(regions, "place", "signature", F.lit(1 / BLOCK), read_signatures, agreeing)))
+    joined = candidates.join(candidates.groupBy("group").count().where("count > 1"), "group").select("node", "group")
+    # As a stored table this has a known size, by which Spark decides whether to broadcast it to the texts.
+    wanted = materialize(documents.sparkSession, nodes.select("node", "key", "copies").join(joined, "node"), "near-duplicate-candidates")
+    texts = saved(rows.select(F.xxhash64("document").alias("key"), F.col(f"document.`{text}`").alias("text")).join(wanted, "key")
+                  .groupBy("node", "group", "copies").agg(F.min("text").alias("text")))
+    share = F.greatest(F.lit(1 / BLOCK), F.octet_length("text") / BLOCK_BYTES)
+    groups = merge_groups(alone, edges_of(compare(texts, "group", "text", share, read_shingles,
+                                                  lambda sets: similar(sets, percent))))
 
     named = described.join(groups, "node", "left").select(
         "key", "id", "n_shingles", F.coalesce("group", "node").alias("group"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stratus.llm import (decontamination, fingerprints, language_id, line_dedup, lm_scoring, near_dedup, pieces,
                          queries, substring_dedup, toxicity, warc)
+from stratus.llm.cells import connect
 from tests.conftest import tables_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, document string, key long"
@@ -63,29 +64,52 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert {row.id: row.n_shingles for row in found} == {n: len(s) for n, s in enumerate(sets)}
 
 
-def test_copies_join_through_their_original(spark):
-    chance = random.Random(5)
-    base = [f"b{n}" for n in range(120)]
-    copies = []
-    for _ in range(60):
-        copy = base.copy()
-        for place in chance.sample(range(120), 3):
-            copy[place] = f"c{chance.random()}"
-        copies.append(" ".join(copy))
-    found = near_dedup.find_near_duplicates(table(spark, [" ".join(base), *copies])).collect()
-    own = set(near_dedup.shingles(" ".join(base).encode()).tolist())
-    for row in found[1:]:
-        other = set(near_dedup.shingles(copies[row.id - 1].encode()).tolist()) if row.id else own
-        if 100 * len(own & other) >= 75 * len(own | other):
-            assert row.component_id == 0
+def variants(count: int, common: int, own: int, seed: int) -> list[str]:
+    """Texts that each have ``own`` words of their own at random places of ``common`` shared ones."""
+    chance = random.Random(seed)
+    found = []
+    for number in range(count):
+        words = [f"b{n}" for n in range(common)]
+        for place in chance.sample(range(common), own):
+            words[place] = f"c{number}.{place}"
+        found.append(" ".join(words))
+    return found
 
 
-def test_all_pairs_of_a_crowded_label_are_found(spark):
-    # Made-up nodes with one signature: ten are in a group already, all others are alone.
-    signature = near_dedup.signature(np.arange(1, 9, dtype=np.uint64) << np.uint64(40)).tobytes()
-    nodes = spark.createDataFrame([(n, max(n, 9), bytearray(signature)) for n in range(700)],
-                                  "node long, group long, signature binary")
-    assert near_dedup.remaining_pairs(nodes).count() == 700 * 699 // 2 - 10 * 9 // 2
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 100])
+def test_copies_join_through_their_original(spark, block, monkeypatch):
+    """Copies that resemble one original but not each other, in crowded regions and in groups of several blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    texts = [" ".join(f"b{n}" for n in range(300)), *variants(1500, 300, 7, 5)]
+    sets = [near_dedup.shingles(text.encode()) for text in texts]
+    linked = near_dedup.similar(sets, 75)
+    assert linked[0].all() and linked.mean() < 0.1
+    assert {row.component_id for row in near_dedup.find_near_duplicates(table(spark, texts)).collect()} == {0}
+
+
+def test_texts_of_one_template_stay_apart(spark):
+    chance = random.Random(6)
+    texts = [" ".join([*(f"t{n}" for n in range(100)), *(f"w{chance.random()}" for _ in range(60))]) for _ in range(1500)]
+    assert all(row.kept for row in near_dedup.find_near_duplicates(table(spark, texts)).collect())
+
+
+def test_similarity_of_sets_is_exact():
+    chance = np.random.default_rng(1)
+    sets = [np.unique(chance.integers(0, limit, size)).astype(np.uint64) for limit in (20, 9000) for size in (1, 15, 40, 9000, 30000)]
+    for percent in (30, 75, 100):
+        found = near_dedup.similar(sets, percent)
+        assert all(found[a, b] == (100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b])))
+                   for a in range(len(sets)) for b in range(len(sets)) if a != b)
+
+
+def test_groups_of_stored_documents_match_all_pairs(spark):
+    """Recall on a thousand documents: no link of the comparison of all pairs is missing."""
+    documents = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    rows = documents.orderBy("doc_id").collect()
+    filled = [(row["doc_id"], shingles) for row in rows if len(shingles := near_dedup.shingles((row["text"] or "").encode()))]
+    groups = connect(near_dedup.similar([shingles for _, shingles in filled], 75))
+    expected = {row["doc_id"]: row["doc_id"] for row in rows} | {filled[n][0]: filled[first][0] for n, first in enumerate(groups)}
+    assert {row.id: row.component_id for row in near_dedup.find_near_duplicates(documents).collect()} == expected
 
 
 def test_contamination_covers_every_shared_window_in_blocks(spark, texts):
@@ -222,14 +246,14 @@ def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
 @pytest.mark.parametrize("count", [0, 1])
 def test_pipeline_takes_tiny_tables(spark, tmp_path, count):
     folder = str(tmp_path)
-    table(spark, ["some words in a line"] * count).drop("document", "key").write.parquet(f"{folder}/documents.parquet")
+    table(spark, ["some words in a line"] * count).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert corpus_pipeline.run(spark, folder).count() == count
 
 
 def test_pipeline_keeps_one_copy_and_drops_leaks(spark, tmp_path, texts):
     folder = str(tmp_path)
-    table(spark, texts).drop("document", "key").write.parquet(f"{folder}/documents.parquet")
+    table(spark, texts).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, texts[5])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     kept = {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
     assert 5 not in kept and {1, 2, 3, 4, 6}.issubset(kept) and len(kept & {0, 40, 41, 42}) == 1
