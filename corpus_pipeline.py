@@ -36,9 +36,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_dedup.find_near_duplicates(docs).where("kept").select("key").distinct()
+    kept = near_dedup.find_near_duplicates(docs).where("kept").select(F.col("key").alias("__key")).distinct()
     keyed = docs.select("*", near_dedup.row_key(docs).alias("__key"))
-    return keyed.join(kept, F.col("__key") == F.col("key"), "left_semi").dropDuplicates(["__key"]).drop("__key")
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
