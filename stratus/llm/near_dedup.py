@@ -24,7 +24,6 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 from stratus.llm.batches import add_columns, as_documents, column, field_of, saved, texts_of
 from stratus.llm.cells import compare, edges_of, merge_groups
 from stratus.llm.words import mix, split_words, window_hashes
-from stratus.operators import materialize
 
 SHINGLE = 5
 SIMILARITY_PERCENT = 75
@@ -147,8 +146,8 @@ def find_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str =
     regions = forest_regions(nodes).join(nodes.select("node", "copies", "signature"), "node")
     candidates = merge_groups(alone, edges_of(compare(regions, "place", "signature", F.lit(1 / BLOCK), read_signatures, agreeing)))
     joined = candidates.join(candidates.groupBy("group").count().where("count > 1"), "group").select("node", "group")
-    # As a stored table this has a known size, by which Spark decides whether to broadcast it to the texts.
-    wanted = materialize(documents.sparkSession, nodes.select("node", "key", "copies").join(joined, "node"), "near-duplicate-candidates")
+    # Candidates grow with the documents, so both sides are shuffled at every size.
+    wanted = nodes.select("node", "key", "copies").join(joined, "node").hint("shuffle_hash")
     texts = saved(rows.select(F.xxhash64("document").alias("key"), F.col(f"document.`{text}`").alias("text")).join(wanted, "key")
                   .groupBy("node", "group", "copies").agg(F.min("text").alias("text")))
     share = F.greatest(F.lit(1 / BLOCK), F.octet_length("text") / BLOCK_BYTES)
