@@ -17,6 +17,7 @@ import os
 import re
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from stratus.llm.batches import add_columns, as_documents, column, field_of, texts_of
 
 MODEL_FILE = "piece_bpe_32k.model"
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 200_000
 
 
 class PieceVocabulary:
@@ -180,7 +181,9 @@ def encode_documents(documents: DataFrame, text: str = "text", count: int = 2,
         encoder, rows = shared.value, []
         for value in texts_of(field_of(batch, text)):
             (score, pieces), *others = encoder.encode(value.decode("utf-8", "replace"))
-            rows.append((pieces, score, [ids for _, ids in others], [s for s, _ in others], encoder.vocabulary.decode(pieces)))
+            # A batch holds millions of ids, which take half the memory as numbers of 32 bits.
+            rows.append((np.array(pieces, dtype=np.int32), score, [np.array(ids, dtype=np.int32) for _, ids in others],
+                         [s for s, _ in others], encoder.vocabulary.decode(pieces)))
         return [list(values) for values in zip(*rows)] if rows else [[]] * 5
 
     ids = ArrayType(IntegerType())
