@@ -12,21 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus import schemas
+from stratus.operators import path_exists
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of a table inside a tables folder (``<dir>/<name>.parquet``)."""
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location of a table inside a tables folder: ``<name>.parquet``, or else ``<name>``, in any storage."""
     single = os.path.join(tables_dir, f"{name}.parquet")
-    if "://" in tables_dir or os.path.exists(single):
-        return single
-    return os.path.join(tables_dir, name)
+    return single if path_exists(spark, single) else os.path.join(tables_dir, name)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the project's tables with its fixed schema."""
     schema = schemas.TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(table_path(spark, tables_dir, name))
 
 
 def read_locations_seed(spark: SparkSession, path: str) -> DataFrame:

@@ -42,7 +42,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
     A table stored as one ``<name>.parquet`` file is picked out of its folder by
     a file-name filter; a table stored as a folder is streamed file by file.
     """
-    path = table_path(tables_dir, name)
+    path = table_path(spark, tables_dir, name)
     reader = (spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
               .option("maxFilesPerTrigger", files_per_batch))
     if path.endswith(".parquet") and os.path.isfile(path):
