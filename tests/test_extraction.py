@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from stratus.plans import extraction
 from stratus.session import new_work_dir
 from stratus.sources import landing
+from tests.rows import station_row, stations_df
 
 RUNS = "run_id BIGINT, logical_date TIMESTAMP, run_type STRING, start_date DATE, end_date DATE"
 
@@ -75,3 +78,14 @@ def test_failed_repeated_and_new_runs_land_once(spark):
     assert landed_after(first, FakeTransport()) == ([(1, True)], old)
     assert landed_after(second, FakeTransport()) == ([(2, False)], old)
     assert landed_after(second, RecoveringTransport()) == ([(2, True)], old + new)
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_emptied_batches_read_as_no_rows(spark, fmt):
+    root = new_work_dir(spark, "test-emptied")
+    rows = stations_df(spark, [station_row("S1", "one", "2024-01-01", "A,X,Y", 1)])
+    landing.write_batches(rows.selectExpr("*", "'a' AS batch_id").unionByName(rows.selectExpr("*", "'b' AS batch_id")),
+                          root, landing.STATIONS, fmt)
+    landing.write_batches(rows.selectExpr("*", "'b' AS batch_id"), root, landing.STATIONS, fmt,
+                          emptied=spark.createDataFrame([("a",), ("c",)], "batch_id string"))
+    assert landing.read_batches(spark, root, landing.STATIONS, fmt).collect() == rows.collect()
