@@ -38,11 +38,12 @@ def field_of(batch: pa.RecordBatch, name: str) -> pa.Array:
 
 
 def add_columns(documents: DataFrame, columns: StructType,
-                compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+                compute: Callable[[pa.RecordBatch], list], run_bytes: int | None = None) -> DataFrame:
     """Add columns computed from whole batches.
 
     ``compute`` gets a batch and returns a list of values for each new column.
-    Only one batch per task is in memory at a time.
+    Only one batch per task is in memory at a time. With ``run_bytes``, batches
+    are cut into runs of rows with about so many bytes on average.
     """
     schema = StructType(documents.schema.fields + columns.fields)
 
@@ -50,7 +51,7 @@ def add_columns(documents: DataFrame, columns: StructType,
         from pyspark.sql.pandas.types import to_arrow_type
 
         types = [to_arrow_type(field.dataType) for field in columns.fields]
-        for batch in batches:
+        for batch in batches if run_bytes is None else _in_runs(batches, run_bytes):
             added = [value if isinstance(value, pa.Array) else pa.array(value, type=kind)
                      for value, kind in zip(compute(batch), types)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *columns.names])
@@ -58,6 +59,12 @@ def add_columns(documents: DataFrame, columns: StructType,
     return documents.mapInArrow(run, schema)
 
 
+def _in_runs(batches: Iterator[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, batch.num_rows * run_bytes // max(batch.nbytes, 1))
+        yield from (batch.slice(begin, rows) for begin in range(0, batch.num_rows, rows))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, also when ``use`` reads it in a nested lambda."""
     return F.transform(F.array(value), use)[0]

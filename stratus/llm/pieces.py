@@ -15,6 +15,7 @@ import heapq
 import math
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,12 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from stratus.llm.batches import add_columns, as_documents, column, field_of, texts_of
 
 MODEL_FILE = "piece_bpe_32k.model"
-MAX_CACHED_WORDS = 200_000
+MAX_CACHED_WORDS = 300_000
+# Longer words are searched one by one, shorter ones all at once.
+MAX_SHORT_WORD = 32
+WORDS_AT_ONCE = 2_000
+# Documents are encoded in runs of about so many bytes, which bounds the memory of their pieces.
+RUN_BYTES = 4_000_000
 
 
 class PieceVocabulary:
@@ -36,8 +42,10 @@ class PieceVocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         usual = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.texts = {i: model.id_to_piece(i).replace("▁", " ") for i in usual}
-        self.pieces = {text: (model.get_score(i), (i,)) for i, text in self.texts.items()}
+        self.texts = np.full(len(ids), None, dtype=object)
+        self.texts[usual] = [model.id_to_piece(i).replace("▁", " ") for i in usual]
+        self.is_byte = np.equal(self.texts, None)
+        self.pieces = {self.texts[i]: (model.get_score(i), (i,)) for i in usual}
         # With every start of a piece, so that a search can stop where no piece goes on.
         self.starts = {text[:end]: () for text in self.pieces for end in range(1, len(text))} | self.pieces
         self.byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
@@ -49,6 +57,14 @@ class PieceVocabulary:
         marks = [mark for mark in ",.;:!?" if not any(re.search(rf"[^\W_]{re.escape(mark)}", text) for text in self.pieces)]
         ended = rf" *[^\W_]+(?=[{''.join(marks)}])|" if marks else ""
         self.words = re.compile(rf"\n|{ended} *[^ \n]+| +")
+        # The starts as a table of steps: (number of a start, next character) leads to the number of a longer one.
+        numbers = {"": 0} | {text: number for number, text in enumerate(self.starts, 1)}
+        steps = np.array([numbers[text[:-1]] << 21 | ord(text[-1]) for text in self.starts], dtype=np.int64)
+        order = np.argsort(steps)
+        self.steps, self.reached = steps[order], order + 1
+        self.longest = max(map(len, self.pieces))
+        self.losses = np.array([math.inf, *(-found[0] if found else math.inf for found in self.starts.values())])
+        self.ids = np.array([-1, *(found[1][0] if found else -1 for found in self.starts.values())], dtype=np.int32)
 
     def lattice(self, word: str, count: int) -> list[list[tuple[float, int, tuple]]]:
         """For every place in a word its ``count`` best last pieces: loss of the best way through it, begin, piece."""
@@ -91,6 +107,63 @@ class PieceVocabulary:
         pieces.reverse()
         return -arrivals[-1][0][0], tuple(chain.from_iterable(pieces)), gap
 
+    def best_of_all(self, words: list[str]) -> dict[str, tuple[float, tuple[int, ...], float]]:
+        """``best`` of many different words, with the forward pass taken over all short ones together."""
+        found = {word: self.best(word) for word in words if len(word) > MAX_SHORT_WORD}
+        words = sorted((word for word in words if len(word) <= MAX_SHORT_WORD), key=len, reverse=True)
+        if not words:
+            return found
+        # Rows are places in a word and columns are words, so every step below reads whole stretches of memory.
+        number, sizes = len(words), np.array(list(map(len, words)))
+        longest = int(sizes[0])
+        inside = np.arange(longest)[:, None] < sizes
+        letters = np.zeros((longest + self.longest, number), dtype=np.int64)
+        letters[:longest].T[inside.T] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        letters = letters.ravel()
+        # Follow all places at once, a character at a time, for as long as some piece goes on.
+        places, at, nodes, costs = np.flatnonzero(inside), 0, [], []
+        while len(places) and len(nodes) < self.longest:
+            wanted = at << 21 | letters[places + len(nodes) * number]
+            index = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+            known = self.steps[index] == wanted
+            places, at = places[known], self.reached[index[known]]
+            nodes.append(np.zeros(longest * number, dtype=np.int32))
+            costs.append(np.full(longest * number, math.inf))
+            nodes[-1][places], costs[-1][places] = at, self.losses[at]
+        nodes, costs = np.stack(nodes), np.stack(costs).reshape(-1, longest, number)
+        strange = (inside & np.isinf(costs[0])).any(axis=0)
+        losses, seconds = np.full((2, longest + 1, number), math.inf)
+        lengths = np.zeros((longest + 1, number), dtype=np.int64)
+        losses[0] = 0.0
+        for end in range(1, longest + 1):
+            long = np.searchsorted(-sizes, -end, side="right")
+            first, second, length = losses[end, :long], seconds[end, :long], lengths[end, :long]
+            # The longest last piece goes first, so it wins ties.
+            for size in range(min(end, len(nodes)), 0, -1):
+                way = losses[end - size, :long] + costs[size - 1, end - size, :long]
+                better = way < first
+                np.minimum(second, np.maximum(first, way), out=second)
+                np.minimum(first, way, out=first)
+                length[better] = size
+        ends, gaps, going = sizes.copy(), np.full(number, math.inf), np.flatnonzero(~strange)
+        pieces = np.full((number, longest), -1, dtype=np.int32)
+        scores = -losses[sizes, np.arange(number)]
+        for place in range(longest - 1, -1, -1):
+            end = ends[going]
+            size = lengths[end, going]
+            gaps[going] = np.minimum(gaps[going], seconds[end, going] - losses[end, going])
+            pieces[going, place] = self.ids[nodes[size - 1, (end - size) * number + going]]
+            ends[going] = end - size
+            going = going[end > size]
+            if not len(going):
+                break
+        counts = (pieces >= 0).sum(axis=1)
+        bounds, flat = np.cumsum(counts).tolist(), pieces[pieces >= 0].tolist()
+        for word, score, gap, count, bound, odd in zip(words, scores.tolist(), gaps.tolist(), counts.tolist(), bounds,
+                                                       strange.tolist()):
+            found[word] = self.best(word) if odd else (score, tuple(flat[bound - count:bound]), gap)
+        return found
+
     def segment(self, word: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best segmentations of a word with their scores, best first."""
         size, arrivals = len(word), self.lattice(word, count)
@@ -106,13 +179,14 @@ class PieceVocabulary:
                 heapq.heappush(frontier, (loss - done, begin, order, score + done, piece + tail))
         return found
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation."""
-        texts = list(map(self.texts.get, ids))
-        if None not in texts:
+        ids = np.asarray(ids, dtype=np.int32)
+        texts = self.texts[ids].tolist()
+        if not self.is_byte[ids].any():
             return "".join(texts)[1:]
         parts, pending = [], bytearray()
-        for piece, text in zip(ids, texts):
+        for piece, text in zip(ids.tolist(), texts):
             if text is None:
                 pending.append(self.byte_values[piece])
                 continue
@@ -124,42 +198,78 @@ class PieceVocabulary:
         return "".join(parts)[1:]
 
 
-class Encoder(dict):
-    """The best segmentation of every word, found when first needed, with its score and the loss of the second best."""
+class Encoder:
+    """Joins the segmentations of words to those of texts.
+
+    Keeps the best segmentation of the words met so far in arrays: its score, the loss of the second best, and its pieces.
+    """
 
     def __init__(self, vocabulary: PieceVocabulary, count: int):
-        super().__init__()
         self.vocabulary, self.count = vocabulary, count
+        self.numbers: dict[str, int] = {}
+        self.scores, self.gaps = np.empty((2, 0))
+        self.sizes, self.begins, self.pieces = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
 
-    def __missing__(self, word: str) -> tuple[float, tuple[int, ...], float]:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = found = self.vocabulary.best(word)
-        return found
+    def _pieces_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of the numbered words in a row, and where each word ends in it."""
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        return self.pieces[np.arange(sizes.sum()) + np.repeat(self.begins[numbers] - ends + sizes, sizes)], ends
 
-    def encode(self, text: str) -> list[tuple[float, list[int]]]:
-        """The best segmentations of a whole text with their scores, best first."""
-        if not text:
-            return [(0.0, [])]
-        words = self.vocabulary.words.findall(" " + text)
-        scores, usual, gaps = zip(*map(self.__getitem__, words))
-        usual, others = list(usual), {}
+    def _learn(self, used: set[str]) -> None:
+        """Find the segmentations of the words that aren't known yet. When there are too many, only ``used`` stay."""
+        new = sorted(used.difference(self.numbers), key=len)
+        if len(self.numbers) + len(new) > MAX_CACHED_WORDS:
+            kept = [word for word in used if word in self.numbers]
+            places = np.array([self.numbers[word] for word in kept], dtype=np.int64)
+            self.pieces = self._pieces_of(places)[0]
+            self.scores, self.gaps, self.sizes = self.scores[places], self.gaps[places], self.sizes[places]
+            self.numbers = dict(zip(kept, range(len(kept))))
+            self.begins = np.cumsum(self.sizes) - self.sizes
+        found = {}
+        for begin in range(0, len(new), WORDS_AT_ONCE):
+            found.update(self.vocabulary.best_of_all(new[begin:begin + WORDS_AT_ONCE]))
+        if not found:
+            return
+        scores, pieces, gaps = zip(*found.values())
+        self.numbers.update(zip(found, range(len(self.numbers), len(self.numbers) + len(found))))
+        self.scores, self.gaps = np.append(self.scores, scores), np.append(self.gaps, gaps)
+        self.sizes = np.append(self.sizes, list(map(len, pieces)))
+        self.pieces = np.append(self.pieces, np.fromiter(chain.from_iterable(pieces), dtype=np.int32))
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def encode_all(self, texts: list[str]) -> Iterator[list[tuple[float, np.ndarray]]]:
+        """For every text its best segmentations with their scores, best first."""
+        words = [self.vocabulary.words.findall(" " + text) if text else [] for text in texts]
+        self._learn(set().union(*words))
+        return map(self._join, words)
+
+    def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
+        """The best segmentations of one text with their scores, best first."""
+        return next(self.encode_all([text]))
+
+    def _join(self, words: list[str]) -> list[tuple[float, np.ndarray]]:
+        if not words:
+            return [(0.0, np.empty(0, dtype=np.int32))]
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        pieces, ends = self._pieces_of(numbers)
         # Only the words that lose least by their second choice can differ in the next best segmentations,
         # so only these are searched for more than their best one.
+        places = sorted(np.argsort(self.gaps[numbers], kind="stable")[:self.count - 1].tolist())
+        others = [self.vocabulary.segment(words[place], self.count) for place in places]
         choices: list[tuple[float, tuple]] = [(0.0, ())]
-        for place in heapq.nsmallest(self.count - 1, range(len(words)), key=gaps.__getitem__):
-            others[place] = self.vocabulary.segment(words[place], self.count)
-            best, usual[place] = others[place][0]
+        for found in others:
             choices = heapq.nsmallest(self.count, [
-                (loss + best - score, changes + ((place, rank),) if rank else changes)
-                for loss, changes in choices for rank, (score, _) in enumerate(others[place])])
-        top, found = sum(scores), []
-        for loss, changes in choices:
-            chosen = usual.copy() if changes else usual
-            for place, rank in changes:
-                chosen[place] = others[place][rank][1]
-            found.append((top - loss, list(chain.from_iterable(chosen))))
-        return found
+                (loss + found[0][0] - score, (*ranks, rank))
+                for loss, ranks in choices for rank, (score, _) in enumerate(found)])
+        top, texts = float(self.scores[numbers].sum()), []
+        for loss, ranks in choices:
+            parts, done = [], 0
+            for place, found, rank in zip(places, others, ranks):
+                parts += pieces[done:ends[place - 1] if place else 0], np.array(found[rank][1], dtype=np.int32)
+                done = ends[place]
+            texts.append((top - loss, np.concatenate([*parts, pieces[done:]])))
+        return texts
 
 
 def encode_documents(documents: DataFrame, text: str = "text", count: int = 2,
@@ -179,14 +289,13 @@ def encode_documents(documents: DataFrame, text: str = "text", count: int = 2,
 
     def encode(batch: pa.RecordBatch) -> list:
         encoder, rows = shared.value, []
-        for value in texts_of(field_of(batch, text)):
-            (score, pieces), *others = encoder.encode(value.decode("utf-8", "replace"))
-            # A batch holds millions of ids, which take half the memory as numbers of 32 bits.
-            rows.append((np.array(pieces, dtype=np.int32), score, [np.array(ids, dtype=np.int32) for _, ids in others],
-                         [s for s, _ in others], encoder.vocabulary.decode(pieces)))
+        texts = [value.decode("utf-8", "replace") for value in texts_of(field_of(batch, text))]
+        for (score, pieces), *others in encoder.encode_all(texts):
+            rows.append((pieces, score, [ids for _, ids in others], [s for s, _ in others],
+                         encoder.vocabulary.decode(pieces)))
         return [list(values) for values in zip(*rows)] if rows else [[]] * 5
 
     ids = ArrayType(IntegerType())
     return add_columns(as_documents(documents), StructType([
         column("pieces", ids), column("score", DoubleType()), column("other_pieces", ArrayType(ids)),
-        column("other_scores", ArrayType(DoubleType())), column("decoded_text", StringType())]), encode)
+        column("other_scores", ArrayType(DoubleType())), column("decoded_text", StringType())]), encode, RUN_BYTES)
