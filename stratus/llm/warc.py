@@ -29,6 +29,7 @@ from stratus.llm.batches import saved
 
 ARCHIVE_BYTES = 32_000_000
 DICTIONARY_BYTES = 64_000
+TRAINING_BYTES = 6_400_000
 _DICTIONARY_FRAME = 0x184D2A5D
 _RECORD = re.compile(rb"WARC/1\.1\r\n(.*?)\r\n\r\n(.*)\r\n\r\n", re.DOTALL)
 
@@ -76,20 +77,27 @@ def parse_record(record: bytes) -> dict:
             "payload": payload.decode() if fields["WARC-Type"] == "response" else None}
 
 
+def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary for records like these, trained on records from the whole list.
+
+    Where there is too little text to train on, the text itself is the dictionary.
+    """
+    starts = [record[:DICTIONARY_BYTES] for record in records]
+    sample = starts[::max(1, sum(map(len, starts)) // TRAINING_BYTES)]
+    if len(sample) >= 50 and sum(map(len, sample)) >= 8 * DICTIONARY_BYTES:
+        try:
+            return zstandard.train_dictionary(DICTIONARY_BYTES, sample)
+        except zstandard.ZstdError:  # Records without common parts, or all alike.
+            pass
+    text = b"".join(record[:max(256, DICTIONARY_BYTES // len(sample))] for record in sample)
+    return zstandard.ZstdCompressionDict(text[:DICTIONARY_BYTES], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 def write_archive(target, records: list[bytes]) -> None:
     """Write records to an open file, after a dictionary built from them."""
-    dictionary = None
-    # A dictionary pays, and can be trained, only with enough material.
-    if len(records) >= 50 and sum(map(len, records)) >= 8 * DICTIONARY_BYTES:
-        sample, size = [], 0
-        for record in records[::max(1, len(records) // 2000)]:
-            sample.append(record[:DICTIONARY_BYTES])
-            size += len(sample[-1])
-            if size >= 100 * DICTIONARY_BYTES:
-                break
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample)
-        data = dictionary.as_bytes()
-        target.write(struct.pack("<II", _DICTIONARY_FRAME, len(data)) + data)
+    dictionary = build_dictionary(records)
+    data = dictionary.as_bytes()
+    target.write(struct.pack("<II", _DICTIONARY_FRAME, len(data)) + data)
     compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
     for record in records:
         target.write(compressor.compress(record))
