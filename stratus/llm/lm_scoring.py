@@ -57,16 +57,28 @@ def count_words(documents: DataFrame, text: str, is_target: str) -> DataFrame:
     return partial.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
-class BigramModel:
-    """Word losses (nats) under interpolated word and pair counts."""
+def occurrences(slots: np.ndarray) -> np.ndarray:
+    """How often each slot occurs in the whole array."""
+    _, places, counts = np.unique(slots, return_inverse=True, return_counts=True)
+    return counts[places]
 
-    def __init__(self, counts: np.ndarray):
-        self.words, self.pairs = counts[:VOCABULARY], counts[VOCABULARY:]
-        self.chances = (self.words + 1) / (self.words.sum() + VOCABULARY)
 
-    def losses(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        chances = self.chances[words]
-        chances[1:] = (self.pairs[pairs] + SMOOTHING * chances[1:]) / (self.words[words[:-1]] + SMOOTHING)
+class BigramModel:
+    """Word losses (nats) under interpolated word and pair counts, each occurrence counted with ``weight``."""
+
+    def __init__(self, counts: np.ndarray, weight: float = 1.0):
+        self.words, self.pairs, self.weight = counts[:VOCABULARY] * weight, counts[VOCABULARY:] * weight, weight
+        self.total = self.words.sum()
+
+    def losses(self, words: np.ndarray, pairs: np.ndarray, counted: bool) -> np.ndarray:
+        """The loss of every word. A text that was ``counted`` is first taken out of the counts."""
+        usual, followed, total = self.words[words], self.pairs[pairs], self.total
+        if counted:
+            usual = np.maximum(usual - self.weight * occurrences(words), 0.0)
+            followed = np.maximum(followed - self.weight * occurrences(pairs), 0.0)
+            total = total - self.weight * len(words)
+        chances = (usual + 1) / (total + VOCABULARY)
+        chances[1:] = (followed + SMOOTHING * chances[1:]) / (usual[:-1] + SMOOTHING)
         return -np.log(np.minimum(chances, 1.0))
 
 
@@ -76,12 +88,17 @@ def fit_models(documents: DataFrame, text: str, is_target: str) -> tuple[BigramM
     table = count_words(documents, text, is_target).toPandas()
     counts[0, table["slot"]], counts[1, table["slot"]] = table["target"], table["background"]
     scale = counts[0, :VOCABULARY].sum() / max(counts[1, :VOCABULARY].sum(), 1)
-    return BigramModel(counts[0]), BigramModel(counts[1] * scale)
+    return BigramModel(counts[0]), BigramModel(counts[1], scale)
 
 
-def score_documents(documents: DataFrame, models: tuple[BigramModel, BigramModel], text: str = "text") -> DataFrame:
+def score_documents(documents: DataFrame, models: tuple[BigramModel, BigramModel], text: str = "text",
+                    is_target: str | None = None) -> DataFrame:
     """The cross-entropy difference of every document.
 
+    Where the documents are those that the models were fitted on, ``is_target``
+    names the same column as there. Each is then scored by what the others
+    count, so a target text gains nothing from having been counted.
+
     Returns the document (a struct), ``n_words``, ``target_loss`` and
     ``background_loss`` (nats per word) and ``difference`` (the first less the
     second). Null texts and texts without words have 0 words and null losses.
@@ -92,13 +109,16 @@ def score_documents(documents: DataFrame, models: tuple[BigramModel, BigramModel
 
     def score(batch: pa.RecordBatch) -> list:
         rows = []
-        for value in texts_of(field_of(batch, text)):
+        fitted = is_target is not None
+        targets = field_of(batch, is_target).to_pylist() if fitted else [False] * batch.num_rows
+        for value, target in zip(texts_of(field_of(batch, text)), targets):
             words, pairs = word_slots(value)
             if not len(words):
                 rows.append((0, None, None, None))
                 continue
-            target, background = (model.losses(words, pairs) for model in shared.value)
-            rows.append((len(words), float(target.mean()), float(background.mean()), float((target - background).mean())))
+            wanted, usual = shared.value
+            losses = wanted.losses(words, pairs, bool(target)), usual.losses(words, pairs, fitted)
+            rows.append((len(words), *(float(loss.mean()) for loss in losses), float((losses[0] - losses[1]).mean())))
         return [list(values) for values in zip(*rows)] if rows else [[]] * 4
 
     return add_columns(as_documents(documents), StructType([

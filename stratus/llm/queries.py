@@ -75,9 +75,11 @@ def document_quality_differences(spark: SparkSession, tables_dir: str) -> DataFr
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
     # The labels grow with the documents, so both sides are shuffled at every size.
-    marked = documents.join(good.hint("shuffle_hash"), "doc_id", "left")
+    folder = new_work_dir(spark, "marked-documents")
+    documents.join(good.hint("shuffle_hash"), "doc_id", "left").write.mode("overwrite").parquet(folder)
+    marked = spark.read.parquet(folder)
     models = lm_scoring.fit_models(marked, "text", "good")
-    return lm_scoring.score_documents(documents, models).select(
+    return lm_scoring.score_documents(marked, models, is_target="good").select(
         "document.doc_id", "n_words", "target_loss", "background_loss", "difference")
 
 

@@ -234,6 +234,37 @@ def test_scores_favour_texts_like_the_target(spark):
     assert scores[0] < scores[1] and scores[2:] == [None, None]
 
 
+def test_counted_texts_score_like_others(spark):
+    chance = random.Random(11)
+    good, plain = [f"g{n}" for n in range(400)], [f"p{n}" for n in range(400)]
+    made = [" ".join(chance.choices(good + plain[:200] if n % 2 else plain, k=80)) for n in range(400)]
+    # Only half of the good texts are marked as such.
+    marked = table(spark, [*made, None]).withColumn("good", F.expr("doc_id % 4 = 1"))
+    models = lm_scoring.fit_models(marked, "text", "good")
+    found = lm_scoring.score_documents(marked, models, is_target="good").select("document.doc_id", "difference").collect()
+    scores = [np.array([row.difference for row in found if row.doc_id < 400 and row.doc_id % 4 == n]) for n in range(4)]
+    above = (scores[1][:, None] < scores[3]).mean()
+    assert 0.35 < above < 0.65
+    assert max(scores[3]) < min(scores[0])
+
+
+def test_short_words_are_searched_together_as_one_by_one():
+    vocabulary = pieces.PieceVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    chance = random.Random(2)
+    words = {"".join(chance.choices("abcdeinorst ABC19,.'é漢😀\x00", k=chance.randint(1, 40))) for _ in range(3000)}
+    assert vocabulary.best_of_all(list(words)) == {word: vocabulary.best(word) for word in words}
+    assert vocabulary.best_of_all([]) == {}
+
+
+@pytest.mark.parametrize("records", [[b"one"], [b"same" * 5000] * 60, [bytes([n]) for n in range(80)]])
+def test_small_archives_have_a_dictionary_too(records):
+    records = [warc.build_record(n, None, text, None) for n, text in enumerate(records)]
+    target = io.BytesIO()
+    warc.write_archive(target, records)
+    assert target.getvalue()[:4] == b"\x5d\x2a\x4d\x18"
+    assert list(warc.read_archive(io.BytesIO(target.getvalue()))) == records
+
+
 def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
     from stratus.llm import words
 
