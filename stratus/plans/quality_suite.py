@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import MOON_PHASES
 from stratus.operators import quality as q
+from stratus.operators.quantiles import exact_quantiles
 from stratus.plans.star import STAR_CTES_SQL
 
 DIM_CITIES = "dim_cities"
@@ -87,13 +88,19 @@ def check_ranges(tables: dict[str, DataFrame]) -> DataFrame:
     return _per_table_counts(tables, RANGE_CHECKS, build).withColumnRenamed("__value", "violations")
 
 
-def check_quantiles(fact: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """The seven quantile checks; exact interpolated by default, approximate on request."""
+def check_quantiles(fact: DataFrame, approximate: bool = False, accuracy: int = 10_000,
+                    in_passes: bool = False) -> DataFrame:
+    """The seven quantile checks; exact interpolated by default, approximate on request.
+
+    With ``in_passes`` they are exact in bounded memory, for stored facts whose
+    measures have too many different values for one task; the fact is read at once.
+    """
+    exact = exact_quantiles(fact, [check[:2] for check in QUANTILE_CHECKS]) if in_passes and not approximate else None
     aggs = []
     for i, (col, quant, _, _, _) in enumerate(QUANTILE_CHECKS):
         expr = q.approx_quantile(col, quant, accuracy) if approximate else q.exact_quantile(col, quant)
-        aggs.append(expr.cast("double").alias(f"__q{i}"))
-    row = fact.agg(*aggs)
+        aggs.append((expr if exact is None else F.lit(exact[i])).cast("double").alias(f"__q{i}"))
+    row = fact.agg(*aggs) if exact is None else fact.sparkSession.range(1).select(*aggs)
     rows = F.array(*[F.struct(F.lit(col).alias("column_name"), F.lit(float(quant)).alias("quantile"),
                               F.col(f"__q{i}").alias("quantile_value"),
                               F.lit(float(lo)).alias("min_value"), F.lit(float(hi)).alias("max_value"),
