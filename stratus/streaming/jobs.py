@@ -1,12 +1,17 @@
 """Continuous versions of the weather jobs (Structured Streaming).
 
 Each job reads a table folder as a file stream (any number of files, any
-order, one or more files per micro-batch), processes what is available, and
+order), processes what is available, and
 returns the maintained result as a batch DataFrame. Progress is checkpointed
 in the job's work folder (by default a new folder under
 ``spark.checkpoint.dir``); calling the job again with the same ``work_dir``
 resumes where it stopped, without losing or applying a file twice.
 
+A micro-batch takes every file that has arrived since the last one. A merge
+rewrites the months it touches, so a long backlog taken in one step costs as much
+as a full build, while one step per file would rewrite the table once per file.
+``files_per_batch`` sets a limit where smaller steps are wanted.
+
 * newest-per-key tables (observations, station snapshots, staging, fact) use
   ``NewestWinsTable``: the table itself is the state, merged per micro-batch;
 * row-wise outputs (flattened responses, late-arrival alerts) use the
@@ -36,15 +41,17 @@ VERSION = ["extraction_date", "__h0", "__h1"]
 PARTITION = "__month"
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a file stream with its fixed schema.
 
     A table stored as one ``<name>.parquet`` file is picked out of its folder by
-    a file-name filter; a table stored as a folder is streamed file by file.
+    a file-name filter; of a table stored as a folder, each micro-batch takes
+    all new files, or at most ``files_per_batch``.
     """
     path = table_path(spark, tables_dir, name)
-    reader = (spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet") and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -68,28 +75,30 @@ def _work(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
 
 
 def _newest_wins(spark: SparkSession, stream: DataFrame, purpose: str, keys: list[str], partition_expr,
-                 prepare, work_dir: str | None = None) -> NewestWinsTable:
+                 prepare, work_dir: str | None = None, reduced: bool = False) -> NewestWinsTable:
     work = _work(spark, work_dir, purpose)
     table = NewestWinsTable(spark, f"{work}/table", keys, VERSION, PARTITION, partition_expr)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch), batch_id)
+        table.merge(prepare(batch), batch_id, reduced)
 
     _run(stream.writeStream.foreachBatch(apply), f"{work}/checkpoint")
     return table
 
 
-def stream_latest_observation(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_latest_observation(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
     """Newest extraction per address and day, maintained from a stream of raw observations."""
-    stream = read_stream(spark, tables_dir, "raw_weather")
+    stream = read_stream(spark, tables_dir, "raw_weather", files_per_batch)
     table = _newest_wins(spark, stream, "stream-latest", star.OBSERVATION_KEY, month_of("datetime"),
                          _with_fingerprint, work_dir)
     return table.read().select(*schemas.names(schemas.RAW_WEATHER_FIELDS))
 
 
-def stream_station_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_station_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Newest daily station snapshots, maintained from a stream of raw station rows."""
-    stream = read_stream(spark, tables_dir, "raw_stations")
+    stream = read_stream(spark, tables_dir, "raw_stations", files_per_batch)
     table = _newest_wins(spark, stream, "stream-stations", star.STATION_KEY, month_of("datetime"),
                          _with_fingerprint, work_dir)
     return star.stage_stations(table.read())
@@ -108,30 +117,33 @@ def _fixed_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, star.dim_stations(star.stg_stations(raw_stations)), "stream-dim")
 
 
-def stream_stg_weather_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_stg_weather_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Staged observations merged continuously, newest extraction per address and day winning."""
     dim = _fixed_dimension(spark, tables_dir)
-    stream = read_stream(spark, tables_dir, "raw_weather")
+    stream = read_stream(spark, tables_dir, "raw_weather", files_per_batch)
     table = _newest_wins(spark, stream, "stream-stg", ["full_city_name", "measurement_date"],
-                         month_of("measurement_date"), _staged(dim), work_dir)
+                         month_of("measurement_date"), _staged(dim), work_dir, reduced=True)
     return table.read().select(*schemas.names(schemas.STG_WEATHER_FIELDS))
 
 
-def stream_fact_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_fact_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Fact rows maintained continuously per address and day, newest extraction winning."""
     dim = _fixed_dimension(spark, tables_dir)
-    stream = read_stream(spark, tables_dir, "raw_weather")
+    stream = read_stream(spark, tables_dir, "raw_weather", files_per_batch)
     stage = _staged(dim)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return star.fact_weather(stage(batch), extra=["full_city_name", *VERSION])
 
     table = _newest_wins(spark, stream, "stream-fact", ["full_city_name", "measurement_date"],
-                         month_of("measurement_date"), prepare, work_dir)
+                         month_of("measurement_date"), prepare, work_dir, reduced=True)
     return table.read().select(*schemas.names(schemas.FACT_FIELDS))
 
 
-def stream_response_flatten(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_response_flatten(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Validate and flatten responses as they arrive; non-ok ones go to a quarantine output."""
     work = _work(spark, work_dir, "stream-responses")
     flat = BatchFolderSink(f"{work}/flattened")
@@ -146,17 +158,18 @@ def stream_response_flatten(spark: SparkSession, tables_dir: str, work_dir: str
         finally:
             classified.unpersist()
 
-    stream = read_stream(spark, tables_dir, "weather_responses")
+    stream = read_stream(spark, tables_dir, "weather_responses", files_per_batch)
     _run(stream.writeStream.foreachBatch(apply), f"{work}/checkpoint")
     schema = "response_id BIGINT, " + schemas.RAW_WEATHER
     return flat.read(spark, schema)
 
 
 def stream_late_arrival_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                               threshold_days: int = 30) -> DataFrame:
+                               threshold_days: int = 30,
+                               files_per_batch: int | None = None) -> DataFrame:
     """One alert per raw observation row arriving more than ``threshold_days`` after its day."""
     work = _work(spark, work_dir, "stream-alerts")
-    stream = read_stream(spark, tables_dir, "raw_weather")
+    stream = read_stream(spark, tables_dir, "raw_weather", files_per_batch)
     alerts = (stream.select("address", "datetime", "extraction_date",
                             lag_days("extraction_date", "datetime").alias("lag_days"))
               .where(F.col("lag_days") > threshold_days))
@@ -166,7 +179,8 @@ def stream_late_arrival_alerts(spark: SparkSession, tables_dir: str, work_dir: s
         f"{work}/alerts")
 
 
-def stream_extraction_day_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_extraction_day_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Running rows, distinct addresses and day range per extraction day.
 
     Spark's state store keeps exact per (extraction day, address) aggregates;
@@ -174,7 +188,7 @@ def stream_extraction_day_counts(spark: SparkSession, tables_dir: str, work_dir:
     so a replayed micro-batch cannot count twice.
     """
     work = _work(spark, work_dir, "stream-day-counts")
-    stream = read_stream(spark, tables_dir, "raw_weather")
+    stream = read_stream(spark, tables_dir, "raw_weather", files_per_batch)
     per_address = (stream.withColumn("extraction_day", utc_date(F.timestamp_millis(F.col("extraction_date"))))
                    .groupBy("extraction_day", "address")
                    .agg(F.count(F.lit(1)).alias("rows"), F.min("datetime").alias("min_day"),
@@ -183,7 +197,7 @@ def stream_extraction_day_counts(spark: SparkSession, tables_dir: str, work_dir:
                             month_of("extraction_day"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("__batch", F.lit(batch_id)), batch_id)
+        table.merge(batch.withColumn("__batch", F.lit(batch_id)), batch_id, reduced=True)
 
     _run(per_address.writeStream.outputMode("update").foreachBatch(apply), f"{work}/checkpoint")
     return (table.read().groupBy("extraction_day")
@@ -196,10 +210,11 @@ STREAM_RULES = [("humidity", 0, 100), ("precipprob", 0, 100), ("cloudcover", 0,
                 ("winddir", 0, 360), ("uvindex", 0, 10), ("moonphase", 0, 1)]
 
 
-def stream_quality_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_quality_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Running counts of checked and out-of-range raw readings, one row per rule."""
     work = _work(spark, work_dir, "stream-quality")
-    stream = read_stream(spark, tables_dir, "raw_weather")
+    stream = read_stream(spark, tables_dir, "raw_weather", files_per_batch)
     per_rule = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                   F.col(c).isNotNull().cast("int").alias("checked"),
                                   out_of_range(c, lo, hi).cast("int").alias("violations"))

@@ -39,15 +39,18 @@ class NewestWinsTable:
     def _order(self) -> list[Column]:
         return [F.col(c).desc_nulls_last() for c in self.version_cols]
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        rows = batch.withColumn(self.partition_col, self.partition_expr)
-        newest = latest_per_key(rows, self.keys, order=self._order()).persist()
+    def merge(self, batch: DataFrame, batch_id: int | None = None, reduced: bool = False) -> None:
+        """Merge a micro-batch; ``reduced`` says that it holds each key once already."""
+        newest = batch.withColumn(self.partition_col, self.partition_expr)
+        if not reduced:
+            newest = latest_per_key(newest, self.keys, order=self._order())
         self.schema = newest.schema
+        finish_replacement(self.spark, self.path, self.partition_col)
+        if not table_exists(self.spark, self.path):
+            write_table(newest, self.path, self.partition_col)
+            return
+        newest = newest.persist()
         try:
-            finish_replacement(self.spark, self.path, self.partition_col)
-            if not table_exists(self.spark, self.path):
-                write_table(newest, self.path, self.partition_col)
-                return
             touched = [r[0] for r in newest.select(self.partition_col).distinct().collect()]
             if not touched:
                 return

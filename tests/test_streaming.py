@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratus import schemas
@@ -26,11 +27,25 @@ def _split_raw(spark, parts: int) -> str:
 
 def test_latest_observation_stream_equals_batch_in_any_order(spark):
     folder = _split_raw(spark, 5)
-    got = sj.stream_latest_observation(spark, folder)
+    got = sj.stream_latest_observation(spark, folder, files_per_batch=1)
     want = star.latest_observations(spark.read.schema(schemas.RAW_WEATHER).parquet(os.path.join(folder, "raw_weather")))
     assert_same_rows(spark_rows(got), spark_rows(want), "stream latest")
 
 
+@pytest.mark.parametrize("job", [
+    sj.stream_extraction_day_counts,
+])
+def test_backlog_is_taken_in_one_micro_batch(spark, job):
+    folder = _split_raw(spark, 3)
+    stations = spark.read.schema(schemas.RAW_STATIONS).parquet(
+        os.path.join(tables_dir("sf0.001"), "raw_stations.parquet"))
+    stations.repartition(3).write.parquet(os.path.join(folder, "raw_stations"))
+    work = new_work_dir(spark, "test-backlog")
+    got = job(spark, folder, work)
+    assert [name for name in os.listdir(os.path.join(work, "checkpoint", "commits")) if name.isdigit()] == ["0"]
+    assert_same_rows(spark_rows(got), spark_rows(job(spark, folder, files_per_batch=2)), "backlog in one step")
+
+
 def test_fact_stream_equals_full_build(spark):
     d = tables_dir("sf0.001")
     got = sj.stream_fact_merge(spark, d)
