@@ -38,6 +38,7 @@ def test_latest_observation_stream_equals_batch_in_any_order(spark):
     sj.stream_station_snapshots,
     sj.stream_stg_weather_merge,
     sj.stream_latest_observation,
+    sj.stream_quality_counts,
 ])
 def test_backlog_is_taken_in_one_micro_batch(spark, job):
     folder = _split_raw(spark, 3)
