@@ -412,9 +412,9 @@ def raw_weather_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for fmt, label in (("json", "ndjson"), ("csv", "csv")):
         path = f"{root}/{fmt}"
-        landing.write_rows(raw, path, landing.WEATHER, fmt)
+        landing.write_rows(raw, path, landing.WEATHER, fmt, compression="gzip")
         back = landing.read_rows(spark, path, landing.WEATHER, fmt)
-        rows.append((label, written, back.count(), back.exceptAll(raw).count()))
+        rows.append((label, written, back.count(), landing.unmatched_rows(back, raw)))
     return spark.createDataFrame(rows, "format STRING, rows_written BIGINT, rows_read BIGINT, rows_unmatched BIGINT")
 
 

@@ -29,6 +29,16 @@ def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[Column
     return [F.expr(f"xxhash64({cols})"), F.expr(f"hash({cols})")]
 
 
+def row_digest(df: DataFrame, like_groups: bool = False) -> Column:
+    """SHA-256 of a row's JSON text, NULL fields included: 32 bytes that stand for the whole row.
+
+    Doubles count bit by bit, or with ``like_groups`` as in GROUP BY, where -0.0 equals 0.0.
+    """
+    cols = ", ".join(f"`{name}` + 0D AS `{name}`" if like_groups and kind == "double" else f"`{name}`"
+                     for name, kind in df.dtypes)
+    return F.expr(f"unhex(sha2(to_json(struct({cols}), map('ignoreNullFields', 'false')), 256))")
+
+
 def version_order(df: DataFrame, version: str, exclude: tuple[str, ...] = ()) -> list[Column]:
     """Sort order that puts the newest version of a key first."""
     return [F.col(version).desc_nulls_last()] + [h.desc() for h in row_fingerprint(df, exclude)]

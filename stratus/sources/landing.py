@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.operators import path_exists
+from stratus.operators.latest import row_digest
 
 WEATHER = "weather"
 STATIONS = "stations"
@@ -65,15 +66,24 @@ def write_batches(rows: DataFrame, root: str, dataset: str, fmt: str = "json", e
         writer.option("ignoreNullFields", "false").json(dataset_path(root, dataset))
 
 
-def write_rows(rows: DataFrame, path: str, dataset: str, fmt: str) -> None:
-    """Write one set of raw rows (no batch layout) as NDJSON or CSV."""
+def write_rows(rows: DataFrame, path: str, dataset: str, fmt: str, compression: str = "none") -> None:
+    """Write one set of raw rows (no batch layout) as NDJSON or CSV; readers see ``compression`` from the file names."""
     out = rows
     if fmt == "csv":
         for name in _ARRAY_COLUMNS[dataset]:
             out = out.withColumn(name, F.to_json(F.col(name)))
-        out.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+        out.write.mode("overwrite").options(**_CSV_WRITE, compression=compression).csv(path)
     else:
-        out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        out.write.mode("overwrite").options(ignoreNullFields="false", compression=compression).json(path)
+
+
+def unmatched_rows(back: DataFrame, rows: DataFrame) -> int:
+    """Number of rows of ``back`` that have no equal row of their own in ``rows``.
+
+    Rows are compared by their digests, so only these move.
+    """
+    return (back.select(row_digest(back).alias("digest"))
+            .exceptAll(rows.select(row_digest(rows).alias("digest"))).count())
 
 
 def read_rows(spark: SparkSession, path: str, dataset: str, fmt: str) -> DataFrame:

@@ -37,6 +37,21 @@ def test_ndjson_and_csv_round_trip(spark):
         assert_same_rows(spark_rows(back), spark_rows(rows), fmt)
 
 
+def test_compressed_round_trip_counts_unmatched_rows(spark):
+    rows = _odd_rows(spark)
+    work = new_work_dir(spark, "test-compressed")
+    for fmt in ("json", "csv"):
+        path = os.path.join(work, fmt)
+        landing.write_rows(rows, path, landing.WEATHER, fmt, compression="gzip")
+        assert all(name.endswith(".gz") for name in os.listdir(path) if name.startswith("part-"))
+        back = landing.read_rows(spark, path, landing.WEATHER, fmt)
+        assert landing.unmatched_rows(back, rows) == 0, fmt
+        # A surplus copy and a value that moved to a neighbouring NULL column both count.
+        assert landing.unmatched_rows(back.unionByName(back), rows) == 3, fmt
+        moved = back.withColumns({"icon": F.col("source"), "source": F.col("icon")})
+        assert landing.unmatched_rows(moved, rows) == rows.where("NOT icon <=> source").count() > 0, fmt
+
+
 def test_batches_replace_only_their_own_id(spark):
     root = new_work_dir(spark, "test-batches")
     a = _odd_rows(spark).withColumn("batch_id", F.lit("20240101_20240103"))
