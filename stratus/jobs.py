@@ -60,6 +60,13 @@ class StarBuild:
     def dim_cities(self) -> DataFrame:
         return star.dim_cities(self.locations, star.stage_measures(self.raw_weather, CITY_ATTRIBUTES))
 
+    def staged_with_stored_stations(self) -> DataFrame:
+        """Staged observations checked against a written station dimension.
+
+        Its size is then known when the staging join is planned: observations don't move for a small one.
+        """
+        return star.stage_observations(self.latest, materialize(self.spark, self.dim_stations, "dim_stations"))
+
     def stored(self) -> "StoredStar":
         """Write the star tables once and return readers of the stored copies."""
         return StoredStar(self)
@@ -117,7 +124,7 @@ def fact_weather_measurement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build of the daily fact, written as the first version of the merge target."""
     b = StarBuild(spark, tables_dir)
     target = StarTarget.fresh(spark, "fact")
-    target.create_fact(b.fact)
+    target.create_fact(star.fact_weather(b.staged_with_stored_stations()))
     return target.read_fact()
 
 

@@ -7,9 +7,11 @@ as ``remote`` dropped, duplicates kept, sorted in binary order, ``[]`` when
 nothing is left.
 
 Plan: every row is packed into one struct next to its key, its list is
-exploded (``explode_outer`` keeps rows with NULL or empty lists), the elements
+exploded (``posexplode_outer`` keeps rows with NULL or empty lists), the elements
 are left-joined to the per-id row counts of the dimension, and the rows are
-regrouped by their key. The rows are computed once. When they come from a
+regrouped by their key. Only the first element carries the struct, so that a
+row's content moves and is sorted once, however long its list. The rows are
+computed once. When they come from a
 newest-per-key step on the same key, the regrouping needs no shuffle because
 the window's hash partitioning already satisfies it. Adaptive execution
 broadcasts the per-id counts when their measured size is small and shuffles
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _REF = "__stratus_ref"
+_POS = "__stratus_pos"
 _MULT = "__stratus_mult"
 _ROW = "__stratus_row"
 _KEPT = "__stratus_kept"
@@ -35,6 +38,16 @@ def dimension_multiplicity(dim: DataFrame, dim_key: str, version_col: str | None
             .groupBy(*version, F.col(dim_key).alias(_REF)).agg(F.count(F.lit(1)).alias(_MULT)))
 
 
+def _exploded(rows: DataFrame, keys: list[str], list_col: str) -> DataFrame:
+    """One row per list element, or one for an empty list; the first carries the whole row."""
+    # Wide projections are passed as SQL text: one call per projection, not per column.
+    key_sql = [f"`{k}`" for k in keys]
+    payload = ", ".join(f"`{c}`" for c in rows.columns if c not in keys)
+    return (rows.selectExpr(*key_sql, f"struct({payload}) AS {_ROW}",
+                            f"posexplode_outer(`{list_col}`) AS ({_POS}, {_REF})")
+            .selectExpr(*key_sql, f"CASE WHEN coalesce({_POS}, 0) = 0 THEN {_ROW} END AS {_ROW}", _REF))
+
+
 def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: DataFrame,
                         dim_key: str, out_col: str | None = None,
                         dropped_col: str | None = None, version_col: str | None = None) -> DataFrame:
@@ -47,16 +60,12 @@ def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: Da
     """
     out_col = out_col or list_col
     columns = rows.columns
-    payload = [c for c in columns if c not in keys]
     mult = dimension_multiplicity(dim, dim_key, version_col)
-    # Wide projections are passed as SQL text: one call per projection, not per column.
-    key_sql = [f"`{k}`" for k in keys]
-    exploded = rows.selectExpr(*key_sql, "struct(" + ", ".join(f"`{c}`" for c in payload) + f") AS {_ROW}",
-                               f"explode_outer(`{list_col}`) AS {_REF}")
+    exploded = _exploded(rows, keys, list_col)
     matched = exploded.join(mult, on=[_REF, version_col] if version_col else _REF, how="left")
     hit = F.col(_MULT).isNotNull()
     regrouped = (matched.groupBy(*keys)
-                 .agg(F.first(_ROW).alias(_ROW),
+                 .agg(F.first(_ROW, ignorenulls=True).alias(_ROW),
                       F.sort_array(F.flatten(F.collect_list(
                           F.when(hit, F.array_repeat(F.col(_REF), F.col(_MULT).cast("int")))))).alias(_KEPT),
                       F.count_if(hit).alias(_MATCHED)))
