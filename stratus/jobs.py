@@ -116,7 +116,7 @@ def stg_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build of staged observations, written as the first version of the merge target."""
     b = StarBuild(spark, tables_dir)
     target = StarTarget.fresh(spark, "stg-weather")
-    target.create_stg(b.stg_weather)
+    target.create_stg(b.staged_with_stored_stations())
     return target.read_stg()
 
 
