@@ -27,7 +27,7 @@ from stratus.functions import (
     to_measurement_date,
     whole_hour_offset,
 )
-from stratus.operators.latest import top_n_per_key
+from stratus.operators.latest import row_digest, top_n_per_key
 from stratus.plans.star import STAR_CTES_SQL
 
 def _rows():
@@ -325,8 +325,8 @@ def shared_stations(raw_stations: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows, repeated rows and repeated groups of a table (all columns compared)."""
-    # Grouping by one struct of the whole row compares every column, NULLs equal.
-    groups = df.selectExpr(f"struct({_content_sql(df, ())}) AS __row").groupBy("__row").agg(_rows().alias("__n"))
+    # The digest covers every column, NULLs equal; whole rows as keys would fill a task's memory.
+    groups = df.select(row_digest(df, like_groups=True).alias("__row")).groupBy("__row").agg(_rows().alias("__n"))
     return groups.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
