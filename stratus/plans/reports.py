@@ -306,21 +306,17 @@ def station_attribute_changes(dim: DataFrame) -> DataFrame:
 
 def shared_stations(raw_stations: DataFrame) -> DataFrame:
     """Stations reported for several requesting cities, with distances and tied snapshots."""
-    st = raw_stations.where(F.col("id").isNotNull())
-    shared_ids = (st.select("id", "city").distinct().groupBy("id").agg(_rows().alias("__cities"))
-                  .where(F.col("__cities") >= 2).select("id"))
-    st = st.join(shared_ids, on="id", how="left_semi")
-    per_pair = (st.groupBy("id", "city")
-                .agg(F.min("distance").alias("min_distance"), F.max("distance").alias("max_distance"),
-                     _rows().alias("snapshots")))
-    moments = st.select("id", "city", "datetime", "extraction_date").distinct()
-    tied_moments = (moments.groupBy("id", "datetime", "extraction_date").agg(_rows().alias("__c"))
-                    .where(F.col("__c") >= 2).drop("__c"))
-    tied = (moments.join(tied_moments, on=["id", "datetime", "extraction_date"], how="left_semi")
-            .groupBy("id", "city").agg(_rows().alias("tied_snapshots")))
-    return (per_pair.join(tied, on=["id", "city"], how="left")
-            .select("id", "city", "min_distance", "max_distance", "snapshots",
-                    F.coalesce("tied_snapshots", F.lit(0)).cast("bigint").alias("tied_snapshots")))
+    # Reduced to moments and then to pairs, so that a station in very many snapshots fills no task.
+    moments = (raw_stations.where(F.col("id").isNotNull()).groupBy("id", "city", "datetime", "extraction_date")
+               .agg(F.min("distance").alias("min_distance"), F.max("distance").alias("max_distance"),
+                    _rows().alias("snapshots")))
+    tied = ((_rows().over(Window.partitionBy("id", "datetime", "extraction_date")) >= 2)
+            & F.col("city").isNotNull() & F.col("datetime").isNotNull() & F.col("extraction_date").isNotNull())
+    pairs = (moments.withColumn("__tied", tied).groupBy("id", "city")
+             .agg(F.min("min_distance").alias("min_distance"), F.max("max_distance").alias("max_distance"),
+                  F.sum("snapshots").alias("snapshots"), F.count_if("__tied").alias("tied_snapshots")))
+    return (pairs.withColumn("__cities", _rows().over(Window.partitionBy("id")))
+            .where(F.col("__cities") >= 2).drop("__cities"))
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
