@@ -26,12 +26,13 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.session import new_work_dir
 
 PENDING = "_pending"
+_NEW, _STORED, _REPLACED, _COPY, _PLACE = "__new", "__stored", "__replaced", "__copy", "__place"
 
 
 class SchemaDrift(ValueError):
@@ -122,20 +123,22 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _overwrite_partitions(spark: SparkSession, copy: str, path: str, partition_col: str) -> None:
-    (spark.read.parquet(copy).hint("rebalance", partition_col).write.mode("overwrite")
+    # Every file of the copy holds one partition value, so its rows need no further shuffle.
+    (spark.read.parquet(copy).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_col: str, arranged: bool = False) -> None:
     """Replace the partitions that ``rows`` has.
 
     Spark removes the old partitions before it moves the new ones in. The rows are
     therefore first written to a hidden folder of the table, from which
     ``finish_replacement`` can repeat the step if this run stops in between.
+    ``arranged`` says that rows of a partition value already lie together.
     """
     spark = rows.sparkSession
     copy = f"{path}/{PENDING}/{uuid.uuid4().hex}"
-    rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(copy)
+    (rows if arranged else rows.hint("rebalance", partition_col)).write.partitionBy(partition_col).parquet(copy)
     _overwrite_partitions(spark, copy, path, partition_col)
     # Without its marker the copy no longer counts, even if only part of it gets deleted.
     discard(spark, f"{copy}/_SUCCESS")
@@ -166,32 +169,45 @@ class PreparedMerge:
         self.stats = stats or {}
         self.delta_path: str | None = None
 
-    def merged_partitions(self) -> DataFrame | None:
+    def merged_partitions(self, arranged: bool = False) -> DataFrame | None:
         """The rows the touched partitions will hold after the merge (lazy).
 
         Unmatched target rows stay; each matched target row is replaced by its
         delta row (so a key held twice stays twice); delta rows with new keys
-        are inserted, repeats included.
+        are inserted, repeats included. Target and delta rows meet in one shuffle;
+        with ``arranged`` it also puts the rows of a partition value together.
         """
         if self.mode == "create":
             return self.delta
         if self.mode == "noop":
             return None
-        columns = self.target.columns
+        columns = [f"`{c}`" for c in self.target.columns]
         target_part = self.target.where(F.col(self.partition_col).isin(self.touched))
-        ordered = [f"`{c}`" for c in columns]
-        delta = self.delta.selectExpr(*ordered)
-        kept = target_part.join(delta.select(*self.keys), on=self.keys, how="left_anti")
-        replaced = target_part.select(*self.keys).join(delta, on=self.keys, how="inner").selectExpr(*ordered)
-        inserted = delta.join(target_part.select(*self.keys), on=self.keys, how="left_anti")
-        return kept.unionByName(replaced).unionByName(inserted)
+        rows = (target_part.selectExpr(*columns, f"0 AS {_NEW}")
+                .unionByName(self.delta.selectExpr(*columns, f"1 AS {_NEW}")))
+        place = [self.partition_col]
+        if arranged:
+            # Each partition value is cut into parts, a few for every task that the session shuffles to.
+            parts = max(1, 4 * int(self.spark.conf.get("spark.sql.shuffle.partitions")) // len(self.touched))
+            rows = (rows.withColumn(_PLACE, F.pmod(F.xxhash64(*self.keys), F.lit(parts)))
+                    .repartition(self.partition_col, _PLACE))
+            place.append(_PLACE)
+        same_key = Window.partitionBy(*place, *self.keys)
+        # NULL equals no key, so such rows match nothing.
+        known = " AND ".join(f"`{key}` IS NOT NULL" for key in self.keys)
+        return (rows.withColumn(_STORED, F.sum(F.lit(1) - F.col(_NEW)).over(same_key))
+                .withColumn(_REPLACED, F.max(_NEW).over(same_key))
+                .where(f"{_NEW} = 1 OR {_REPLACED} = 0 OR NOT ({known})")
+                .withColumn(_COPY, F.explode(F.expr(
+                    f"sequence(1L, CASE WHEN {_NEW} = 1 AND {known} THEN greatest({_STORED}, 1L) ELSE 1L END)")))
+                .selectExpr(*columns))
 
     def commit(self) -> dict:
         """Write the merge into the target."""
         if self.mode == "create":
             write_table(self.delta, self.path, self.partition_col)
         elif self.mode == "merge":
-            replace_partitions(self.merged_partitions(), self.path, self.partition_col)
+            replace_partitions(self.merged_partitions(arranged=True), self.path, self.partition_col, arranged=True)
         return {"mode": self.mode, "partitions": None if self.touched is None else sorted(map(str, self.touched))}
 
     def discard_delta(self) -> None:

@@ -179,3 +179,16 @@ def test_merge_into_empty_stored_table(spark):
     for delta in (rows.limit(0), rows):
         keyed_merge(spark, path, delta, star.OBSERVATION_KEY, "month", month_of("datetime"))
     assert spark.read.parquet(path).count() == 1
+
+
+def test_merge_moves_stored_and_new_rows_once(spark):
+    path = StarTarget.fresh(spark, "test-one-shuffle").path("t")
+    keyed_merge(spark, path, weather_df(spark, [weather_row("A,X,Y", "2024-01-01", 1, tempmax=1.0),
+                                                weather_row("B,X,Y", "2024-01-02", 1, tempmax=2.0)]),
+                star.OBSERVATION_KEY, "month", month_of("datetime"))
+    merge_run = prepare_merge(spark, path, weather_df(spark, [weather_row("A,X,Y", "2024-01-01", 2, tempmax=9.0)]),
+                              star.OBSERVATION_KEY, "month", month_of("datetime"))
+    merged = merge_run.merged_partitions(arranged=True)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted((r["address"], r["tempmax"]) for r in merged.collect()) == [("A,X,Y", 9.0), ("B,X,Y", 2.0)]
