@@ -102,13 +102,14 @@ def read_table(spark: SparkSession, path: str, partition_col: str | None = None)
     return df.drop(partition_col) if partition_col else df
 
 
-def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Replace a whole table (full build)."""
+def write_table(df: DataFrame, path: str, partition_col: str | None = None, arranged: bool = False) -> None:
+    """Replace a whole table (full build); ``arranged`` as in ``replace_partitions``."""
     writer = df.write.mode("overwrite")
     if partition_col:
         # Rebalance keeps a partition value's rows together but lets adaptive
         # execution split a large value over several writers.
-        writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
+        rows = df if arranged else df.hint("rebalance", partition_col)
+        writer = rows.write.mode("overwrite").partitionBy(partition_col)
     writer.option("partitionOverwriteMode", "static").parquet(path)
 
 

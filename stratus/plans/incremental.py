@@ -113,8 +113,10 @@ class StarTarget:
         write_table(stg.withColumn(PARTITION, self.period_of()), self.path("stg_weather"), PARTITION)
         self._marks.pop("stg_weather", None)
 
-    def create_fact(self, fact: DataFrame) -> None:
-        write_table(fact.withColumn(PARTITION, self.period_of()), self.path("fact_weather_measurement"), PARTITION)
+    def create_fact(self, fact: DataFrame, arranged: bool = False) -> None:
+        """Build the fact; ``arranged`` says that it was read from stored staging, which lies by period already."""
+        write_table(fact.withColumn(PARTITION, self.period_of()), self.path("fact_weather_measurement"), PARTITION,
+                    arranged)
         self._marks.pop("fact_weather_measurement", None)
 
     def record_commit(self, name: str, merge) -> None:

@@ -192,3 +192,14 @@ def test_merge_moves_stored_and_new_rows_once(spark):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert sorted((r["address"], r["tempmax"]) for r in merged.collect()) == [("A,X,Y", 9.0), ("B,X,Y", 2.0)]
+
+
+def test_fact_from_stored_staging_is_written_without_a_shuffle(spark, monkeypatch):
+    _, _, target = _setup(spark)
+    want = spark_rows(target.read_fact())
+    hints = []
+    hint = type(target.read_stg()).hint
+    monkeypatch.setattr(type(target.read_stg()), "hint", lambda df, *args: hints.append(args) or hint(df, *args))
+    target.create_fact(star.fact_weather(target.read_stg()), arranged=True)
+    assert not hints
+    assert_same_rows(spark_rows(target.read_fact()), want, "fact from stored staging")
