@@ -6,16 +6,17 @@ station with two attribute versions appears twice), NULLs and unknown ids such
 as ``remote`` dropped, duplicates kept, sorted in binary order, ``[]`` when
 nothing is left.
 
-Plan: every row is packed into one struct next to its key, its list is
-exploded (``posexplode_outer`` keeps rows with NULL or empty lists), the elements
-are left-joined to the per-id row counts of the dimension, and the rows are
-regrouped by their key. Only the first element carries the struct, so that a
-row's content moves and is sorted once, however long its list. The rows are
-computed once. When they come from a
-newest-per-key step on the same key, the regrouping needs no shuffle because
-the window's hash partitioning already satisfies it. Adaptive execution
-broadcasts the per-id counts when their measured size is small and shuffles
-them otherwise.
+Plan: only the keys and lists are exploded, joined to the per-id row counts of the
+dimension and regrouped by key. The short lists that come out are joined back to
+the rows. When those come from a newest-per-key step on the same key, its hash
+partitioning and order already suit this join, so whole rows don't move again,
+whatever the size of the dimension, and an id that most rows name gathers only
+keys in one place. ``rows`` is therefore computed twice, the second time without its
+other columns, and must give the same rows each time.
+
+No join finds a NULL key without reshuffling the rows. The few rows that have one
+are packed into a struct instead, which travels with the first element of their list
+and is regrouped by key.
 """
 
 from __future__ import annotations
@@ -48,6 +49,28 @@ def _exploded(rows: DataFrame, keys: list[str], list_col: str) -> DataFrame:
             .selectExpr(*key_sql, f"CASE WHEN coalesce({_POS}, 0) = 0 THEN {_ROW} END AS {_ROW}", _REF))
 
 
+def _checked_lists(rows: DataFrame, keys: list[str], list_col: str, mult: DataFrame, on: list[str]) -> DataFrame:
+    """The kept elements of every list that has any, with the number of raw elements they come from."""
+    elements = rows.select(*keys, F.explode(list_col).alias(_REF))
+    return (elements.join(mult, on=on)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat(F.col(_REF), F.col(_MULT).cast("int"))))).alias(_KEPT),
+                 F.count(F.lit(1)).alias(_MATCHED)))
+
+
+def _regrouped(rows: DataFrame, keys: list[str], list_col: str, mult: DataFrame, on: list[str]) -> DataFrame:
+    """Rows with their kept elements, for keys that may be NULL."""
+    hit = F.col(_MULT).isNotNull()
+    columns = [f"`{c}`" if c in keys else f"{_ROW}.`{c}` AS `{c}`" for c in rows.columns]
+    return (_exploded(rows, keys, list_col).join(mult, on=on, how="left")
+            .groupBy(*keys)
+            .agg(F.first(_ROW, ignorenulls=True).alias(_ROW),
+                 F.sort_array(F.flatten(F.collect_list(
+                     F.when(hit, F.array_repeat(F.col(_REF), F.col(_MULT).cast("int")))))).alias(_KEPT),
+                 F.count_if(hit).alias(_MATCHED))
+            .selectExpr(*columns, _KEPT, _MATCHED))
+
+
 def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: DataFrame,
                         dim_key: str, out_col: str | None = None,
                         dropped_col: str | None = None, version_col: str | None = None) -> DataFrame:
@@ -59,28 +82,18 @@ def validate_references(rows: DataFrame, keys: list[str], list_col: str, dim: Da
     every row is then checked against its own version of the dimension.
     """
     out_col = out_col or list_col
-    columns = rows.columns
     mult = dimension_multiplicity(dim, dim_key, version_col)
-    exploded = _exploded(rows, keys, list_col)
-    matched = exploded.join(mult, on=[_REF, version_col] if version_col else _REF, how="left")
-    hit = F.col(_MULT).isNotNull()
-    regrouped = (matched.groupBy(*keys)
-                 .agg(F.first(_ROW, ignorenulls=True).alias(_ROW),
-                      F.sort_array(F.flatten(F.collect_list(
-                          F.when(hit, F.array_repeat(F.col(_REF), F.col(_MULT).cast("int")))))).alias(_KEPT),
-                      F.count_if(hit).alias(_MATCHED)))
-    out = []
-    for c in columns:
-        if c in keys:
-            out.append(f"`{c}`")
-        elif c == list_col and out_col == list_col:
-            out.append(f"{_KEPT} AS `{out_col}`")
-        else:
-            out.append(f"{_ROW}.`{c}` AS `{c}`")
-    if out_col != list_col:
-        out.append(f"{_KEPT} AS `{out_col}`")
+    on = [_REF, version_col] if version_col else [_REF]
+    known = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    keyed = rows.where(known)
+    checked = keyed.join(_checked_lists(keyed, keys, list_col, mult, on), on=keys, how="left")
+    if any(rows.schema[key].nullable for key in keys):
+        checked = checked.unionByName(_regrouped(rows.where(f"NOT ({known})"), keys, list_col, mult, on))
+    kept = f"coalesce({_KEPT}, CAST(array() AS ARRAY<STRING>)) AS `{out_col}`"
+    out = [kept if c == out_col else f"`{c}`" for c in rows.columns]
+    if out_col not in rows.columns:
+        out.append(kept)
     if dropped_col:
-        raw = f"{_ROW}.`{list_col}`"
-        out.append(f"CAST(CASE WHEN {raw} IS NULL THEN 0 ELSE size({raw}) END - {_MATCHED} AS BIGINT) "
-                   f"AS `{dropped_col}`")
-    return regrouped.selectExpr(*out)
+        out.append(f"CAST(CASE WHEN `{list_col}` IS NULL THEN 0 ELSE size(`{list_col}`) END - coalesce({_MATCHED}, 0) "
+                   f"AS BIGINT) AS `{dropped_col}`")
+    return checked.selectExpr(*out)
