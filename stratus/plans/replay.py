@@ -22,11 +22,11 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import city_from_address
-from stratus.operators import latest_per_key, validate_references, version_order
+from stratus.operators import latest_per_key, row_fingerprint, validate_references, version_order
 from stratus.plans import star
 
 SEEN = "__seen_by"
@@ -37,11 +37,15 @@ COPIES = "__copies"
 def _first_seen(raw: DataFrame, cuts: list[int]) -> DataFrame:
     """Add the number of the first run that sees a row; rows that no run sees go.
 
-    All rows of an extraction share its time, so the few distinct times are numbered and joined.
+    ``cuts`` are in ascending order. Every row halves them until one is left, so no row has to move.
     """
-    earlier = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("extraction_date")))
-    times = raw.select("extraction_date").where(F.col("extraction_date") <= F.lit(cuts[-1])).distinct()
-    return raw.join(times.withColumn(SEEN, earlier), "extraction_date").select(*raw.columns, SEEN)
+    def search(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(F.col("extraction_date") <= F.lit(cuts[middle]), search(first, middle)).otherwise(search(middle + 1, last))
+
+    return raw.where(F.col("extraction_date") <= F.lit(cuts[-1])).withColumn(SEEN, search(0, len(cuts) - 1))
 
 
 def _day_summaries(seen: DataFrame) -> DataFrame:
@@ -90,9 +94,14 @@ def _station_versions(raw_stations: DataFrame, cuts: list[int]) -> DataFrame:
     """The station dimension as every run sees it: its rows with the number of the run.
 
     A snapshot counts from the run that first sees it until a newer one of the same day replaces it.
+    Both are found among the snapshots of a station and day, which meet in one shuffle before they are
+    sorted: files hold many more short rows than a task should sort.
     """
-    seen = _first_seen(raw_stations, cuts)
-    newest = latest_per_key(seen, [*star.STATION_KEY, SEEN], order=version_order(raw_stations, "extraction_date"))
+    order = {f"__order{place}": value for place, value in enumerate(row_fingerprint(raw_stations))}
+    seen = (_first_seen(raw_stations, cuts).withColumns(order)
+            .select(*star.STATION_KEY, SEEN, "name", "latitude", "longitude", "extraction_date", *order)
+            .repartition(*star.STATION_KEY))
+    newest = latest_per_key(seen, [*star.STATION_KEY, SEEN], order=[F.desc(name) for name in ("extraction_date", *order)])
     following = F.lead(SEEN, 1, len(cuts)).over(Window.partitionBy(*star.STATION_KEY).orderBy(SEEN))
     spans = newest.select("id", "name", "latitude", "longitude", F.struct(SEEN, (following - 1).alias("last")).alias("span"))
     numbers = F.flatten(F.transform(F.collect_set("span"), lambda span: F.sequence(span[SEEN], span["last"])))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stratus.plans import star
 from stratus.plans.incremental import StarTarget, try_run
-from stratus.plans.replay import covering_runs, replay_runs
+from stratus.plans.replay import SEEN, _first_seen, covering_runs, replay_runs
 from tests.compare import assert_same_rows, spark_rows
+from tests.plans import shuffled_columns
 from tests.rows import station_row, stations_df, weather_df, weather_row
 
 RUNS = "run_id LONG, logical_date TIMESTAMP, start_date DATE, end_date DATE"
@@ -64,3 +65,11 @@ def test_runs_before_the_first_rows_cover_nothing():
     days = [{"datetime": dt.date(2024, 1, 1), "first": 1, "repeated": []},
             {"datetime": dt.date(2024, 1, 2), "first": 2, "repeated": []}]
     assert covering_runs(runs, days) == {dt.date(2024, 1, 1): [1], dt.date(2024, 1, 2): [2]}
+
+
+def test_rows_are_numbered_where_they_are(spark):
+    cuts = [10, 20, 20, 20, 35]
+    times = [None, -5, 10, 11, 20, 21, 35, 36]
+    numbered = _first_seen(spark.createDataFrame([(time,) for time in times], "extraction_date LONG"), cuts)
+    assert {row["extraction_date"]: row[SEEN] for row in numbered.collect()} == {-5: 0, 10: 0, 11: 1, 20: 1, 21: 4, 35: 4}
+    assert shuffled_columns(numbered) == []
