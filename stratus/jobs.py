raw_weather_roundtrip: compare both landed copies with the raw rows in one pass

Symptom: checking the NDJSON and CSV landings read the raw observations five times and each landed copy twice, and computed every raw row's digest twice.
Evidence: the plans showed nine scans of 146,795 rows each: three counts, two writes, and two comparisons that read raw and landed rows together.
Fix: unmatched_rows takes several copies, groups the digests of all tables in a single shuffle, and also returns the row counts, so the separate counts are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2681 -> 2337 s, shuffle 2.19 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 4.53 GB, longest task 46 -> 55 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 13002 -> 10283 s, shuffle 13.13 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 27.13 GB, longest task 73 -> 64 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 2815 -> 1949 s, shuffle 2.19 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 4.58 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -415,13 +415,12 @@ def raw_weather_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw observation table as NDJSON and as CSV, read both back and count mismatches."""
     raw = _raw(spark, tables_dir)
     root = new_work_dir(spark, "roundtrip")
-    written = raw.count()
-    rows = []
-    for fmt, label in (("json", "ndjson"), ("csv", "csv")):
-        path = f"{root}/{fmt}"
-        landing.write_rows(raw, path, landing.WEATHER, fmt, compression="gzip")
-        back = landing.read_rows(spark, path, landing.WEATHER, fmt)
-        rows.append((label, written, back.count(), landing.unmatched_rows(back, raw)))
+    formats = {"ndjson": "json", "csv": "csv"}
+    for fmt in formats.values():
+        landing.write_rows(raw, f"{root}/{fmt}", landing.WEATHER, fmt, compression="gzip")
+    back = [landing.read_rows(spark, f"{root}/{fmt}", landing.WEATHER, fmt) for fmt in formats.values()]
+    written, found = landing.unmatched_rows(back, raw)
+    rows = [(label, written, *counts) for label, counts in zip(formats, found)]
     return spark.createDataFrame(rows, "format STRING, rows_written BIGINT, rows_read BIGINT, rows_unmatched BIGINT")
 
 

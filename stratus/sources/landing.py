@@ -14,6 +14,7 @@ the reader maps them back, so both formats round-trip every value.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,13 +78,21 @@ def write_rows(rows: DataFrame, path: str, dataset: str, fmt: str, compression:
         out.write.mode("overwrite").options(ignoreNullFields="false", compression=compression).json(path)
 
 
-def unmatched_rows(back: DataFrame, rows: DataFrame) -> int:
+def unmatched_rows(back: DataFrame | list[DataFrame], rows: DataFrame) -> int | tuple[int, list[tuple[int, int]]]:
     """Number of rows of ``back`` that have no equal row of their own in ``rows``.
 
-    Rows are compared by their digests, so only these move.
+    For a list of copies the result is the row count of ``rows``, with the row count and the
+    number of unmatched rows of every copy. Each table is read once, and only digests of its rows move.
     """
-    return (back.select(row_digest(back).alias("digest"))
-            .exceptAll(rows.select(row_digest(rows).alias("digest"))).count())
+    copies = back if isinstance(back, list) else [back]
+    digests = reduce(DataFrame.unionAll, [table.select(row_digest(table).alias("digest"), F.lit(number).alias("table"))
+                                          for number, table in enumerate([rows, *copies])])
+    held = digests.groupBy("digest").agg(*[F.count_if(F.col("table") == number).alias(f"in_{number}")
+                                           for number in range(len(copies) + 1)])
+    counts = ["in_0"] + [name for number in range(1, len(copies) + 1)
+                         for name in (f"in_{number}", f"greatest(in_{number} - in_0, 0)")]
+    total, *found = held.selectExpr(*[f"coalesce(sum({count}), 0)" for count in counts]).first()
+    return (total, list(zip(found[::2], found[1::2]))) if isinstance(back, list) else found[1]
 
 
 def read_rows(spark: SparkSession, path: str, dataset: str, fmt: str) -> DataFrame:

@@ -52,6 +52,18 @@ def test_compressed_round_trip_counts_unmatched_rows(spark):
         assert landing.unmatched_rows(moved, rows) == rows.where("NOT icon <=> source").count() > 0, fmt
 
 
+def test_several_copies_are_compared_in_one_pass(spark, monkeypatch):
+    rows = _odd_rows(spark)
+    rows = rows.unionByName(rows)
+    short, other = rows.limit(5), rows.withColumn("tempmax", F.lit(7.5))
+    digests, row_digest = [], landing.row_digest
+    monkeypatch.setattr(landing, "row_digest", lambda table: digests.append(table) or row_digest(table))
+    # A value that differs, a missing row, a surplus copy of every row, and no rows at all.
+    found = landing.unmatched_rows([other, short, rows.unionByName(rows), rows.limit(0)], rows)
+    assert found == (6, [(6, 6), (5, 0), (12, 6), (0, 0)]) and len(digests) == 5
+    assert landing.unmatched_rows([rows.limit(0)], rows.limit(0)) == (0, [(0, 0)])
+
+
 def test_batches_replace_only_their_own_id(spark):
     root = new_work_dir(spark, "test-batches")
     a = _odd_rows(spark).withColumn("batch_id", F.lit("20240101_20240103"))
