@@ -1,17 +1,18 @@
 """The data-quality suite of the star schema (36 assertions).
 
 Each ``check_*`` function returns its detailed result; ``quality_report``
-evaluates all of them with severities. The report fuses work: one aggregate
-pass per table computes every NULL count, range violation, quantile and row
-count of that table, and the grouped checks (uniqueness, accepted values,
-relationships, station references) add one aggregation each.
+evaluates all of them with severities. The report shares work: every NULL count,
+range violation and row count of a table comes from one scan, because Spark
+merges scalar subqueries over the same table. Quantiles and the grouped checks
+(uniqueness, accepted values, relationships, station references) add one
+aggregation each.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import MOON_PHASES
@@ -58,14 +59,23 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _counts(table: DataFrame, counts: list[Column]) -> Column:
+    """The counts over a whole table as one struct, in a scalar subquery."""
+    return table.agg(F.struct(*counts)).scalar()
+
+
+def _one_row(table: DataFrame, *columns: Column) -> DataFrame:
+    return table.sparkSession.range(0, 1, 1, 1).select(*columns)
+
+
 def _per_table_counts(tables: dict[str, DataFrame], checks, build) -> DataFrame:
-    """One aggregate pass per table; ``build`` turns a check into (label columns, aggregate)."""
+    """One scan per table; ``build`` turns a check into (label columns, aggregate)."""
     parts = []
     for table in dict.fromkeys(t for t, *_ in checks if t in tables):
         mine = [c for c in checks if c[0] == table]
         aggs = [build(c)[1].alias(f"__v{i}") for i, c in enumerate(mine)]
-        row = tables[table].agg(*aggs)
-        labels = F.array(*[F.struct(*build(c)[0], F.col(f"__v{i}").cast("bigint").alias("__value"))
+        row = _one_row(tables[table], _counts(tables[table], aggs).alias("__counts"))
+        labels = F.array(*[F.struct(*build(c)[0], F.col(f"__counts.__v{i}").cast("bigint").alias("__value"))
                            for i, c in enumerate(mine)])
         parts.append(row.select(F.inline(labels)))
     return reduce(DataFrame.unionByName, parts)
@@ -119,10 +129,8 @@ def check_city_relationship(fact: DataFrame, dim_cities: DataFrame) -> DataFrame
 
 
 def check_row_count_match(stg: DataFrame, fact: DataFrame) -> DataFrame:
-    marks = (stg.select(F.lit(1).alias("__s"), F.lit(0).alias("__f"))
-             .unionByName(fact.select(F.lit(0).alias("__s"), F.lit(1).alias("__f"))))
-    counts = marks.agg(F.coalesce(F.sum("__s"), F.lit(0)).cast("bigint").alias("stg_rows"),
-                       F.coalesce(F.sum("__f"), F.lit(0)).cast("bigint").alias("fact_rows"))
+    rows = [F.count(F.lit(1)).alias("rows")]
+    counts = _one_row(fact, _counts(stg, rows)["rows"].alias("stg_rows"), _counts(fact, rows)["rows"].alias("fact_rows"))
     return counts.withColumn("passed", F.col("stg_rows") == F.col("fact_rows"))
 
 

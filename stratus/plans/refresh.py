@@ -57,8 +57,9 @@ def refresh_star_schema(spark: SparkSession, target: StarTarget, raw_weather: Da
     stg = target.read_stg()
     cities = target.replace("dim_cities", star.dim_cities(locations, stg))
     tables = {qs.DIM_CITIES: cities, qs.DIM_STATIONS: dim, qs.STG: stg, qs.FACT: target.read_fact()}
-    report = qs.quality_report(tables)
-    rows = report.collect()
+    # The station dimension is as it was checked above.
+    report = qs.quality_report(tables, only=(qs.DIM_CITIES, qs.FACT))
+    rows = dim_rows + report.collect()
     stored = spark.createDataFrame(rows, report.schema)
     stored.write.mode("overwrite").parquet(target.path("quality_report"))
     return RefreshOutcome(report=spark.read.parquet(target.path("quality_report")),

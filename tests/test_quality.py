@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from stratus.operators import materialize
 from stratus.operators import quality as q
 from stratus.plans import quality_suite as qs
 from stratus.plans import star
+from tests.plans import scanned_columns
 from tests.rows import golden_stations, golden_weather
 
 
@@ -27,6 +29,21 @@ def test_report_on_worked_example(spark):
     assert failing == {("fact_weather_measurement", "station_reference", "stations")}
 
 
+def test_report_counts_nulls_and_ranges_in_one_scan(spark):
+    stored = {name: materialize(spark, table, "test-report") for name, table in _tables(spark).items()}
+    scans = scanned_columns(qs.quality_report(stored))
+    counted = [columns for columns in scans if "relative_humidity" in columns]
+    assert counted and all({"measurement_date", "city_name"} <= columns for columns in counted)
+
+
+def test_report_on_empty_tables(spark):
+    empty = {name: table.limit(0) for name, table in _tables(spark).items()}
+    rows = qs.quality_report(empty).collect()
+    # Quantiles of nothing lie in no range; everything else counts no failures.
+    assert len(rows) == 36 and {r["check_name"] for r in rows if r["failures"] != 0} == {"quantile_between"}
+    assert tuple(qs.check_row_count_match(empty[qs.STG], empty[qs.FACT]).first()) == (0, 0, True)
+
+
 def test_exact_quantile_interpolates(spark):
     df = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (41.0,), (None,)], "v DOUBLE")
     assert abs(df.agg(q.exact_quantile("v", 0.9)).first()[0] - 37.7) < 1e-9
