@@ -203,10 +203,10 @@ class PreparedMerge:
                     f"sequence(1L, CASE WHEN {_NEW} = 1 AND {known} THEN greatest({_STORED}, 1L) ELSE 1L END)")))
                 .selectExpr(*columns))
 
-    def commit(self) -> dict:
-        """Write the merge into the target."""
+    def commit(self, arranged: bool = False) -> dict:
+        """Write the merge into the target; ``arranged`` says that the rows of a new table lie by partition value already."""
         if self.mode == "create":
-            write_table(self.delta, self.path, self.partition_col)
+            write_table(self.delta, self.path, self.partition_col, arranged)
         elif self.mode == "merge":
             replace_partitions(self.merged_partitions(arranged=True), self.path, self.partition_col, arranged=True)
         return {"mode": self.mode, "partitions": None if self.touched is None else sorted(map(str, self.touched))}
@@ -231,13 +231,19 @@ def prepare_merge(spark: SparkSession, path: str, delta: DataFrame, keys: list[s
     target stays valid after that target is rewritten, and it survives the loss
     of executors. ``keep="cache"`` keeps it in executor memory (spilling to
     disk) instead, which is only safe for a delta computed from immutable
-    inputs, since a lost piece is recomputed from its lineage. One
+    inputs, since a lost piece is recomputed from its lineage. ``keep="none"``, for
+    ``create=True`` only, leaves the delta to be computed by ``commit`` and gives no ``stats``. One
     aggregation over it yields the row count, the touched partitions, the
     largest repeat of a key and, with ``watermark_col``, the greatest value
     (``stats``); the conflict check against the target only runs when some key
     repeats. A merge that stopped while it replaced partitions is finished first.
     """
     finish_replacement(spark, path, partition_col)
+    if keep == "none":
+        if not create:
+            raise ValueError("only a delta that becomes the whole table can do without being kept")
+        delta = delta.withColumn(partition_col, partition_expr)
+        return PreparedMerge(spark, path, delta, keys, partition_col, "create", None, None)
     if keep == "cache":
         delta, delta_path = delta.withColumn(partition_col, partition_expr).persist(StorageLevel.MEMORY_AND_DISK), None
     else:

@@ -199,6 +199,27 @@ def incremental_slice(raw_weather: DataFrame, dim: DataFrame, target: StarTarget
     return stg_candidates(raw_weather, dim, mode, start, end, mark).select("full_city_name", "measurement_date")
 
 
+def _first_build(target: StarTarget, stg: DataFrame) -> RunResult:
+    """Build staging, then the fact from staging as stored.
+
+    A first build has no target key to conflict with, so nothing needs to be checked before
+    staging is written. The stored rows lie by period, which saves the fact a shuffle.
+    """
+    spark = target.spark
+    stg_merge = prepare_merge(spark, target.path("stg_weather"), stg, star.STG_KEY, PARTITION, target.period_of(),
+                              create=True, keep="none")
+    result = RunResult(mode="full", stg=stg_merge.commit())
+    stored = target.read_stg()
+    fact_merge = prepare_merge(spark, target.path("fact_weather_measurement"), star.fact_weather(stored), star.FACT_KEY,
+                               PARTITION, target.period_of(), create=True, keep="none")
+    result.fact = fact_merge.commit(arranged=True)
+    mark, rows = high_water_mark(stored).first()
+    for name, merge in (("stg_weather", stg_merge), ("fact_weather_measurement", fact_merge)):
+        merge.stats = {"watermark": mark, "rows": rows}
+        target.record_commit(name, merge)
+    return result
+
+
 def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=None, end=None) -> RunResult:
     """Merge one run into staging and then into the fact; both or neither change.
 
@@ -211,6 +232,9 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
     mode = run_mode(start, end, target.row_count("stg_weather"))
     mark = target.high_water_mark("stg_weather")[0] if mode == "high_water" else None
     delta = stg_candidates(raw_weather, dim, mode, start, end, mark)
+    fact_mode = run_mode(start, end, target.row_count("fact_weather_measurement"))
+    if mode == fact_mode == "full":
+        return _first_build(target, delta)
     # The staging delta comes from the raw tables only, so it may stay cached; the
     # fact delta below reads the staging target, which this run rewrites, so it is written.
     stg_merge = prepare_merge(spark, target.path("stg_weather"), delta, star.STG_KEY, PARTITION,
@@ -218,7 +242,6 @@ def apply_run(target: StarTarget, raw_weather: DataFrame, dim: DataFrame, start=
                               watermark_col="measurement_date", keep="cache")
 
     # Fact delta from the staging target as it will be after this run.
-    fact_mode = run_mode(start, end, target.row_count("fact_weather_measurement"))
     fact_mark = target.high_water_mark("fact_weather_measurement")[0] if fact_mode == "high_water" else None
     if stg_merge.mode == "create":
         after = stg_merge.delta

@@ -59,6 +59,34 @@ def test_first_run_ignores_window(spark):
     assert target.read_stg().count() == 5 and target.read_fact().count() == 5
 
 
+def test_first_run_keeps_no_copy_of_its_rows(spark, monkeypatch):
+    """Odd rows are made up: a text that splits into no city, repeated city names and a day without measures."""
+    raw = golden_weather(spark).unionByName(weather_df(spark, [
+        weather_row("", "2024-03-01", 1), weather_row("Natal,XX,Brasil", "2024-03-01", 1), weather_row("Natal,YY,Brasil", "2024-03-01", 1)]))
+    dim = star.dim_stations(star.stg_stations(golden_stations(spark)))
+    target = StarTarget.fresh(spark, "test-first-copies")
+    copies, materialize_at = [], merge.materialize_at
+    monkeypatch.setattr(merge, "materialize_at", lambda *args: copies.append(args[2]) or materialize_at(*args))
+    result = apply_run(target, raw, dim)
+    assert not copies and (result.mode, result.stg["mode"], result.fact["mode"]) == ("full", "create", "create")
+    want = star.stg_weather(raw, dim)
+    assert_same_rows(spark_rows(target.read_stg()), spark_rows(want), "staging")
+    assert_same_rows(spark_rows(target.read_fact()), spark_rows(star.fact_weather(want)), "fact")
+    kept, fresh = target, StarTarget(spark, target.root)
+    for name in ("stg_weather", "fact_weather_measurement"):
+        assert kept.high_water_mark(name) == fresh.high_water_mark(name) == (dt.datetime(2024, 3, 3), 8)
+
+
+def test_first_run_without_rows_is_built_again(spark):
+    raw = golden_weather(spark)
+    dim = star.dim_stations(star.stg_stations(golden_stations(spark)))
+    target = StarTarget.fresh(spark, "test-first-empty")
+    apply_run(target, raw.limit(0), dim)
+    assert target.read_stg().count() == target.read_fact().count() == 0
+    apply_run(target, raw, dim, dt.date(2024, 3, 3), dt.date(2024, 3, 3))
+    assert target.read_stg().count() == target.read_fact().count() == 5
+
+
 def test_rerun_changes_nothing(spark):
     raw, dim, target = _setup(spark)
     apply_run(target, raw, dim, dt.date(2024, 3, 2), dt.date(2024, 3, 3))
